@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 # any letter case, and a two-digit year, e.g. '05-Jan-24' or '5-JAN-24'.
 _NOTICE_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
 
-# Month abbreviations in calendar order.
-_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
-# Two-digit years from 69 on belong to the 1900s, the others to the 2000s.
-_CENTURY_PIVOT = 69
+# Two-digit years from 69 on belong to the 1900s; Spark's ``yy`` reads every
+# two-digit year into 2000-2099, so those dates are moved back a century.
+_CENTURY_PIVOT_YEAR = 2069
 
 # Notice file names: MARGINSCAN_<venue>_<YYYYMMDD>.CSV, upper-case extension.
 NOTICE_FILE_PATTERN = r"^MARGINSCAN_([^_/]+)_([0-9]{8})\.CSV$"
@@ -28,15 +26,14 @@ def _c(col: Column | str) -> Column:
 def parse_notice_date(col: Column | str) -> Column:
     """Parse 'd-Mon-yy' text to a date, or NULL when the text is not a real date.
 
-    ISO dates, impossible days such as '31-Jun-23', blanks and NULL give NULL.
+    The month abbreviation may be in any letter case; years 69 to 99 are 1969 to
+    1999.  ISO dates, impossible days such as '31-Jun-23', blanks and NULL give NULL.
+    Spark's own parser does the calendar check, guarded by the exact shape.
     """
     c = _c(col)
-    day = F.regexp_extract(c, _NOTICE_DATE, 1)
-    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.lower(F.regexp_extract(c, _NOTICE_DATE, 2)))
-    yy = F.regexp_extract(c, _NOTICE_DATE, 3)
-    year = F.when(yy.try_cast("int") >= _CENTURY_PIVOT, yy.try_cast("int") + 1900).otherwise(yy.try_cast("int") + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day.try_cast("int"))
-    return F.when(c.rlike(_NOTICE_DATE) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "d-MMM-yy")
+    fixed = F.when(F.year(parsed) >= _CENTURY_PIVOT_YEAR, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(c.rlike(_NOTICE_DATE), fixed)
 
 
 def file_name_venue(col: Column | str) -> Column:

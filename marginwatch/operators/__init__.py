@@ -3,10 +3,11 @@
 from marginwatch.operators.asof import asof_join, asof_nearest
 from marginwatch.operators.dedup import first_by, last_by, top_k
 from marginwatch.operators.regression import fit_lines
-from marginwatch.operators.rolling import log_return, rolling_vol
+from marginwatch.operators.rolling import add_rolling_vol, log_return
 from marginwatch.operators.merge import latest_by
 
 __all__ = [
+    "add_rolling_vol",
     "asof_join",
     "asof_nearest",
     "first_by",
@@ -14,6 +15,5 @@ __all__ = [
     "last_by",
     "latest_by",
     "log_return",
-    "rolling_vol",
     "top_k",
 ]

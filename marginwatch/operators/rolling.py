@@ -1,8 +1,19 @@
-"""Log returns and trailing-window realised volatility."""
+"""Log returns and trailing-window realised volatility.
+
+A sliding frame makes Spark re-aggregate every frame from scratch, so the cost of a
+window of ``w`` rows grows with ``w`` for every row.  ``add_rolling_vol`` instead
+keeps running sums (one pass, which Spark updates incrementally) and takes each
+window as the difference between the running sums at the current row and ``w``
+rows earlier (an offset ``lag``, also constant per row).  Any number of windows then
+costs the same one sort of each series.  Values are centred on the series mean
+before summing, which keeps the subtraction accurate to about 1e-12 relative.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.functions.numbers import SQRT_TRADING_DAYS
@@ -13,14 +24,30 @@ def log_return(close: Column, previous: Column) -> Column:
     return F.when((close > 0) & (previous > 0), F.log(close / previous))
 
 
-def rolling_vol(returns: Column, window: WindowSpec, w: int) -> Column:
-    """Annualised sample deviation, in percent, of the current and ``w - 1`` previous returns.
+def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, windows: Mapping[str, int]) -> DataFrame:
+    """Add annualised sample deviations, in percent, of ``value`` over trailing rows.
 
-    ``window`` is the partitioned, ordered spec; the frame is added here.  The value is
-    NULL unless all ``w`` returns of the frame are present, since Spark would otherwise
-    compute over a partial frame at the start of a series or around gaps.
+    ``windows`` maps an output column to its length ``w``: the current row and the
+    ``w - 1`` rows before it, ordered by ``order`` within ``by``.  A value is NULL
+    unless all ``w`` values of its frame are present, so it first appears on the
+    ``w + 1``-th row of a series whose first value is missing.
     """
-    if w < 2:
-        raise ValueError("a volatility window needs at least two returns")
-    frame = window.rowsBetween(-(w - 1), 0)
-    return F.when(F.count(returns).over(frame) == w, F.stddev_samp(returns).over(frame) * SQRT_TRADING_DAYS * 100.0)
+    for name, w in windows.items():
+        if w < 2:
+            raise ValueError(f"window {name} needs at least two values")
+    ordered = Window.partitionBy(*by).orderBy(order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    centred = F.col(value) - F.avg(value).over(Window.partitionBy(*by))
+    sums = df.withColumn("_x", centred).withColumns({
+        "_n": F.count("_x").over(running),
+        "_s1": F.coalesce(F.sum("_x").over(running), F.lit(0.0)),
+        "_s2": F.coalesce(F.sum(F.col("_x") * F.col("_x")).over(running), F.lit(0.0)),
+    })
+    cols = {}
+    for name, w in windows.items():
+        n = F.col("_n") - F.lag("_n", w).over(ordered)
+        s1 = F.col("_s1") - F.lag("_s1", w).over(ordered)
+        s2 = F.col("_s2") - F.lag("_s2", w).over(ordered)
+        var = F.greatest((s2 - s1 * s1 / w) / (w - 1), F.lit(0.0))
+        cols[name] = F.when(n == w, F.sqrt(var) * SQRT_TRADING_DAYS * 100.0)
+    return sums.withColumns(cols).drop("_x", "_n", "_s1", "_s2")

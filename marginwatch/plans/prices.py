@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.functions import SQRT_TRADING_DAYS, nan_to_null, round_half_away
-from marginwatch.operators import latest_by, log_return, rolling_vol
+from marginwatch.operators import add_rolling_vol, latest_by, log_return
 from marginwatch.plans.dimensions import bounded_broadcast, symbol_roles
 from marginwatch.sources.schemas import VOL_WINDOWS
 
@@ -117,8 +117,8 @@ def with_volatility(aligned: DataFrame, windows: Sequence[int] = VOL_WINDOWS) ->
     order = Window.partitionBy("market").orderBy("date")
     idx = aligned.where(F.col("gsci_close").isNotNull())
     ret = log_return(F.col("gsci_close"), F.lag("gsci_close").over(order))
-    idx = idx.withColumn("_r", ret)
-    idx = idx.select(*aligned.columns, *[rolling_vol(F.col("_r"), order, w).alias(f"rv_{w}") for w in windows])
+    idx = add_rolling_vol(idx.withColumn("_r", ret), "_r", ["market"], "date", {f"rv_{w}": w for w in windows})
+    idx = idx.select(*aligned.columns, *[f"rv_{w}" for w in windows])
     rest = aligned.where(F.col("gsci_close").isNull()).select(*aligned.columns, *[F.lit(None).cast("double").alias(f"rv_{w}") for w in windows])
     return idx.unionByName(rest)
 
@@ -156,7 +156,7 @@ def custom_window_vol(prices: DataFrame, w: int) -> DataFrame:
     """
     order = Window.partitionBy("market").orderBy("date")
     ret = log_return(F.col("gsci_close"), F.lag("gsci_close").over(order))
-    return prices.withColumn("_r", ret).withColumn("rv_win", rolling_vol(F.col("_r"), order, w)).drop("_r")
+    return add_rolling_vol(prices.withColumn("_r", ret), "_r", ["market"], "date", {"rv_win": w}).drop("_r")
 
 
 def attach_lot_multiplier(prices: DataFrame, markets: DataFrame) -> DataFrame:

@@ -111,8 +111,8 @@ def refit_window_sweep(prices: DataFrame, markets: DataFrame, scanning: DataFram
     base = base.withColumn("idx", F.row_number().over(order)).withColumn("_rc", F.col("_r") - F.avg("_r").over(Window.partitionBy("market")))
     base = base.select(
         "market", "date", "idx", "flat_close", "lot",
-        F.sum("_rc").over(running).alias("s1"),
-        F.sum(F.col("_rc") * F.col("_rc")).over(running).alias("s2"),
+        F.coalesce(F.sum("_rc").over(running), F.lit(0.0)).alias("s1"),
+        F.coalesce(F.sum(F.col("_rc") * F.col("_rc")).over(running), F.lit(0.0)).alias("s2"),
         (F.col("idx") - F.max(F.when(F.col("_r").isNull(), F.col("idx"))).over(running)).alias("run"),
     )
     reach = F.when(F.col("flat_close").isNotNull(), F.col("run")).otherwise(F.lit(0))
