@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report
 from marginwatch.sources.schemas import MARGIN_SCANNING, NOTICE_TEXT_COLUMNS
-from marginwatch.sources.store import TableStore, work_root
+from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables
 
 DEFAULT_AS_OF = landing.DEFAULT_AS_OF
@@ -35,15 +35,19 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def _scanning(raw: RawTables) -> DataFrame:
-    return refresh.build_margin_scanning(raw.notice_lines, raw.markets)
+    return refresh.build_margin_scanning(raw.notice_lines, raw.markets, raw.landed_files)
 
 
 def _typed(raw: RawTables) -> DataFrame:
     return notices.type_notices(_scanning(raw), strict=False)
 
 
+def _digest(raw: RawTables) -> DataFrame:
+    return raw.memo("digest", lambda: materialize(notices.notice_digest(_scanning(raw))))
+
+
 def _dedup(raw: RawTables) -> DataFrame:
-    return notices.dedup_notices(_typed(raw))
+    return raw.memo("dedup", lambda: notices.dedup_from_digest(_digest(raw)))
 
 
 def _closes(raw: RawTables) -> DataFrame:
@@ -51,24 +55,23 @@ def _closes(raw: RawTables) -> DataFrame:
 
 
 def _prices(raw: RawTables) -> DataFrame:
-    return prices.build_prices(raw.vendor_quotes, raw.markets)
+    return raw.memo("prices", lambda: materialize(prices.build_prices(raw.vendor_quotes, raw.markets)))
 
 
 def _margin_var(raw: RawTables) -> DataFrame:
-    return margins.build_margin_var(_prices(raw), _dedup(raw), raw.markets)
+    return raw.memo("margin_var", lambda: materialize(margins.build_margin_var(_prices(raw), _dedup(raw), raw.markets)))
 
 
 def _model_margin_var(raw: RawTables) -> DataFrame:
-    dedup = _dedup(raw)
-    return margins.build_model_margin(margins.build_margin_var(_prices(raw), dedup, raw.markets), dedup)
+    return raw.memo("model_margin_var", lambda: materialize(margins.build_model_margin(_margin_var(raw), _dedup(raw))))
 
 
 def _refit(raw: RawTables, w: int = refit.DEFAULT_WINDOW) -> DataFrame:
-    return refit.refit_model(_prices(raw), raw.markets, _scanning(raw), w)
+    return refit.refit_model(_prices(raw), raw.markets, _first_published(raw), w)
 
 
 def _first_published(raw: RawTables) -> DataFrame:
-    return notices.first_published_notice(_scanning(raw))
+    return raw.memo("first_published", lambda: notices.first_published_from_digest(_digest(raw)))
 
 
 # ---------------------------------------------------------------- notices
@@ -171,7 +174,7 @@ def build_margin_scanning(spark: SparkSession, data_dir: str, years: int | None
     """Load the kept notice lines and store them as the margin_scanning table."""
     raw = _raw(spark, data_dir)
     store = store or new_store(spark)
-    store.publish(refresh.build_margin_scanning(raw.notice_lines, raw.markets, years, as_of), "margin_scanning", require_rows=True)
+    store.publish(refresh.build_margin_scanning(raw.notice_lines, raw.markets, raw.landed_files, years, as_of), "margin_scanning", require_rows=True)
     return store.read("margin_scanning", MARGIN_SCANNING)
 
 
@@ -277,32 +280,28 @@ def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_event_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training set of the market model."""
     raw = _raw(spark, data_dir)
-    dedup = _dedup(raw)
-    return margins.asof_event_var(dedup, margins.build_margin_var(_prices(raw), dedup, raw.markets))
+    return margins.asof_event_var(_dedup(raw), _margin_var(raw))
 
 
 def fit_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares line per market and model window."""
     raw = _raw(spark, data_dir)
-    dedup = _dedup(raw)
-    return margins.fit_market_models(margins.asof_event_var(dedup, margins.build_margin_var(_prices(raw), dedup, raw.markets)))
+    return margins.fit_market_models(margins.asof_event_var(_dedup(raw), _margin_var(raw)))
 
 
 def score_blended_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended market-model margin for every margin_var row."""
     raw = _raw(spark, data_dir)
-    dedup = _dedup(raw)
-    mv = margins.build_margin_var(_prices(raw), dedup, raw.markets)
-    models = margins.fit_market_models(margins.asof_event_var(dedup, mv))
+    mv = _margin_var(raw)
+    models = margins.fit_market_models(margins.asof_event_var(_dedup(raw), mv))
     return margins.score_blended_model(mv, models).select("market", "tier", "date", "raw_model_margin", "model_margin")
 
 
 def attach_model_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """margin_var with its model margin replaced by the blended scores."""
     raw = _raw(spark, data_dir)
-    dedup = _dedup(raw)
-    mv = margins.build_margin_var(_prices(raw), dedup, raw.markets)
-    scores = margins.score_blended_model(mv, margins.fit_market_models(margins.asof_event_var(dedup, mv)))
+    mv = _margin_var(raw)
+    scores = margins.score_blended_model(mv, margins.fit_market_models(margins.asof_event_var(_dedup(raw), mv)))
     return margins.attach_model_margin(mv, scores).select(
         "market", "tier", "date", "contract", "initial_margin", "var_60", "var_120", "model_margin"
     )
@@ -354,7 +353,7 @@ def overlay_refit(spark: SparkSession, data_dir: str, w: int = refit.DEFAULT_WIN
 def refit_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract lines for every window from 5 to 750 rows in steps of 5."""
     raw = _raw(spark, data_dir)
-    return refit.refit_window_sweep(_prices(raw), raw.markets, _scanning(raw))
+    return refit.refit_window_sweep(_prices(raw), raw.markets, _first_published(raw))
 
 
 # ---------------------------------------------------------------- report

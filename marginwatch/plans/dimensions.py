@@ -7,19 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; beyond it, joins are left to the planner,
-# which still switches to a broadcast at run time when the measured side is small.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
-
-    Meant for dimension tables read straight from storage, whose count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def target_markets(markets: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
     """The markets the jobs cover, optionally narrowed to ``only``."""
     m = markets.where(F.col("market").isNotNull())

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from marginwatch.functions import contract_code, is_digits, parse_notice_date, parse_rate, trim_ws
 from marginwatch.operators import first_by, last_by
-from marginwatch.plans.dimensions import bounded_broadcast, target_markets
+from marginwatch.plans.dimensions import target_markets
 from marginwatch.sources.schemas import MARGIN_SCANNING, NOTICE_TEXT_COLUMNS
 
 DEFAULT_TIERS = (1, 2)
 
+# Columns the notice digest keeps besides its keys: what the batch notices and the
+# report's events read.
+DIGEST_COLUMNS = ["source_file", "line_no", "new_applied_margin_rate", "previous_applied_margin_rate", "percentage_change"]
+
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Trim leading and trailing white space from every text value of the notice lines."""
@@ -44,7 +48,7 @@ def normalise_notices(lines: DataFrame, markets: DataFrame, tiers: Iterable[int]
     stay.  The market list is a broadcast dimension, so the filter is a map-side
     semi join with no shuffle of the lines.
     """
-    codes = bounded_broadcast(target_markets(markets, only_markets).select(F.col("market").alias("commodity_code")))
+    codes = target_markets(markets, only_markets).select(F.col("market").alias("commodity_code"))
     cleaned = clean_lines(lines)
     kept = cleaned.where(_tier_value(F.col("tier")).isin([int(t) for t in tiers])).join(codes, "commodity_code", "left_semi")
     return kept.select(
@@ -113,6 +117,41 @@ def dedup_notices(typed: DataFrame) -> DataFrame:
     )
 
 
+def notice_digest(scanning: DataFrame) -> DataFrame:
+    """First publication of every distinct notice text, in one pass over the lines.
+
+    One row per (market, tier, effective-date text, whether the rate is non-blank):
+    the line with the smallest (source_file, line_no), with all its columns.  Both
+    the batch notices and the report's first-published events derive from it, so
+    the raw lines are read and shuffled once, already collapsed map-side.
+    """
+    rate = F.col("new_applied_margin_rate")
+    rows = scanning.withColumn("has_rate", F.coalesce(rate != "", F.lit(False)))
+    keys = ["market", "tier", "effective_date", "has_rate"]
+    return first_by(rows, keys, ["source_file", "line_no"], DIGEST_COLUMNS)
+
+
+def first_published_from_digest(digest: DataFrame) -> DataFrame:
+    """``first_published_notice`` computed from the digest, with the digest's columns."""
+    return first_by(digest, ["market", "tier", "effective_date"], ["source_file", "line_no"], DIGEST_COLUMNS).select(
+        "source_file", "line_no", "effective_date", "market", "tier",
+        "new_applied_margin_rate", "previous_applied_margin_rate", "percentage_change",
+    )
+
+
+def dedup_from_digest(digest: DataFrame, strict: bool = False) -> DataFrame:
+    """``dedup_notices`` of ``type_notices`` computed from the digest.
+
+    Every distinct date text with a rate appears in the digest, so strict typing
+    fails here exactly when it fails on the lines.
+    """
+    typed = type_notices(digest.where("has_rate").drop("has_rate"), strict=strict)
+    payload = ["contract", "initial_margin", "source_file", "line_no"]
+    return last_by(typed, ["market", "tier", "eff_date"], ["effective_date"], payload).select(
+        "market", "tier", "eff_date", "contract", "initial_margin", "source_file", "line_no"
+    )
+
+
 def distinct_contracts(dedup: DataFrame) -> DataFrame:
     """Contracts (market, tier) with at least one batch notice."""
     return dedup.select("market", "tier", "contract").distinct()
@@ -197,7 +236,7 @@ def reject_notice_lines(lines: DataFrame, markets: DataFrame, tiers: Iterable[in
     Reasons, tested in order on trimmed values: unknown_market, bad_tier, other_tier,
     blank_rate, bad_date.  Lines with a non-numeric but non-blank rate are kept.
     """
-    codes = bounded_broadcast(target_markets(markets).select(F.col("market").alias("commodity_code"), F.lit(True).alias("_known")).distinct())
+    codes = target_markets(markets).select(F.col("market").alias("commodity_code"), F.lit(True).alias("_known"))
     cleaned = clean_lines(lines).join(codes, "commodity_code", "left")
     tier = F.col("tier")
     rate = F.col("new_applied_margin_rate")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.functions import SQRT_TRADING_DAYS, nan_to_null, round_half_away
 from marginwatch.operators import add_rolling_vol, latest_by, log_return
-from marginwatch.plans.dimensions import bounded_broadcast, symbol_roles
+from marginwatch.plans.dimensions import symbol_roles
 from marginwatch.sources.schemas import VOL_WINDOWS
 
 # Default span of the price history the jobs read.
@@ -27,7 +27,7 @@ def scan_price_history(quotes: DataFrame, markets: DataFrame, start: str | None
 
     One row per quote row of a known symbol inside [start, end]; repeats stay.
     """
-    roles = bounded_broadcast(symbol_roles(markets))
+    roles = symbol_roles(markets)
     q = quotes.select("delivery_id", "fetched_at", "symbol", F.col("trade_date").alias("date"), nan_to_null("close").alias("close"))
     if start is not None:
         q = q.where(F.col("date") >= F.to_date(F.lit(start)))
@@ -161,7 +161,7 @@ def custom_window_vol(prices: DataFrame, w: int) -> DataFrame:
 
 def attach_lot_multiplier(prices: DataFrame, markets: DataFrame) -> DataFrame:
     """Each price row with its market's lot multiplier, NULL when unknown."""
-    lots = bounded_broadcast(markets.select("market", "lot"))
+    lots = markets.select("market", "lot")
     return prices.join(lots, "market", "left")
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.functions import SQRT_TRADING_DAYS
 from marginwatch.operators import asof_join, fit_lines, log_return
-from marginwatch.plans.dimensions import bounded_broadcast
-from marginwatch.plans.notices import first_published_notice, valid_events
+from marginwatch.plans.notices import valid_events
 from marginwatch.plans.prices import custom_window_vol
 
 DEFAULT_WINDOW = 60
@@ -27,7 +26,7 @@ SWEEP_WINDOWS = tuple(range(5, 751, 5))
 
 
 def _lots(markets: DataFrame) -> DataFrame:
-    return bounded_broadcast(markets.where(F.col("lot").isNotNull()).select("market", "lot"))
+    return markets.where(F.col("lot").isNotNull()).select("market", "lot")
 
 
 def refit_series(prices: DataFrame, markets: DataFrame, w: int = DEFAULT_WINDOW) -> DataFrame:
@@ -63,17 +62,19 @@ def fit_contract_models(training: DataFrame, events: DataFrame, min_events: int
     )
 
 
-def refit_model(prices: DataFrame, markets: DataFrame, scanning: DataFrame, w: int = DEFAULT_WINDOW) -> DataFrame:
+def refit_model(prices: DataFrame, markets: DataFrame, first_published: DataFrame, w: int = DEFAULT_WINDOW) -> DataFrame:
     """Contract lines refitted at window ``w`` and applied to every price date.
 
-    One row per contract with a scanning row and per price date of its market:
-    ``rv_win``, ``var_daily`` and ``model_margin`` (NULL without a fit).  Also returns
-    nothing for markets without a lot multiplier.
+    ``first_published`` are the first-published notices (see
+    ``notices.first_published_notice``); every contract with a kept line has some.
+    One row per such contract and per price date of its market: ``rv_win``,
+    ``var_daily`` and ``model_margin`` (NULL without a fit).  Markets without a lot
+    multiplier give no rows.
     """
     series = refit_series(prices, markets, w)
-    events = valid_events(first_published_notice(scanning))
+    events = valid_events(first_published)
     fits = fit_contract_models(asof_last_valid_var(events, series), events)
-    contracts = scanning.select("market", "tier").distinct()
+    contracts = first_published.select("market", "tier").distinct()
     rows = series.join(contracts, "market").join(fits.drop("n"), ["market", "tier"], "left")
     model = F.col("intercept") + F.col("slope") * F.col("var_daily")
     return rows.select("market", "tier", "date", "rv_win", "var_daily", model.alias("model_margin"))
@@ -90,7 +91,7 @@ def overlay_refit(margin_var: DataFrame, scores: DataFrame) -> DataFrame:
     return base.join(scores.select("market", "tier", "date", "model_margin"), ["market", "tier", "date"], "left")
 
 
-def refit_window_sweep(prices: DataFrame, markets: DataFrame, scanning: DataFrame,
+def refit_window_sweep(prices: DataFrame, markets: DataFrame, first_published: DataFrame,
                        windows: Sequence[int] = SWEEP_WINDOWS, min_events: int = MIN_EVENTS) -> DataFrame:
     """Contract lines for every window of ``windows`` in one plan.
 
@@ -103,7 +104,7 @@ def refit_window_sweep(prices: DataFrame, markets: DataFrame, scanning: DataFram
     Only matched (event, window) pairs are then priced, so the work is linear in
     days times windows for the match and in events times windows for the rest.
     """
-    events = valid_events(first_published_notice(scanning)).select("market", "tier", "eff_date", "initial_margin")
+    events = valid_events(first_published).select("market", "tier", "eff_date", "initial_margin")
     order = Window.partitionBy("market").orderBy("date")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = prices.select("market", "date", "gsci_close", "flat_close").join(_lots(markets), "market")

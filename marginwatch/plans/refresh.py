@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.functions import file_name_date, years_before
-from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
+from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files, prune_files_by_date
 from marginwatch.plans.margins import build_margin_var, build_model_margin
-from marginwatch.plans.notices import dedup_notices, normalise_notices, notice_counts, type_notices
+from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
 from marginwatch.plans.prices import align_price_series, delivered_closes, merge_closes, scan_price_history, with_volatility
 from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRICES
 from marginwatch.sources.store import TableStore
@@ -27,13 +27,19 @@ log = logging.getLogger(__name__)
 WARM_UP_YEARS = 2
 
 
-def build_margin_scanning(lines: DataFrame, markets: DataFrame, years: int | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Kept lines of the dated notice files, optionally only files of the last ``years`` years."""
-    file_date = file_name_date("source_file")
-    dated = lines.where(file_date.isNotNull())
-    if years is not None:
-        dated = dated.where(file_date >= years_before(F.to_date(F.lit(as_of)), years))
-    return normalise_notices(dated, markets)
+def build_margin_scanning(lines: DataFrame, markets: DataFrame, landed: DataFrame, years: int | None = None,
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Kept lines of the landed, dated notice files.
+
+    The landing listing decides which files are read: names that are not dated
+    notice file names are ignored, and with ``years`` only files whose name date is
+    within the last ``years`` years are kept.  The listing is small next to the lines
+    (one row per file), so the file filter is a broadcast semi join rather than a
+    pattern match on every line.
+    """
+    files = prune_files_by_date(landed, as_of, years) if years is not None else notice_files(landed)
+    wanted = files.select(F.col("file_name").alias("source_file"))
+    return normalise_notices(lines.join(wanted, "source_file", "left_semi"), markets)
 
 
 def _year_of_file(df: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
     staged = []
     files = notice_files(raw.landed_files).count()
     log.info("notice files found: %d", files)
-    scanning_v = store.stage(build_margin_scanning(raw.notice_lines, raw.markets, years, as_of), "margin_scanning",
+    scanning_v = store.stage(build_margin_scanning(raw.notice_lines, raw.markets, raw.landed_files, years, as_of), "margin_scanning",
                              require_rows=True)
     scanning = _stage_read(store, scanning_v, MARGIN_SCANNING)
     log.info("margin_scanning: %d kept lines", scanning_v[3])
@@ -133,7 +139,7 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
         prices = _stage_read(store, prices_v, PRICES)
     staged.append(scanning_v)
 
-    dedup = dedup_notices(type_notices(scanning, strict=strict))
+    dedup = dedup_from_digest(notice_digest(scanning), strict=strict)
     margin_var = build_model_margin(build_margin_var(prices, dedup, raw.markets), dedup)
     mv_v = store.stage(margin_var.select(MARGIN_VAR.fieldNames()).withColumn("year", F.year("date")), "margin_var", ["year"],
                        sort_by=["date", "market", "contract"], require_rows=True)

@@ -29,6 +29,20 @@ def work_root(spark: SparkSession) -> str:
     return f"{d.rstrip('/')}/marginwatch"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used for small derived tables that several branches of a plan read, so they are
+    neither recomputed per branch nor rebuilt from the raw inputs after a lost
+    executor.  When the session names no checkpoint folder, one under the shared
+    work root is set.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
