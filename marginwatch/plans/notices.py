@@ -117,6 +117,24 @@ def dedup_notices(typed: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a latest-notice table: the dedup columns and the date text they won by.
+LATEST_NOTICE_COLUMNS = ["market", "tier", "eff_date", "effective_date", "contract", "initial_margin", "source_file", "line_no"]
+
+
+def latest_notices(typed: DataFrame) -> DataFrame:
+    """``dedup_notices`` keeping the effective-date text each winner won by.
+
+    The winner of a set of rows is the winner among the winners of any split of the
+    set, so a stored result merged with new typed rows through this function equals
+    the result over all rows: it serves as the state of incremental loads.
+    """
+    payload = ["contract", "initial_margin", "source_file", "line_no"]
+    per_text = first_by(typed, ["market", "tier", "eff_date", "effective_date"], ["source_file", "line_no"], payload)
+    return last_by(per_text, ["market", "tier", "eff_date"], ["effective_date"], ["effective_date", *payload]).select(
+        *LATEST_NOTICE_COLUMNS
+    )
+
+
 def notice_digest(scanning: DataFrame) -> DataFrame:
     """First publication of every distinct notice text, in one pass over the lines.
 
