@@ -90,12 +90,17 @@ class TableStore:
         self.commit([staged])
         return staged[2]
 
+    def _log_exists(self) -> bool:
+        """Whether the version log has been written, asked of the file system directly."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._log)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def current_path(self, name: str) -> str:
         """Folder of the current version of ``name``; an error when never published."""
-        try:
-            log = self.spark.read.parquet(self._log)
-        except Exception as exc:
-            raise FileNotFoundError(f"no table has been published under {self.root}") from exc
+        if not self._log_exists():
+            raise FileNotFoundError(f"no table has been published under {self.root}")
+        log = self.spark.read.parquet(self._log)
         rows = log.where(F.col("table_name") == name).agg(F.max_by("path", "version").alias("p")).collect()
         if not rows or rows[0]["p"] is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
