@@ -29,8 +29,8 @@ def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, wi
 
     ``windows`` maps an output column to its length ``w``: the current row and the
     ``w - 1`` rows before it, ordered by ``order`` within ``by``.  A value is NULL
-    unless all ``w`` values of its frame are present, so it first appears on the
-    ``w + 1``-th row of a series whose first value is missing.
+    unless all ``w`` values of its frame are present, so for log returns, whose first
+    value is always missing, it first appears on the ``w + 1``-th price.
     """
     for name, w in windows.items():
         if w < 2:
@@ -45,9 +45,10 @@ def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, wi
     })
     cols = {}
     for name, w in windows.items():
-        n = F.col("_n") - F.lag("_n", w).over(ordered)
-        s1 = F.col("_s1") - F.lag("_s1", w).over(ordered)
-        s2 = F.col("_s2") - F.lag("_s2", w).over(ordered)
+        # Before row w + 1 there is nothing to subtract: the frame starts at the first row.
+        n = F.col("_n") - F.coalesce(F.lag("_n", w).over(ordered), F.lit(0))
+        s1 = F.col("_s1") - F.coalesce(F.lag("_s1", w).over(ordered), F.lit(0.0))
+        s2 = F.col("_s2") - F.coalesce(F.lag("_s2", w).over(ordered), F.lit(0.0))
         var = F.greatest((s2 - s1 * s1 / w) / (w - 1), F.lit(0.0))
         cols[name] = F.when(n == w, F.sqrt(var) * SQRT_TRADING_DAYS * 100.0)
     return sums.withColumns(cols).drop("_x", "_n", "_s1", "_s2")
