@@ -9,7 +9,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -17,7 +17,10 @@ def _s(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-S, L, I, D, DT, TS, B = StringType(), LongType(), IntegerType(), DoubleType(), DateType(), TimestampNTZType(), BooleanType()
+# Fetch and landing times are stored as UTC wall-clock values; reading them as
+# ``TimestampType`` makes them instants, shown in the session time zone.  The jobs
+# take calendar days from them in the session time zone, so sessions run in UTC.
+S, L, I, D, DT, TS, B = StringType(), LongType(), IntegerType(), DoubleType(), DateType(), TimestampType(), BooleanType()
 
 # Text columns of a notice line, in the order a notice file usually lists them.
 NOTICE_TEXT_COLUMNS = [
