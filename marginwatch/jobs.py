@@ -43,7 +43,7 @@ def _typed(raw: RawTables) -> DataFrame:
 
 
 def _digest(raw: RawTables) -> DataFrame:
-    return raw.memo("digest", lambda: materialize(notices.notice_digest(_scanning(raw))))
+    return raw.memo("digest", lambda: materialize(notices.notice_digest(_scanning(raw)), "notice_digest"))
 
 
 def _dedup(raw: RawTables) -> DataFrame:
@@ -55,15 +55,15 @@ def _closes(raw: RawTables) -> DataFrame:
 
 
 def _prices(raw: RawTables) -> DataFrame:
-    return raw.memo("prices", lambda: materialize(prices.build_prices(raw.vendor_quotes, raw.markets)))
+    return raw.memo("prices", lambda: materialize(prices.build_prices(raw.vendor_quotes, raw.markets), "prices"))
 
 
 def _margin_var(raw: RawTables) -> DataFrame:
-    return raw.memo("margin_var", lambda: materialize(margins.build_margin_var(_prices(raw), _dedup(raw), raw.markets)))
+    return raw.memo("margin_var", lambda: materialize(margins.build_margin_var(_prices(raw), _dedup(raw), raw.markets), "margin_var"))
 
 
 def _model_margin_var(raw: RawTables) -> DataFrame:
-    return raw.memo("model_margin_var", lambda: materialize(margins.build_model_margin(_margin_var(raw), _dedup(raw))))
+    return raw.memo("model_margin_var", lambda: materialize(margins.build_model_margin(_margin_var(raw), _dedup(raw)), "model_margin_var"))
 
 
 def _refit(raw: RawTables, w: int = refit.DEFAULT_WINDOW) -> DataFrame:

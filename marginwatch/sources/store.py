@@ -29,18 +29,19 @@ def work_root(spark: SparkSession) -> str:
     return f"{d.rstrip('/')}/marginwatch"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
-
-    Used for small derived tables that several branches of a plan read, so they are
-    neither recomputed per branch nor rebuilt from the raw inputs after a lost
-    executor.  When the session names no checkpoint folder, one under the shared
-    work root is set.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared work root and read it back.
+
+    Used for derived tables that several branches of a plan read, so they are neither
+    recomputed per branch nor rebuilt from the raw inputs after a lost executor.  A
+    written table is computed exactly once (a reliable RDD checkpoint runs its plan a
+    second time to write the files), and readers of it get column pruning and filter
+    pushdown.  Each call writes a new folder, so nothing is overwritten.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{work_root(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class TableStore:
