@@ -75,16 +75,35 @@ def export_tables(store: TableStore, scanning: DataFrame, prices: DataFrame, mar
     return export_counts(store)
 
 
+def load_tables(store: TableStore) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The current margin_scanning, prices and margin_var, cast to their declared types.
+
+    Fails with ``FileNotFoundError`` when any of the three has never been published,
+    before anything is read.  Readers of the stored tables (the report, the summary)
+    start here, so they see one consistent set of versions.
+    """
+    paths = [store.current_path(name) for name in ("margin_scanning", "prices", "margin_var")]
+    return tuple(
+        _typed_read(store.spark.read.parquet(path), schema)
+        for path, schema in zip(paths, (MARGIN_SCANNING, PRICES, MARGIN_VAR))
+    )
+
+
+def _typed_read(df: DataFrame, schema) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_summary(store: TableStore) -> DataFrame:
     """Rows per stored table and per market, with first and last dates.
 
     Reads the three current tables with their declared schemas; a missing table is an
     error.  One ``rollup`` per table adds the total row, with market NULL.
     """
+    scanning, prices, margin_var = load_tables(store)
     tables = {
-        "margin_scanning": store.read("margin_scanning", MARGIN_SCANNING).withColumn("date", F.lit(None).cast("date")),
-        "prices": store.read("prices", PRICES),
-        "margin_var": store.read("margin_var", MARGIN_VAR),
+        "margin_scanning": scanning.withColumn("date", F.lit(None).cast("date")),
+        "prices": prices,
+        "margin_var": margin_var,
     }
     out = None
     for name, df in tables.items():
@@ -96,8 +115,7 @@ def load_summary(store: TableStore) -> DataFrame:
 
 
 def _stage_read(store: TableStore, staged: tuple[str, str, str, int], schema) -> DataFrame:
-    df = store.spark.read.parquet(staged[2])
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _typed_read(store.spark.read.parquet(staged[2]), schema)
 
 
 def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years: int | None = None,
