@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.functions import file_name_date, years_before
-from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files, prune_files_by_date
+from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
 from marginwatch.plans.margins import build_margin_var, build_model_margin
 from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
 from marginwatch.plans.prices import align_price_series, delivered_closes, merge_closes, scan_price_history, with_volatility
@@ -27,19 +27,22 @@ log = logging.getLogger(__name__)
 WARM_UP_YEARS = 2
 
 
-def build_margin_scanning(lines: DataFrame, markets: DataFrame, landed: DataFrame, years: int | None = None,
+def build_margin_scanning(lines: DataFrame, markets: DataFrame, years: int | None = None,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Kept lines of the landed, dated notice files.
-
-    The landing listing decides which files are read: names that are not dated
-    notice file names are ignored, and with ``years`` only files whose name date is
-    within the last ``years`` years are kept.  The listing is small next to the lines
-    (one row per file), so the file filter is a broadcast semi join rather than a
-    pattern match on every line.
+    """Kept lines of the dated notice files.
+
+    A line counts when its file name is a dated notice file name and, with ``years``,
+    when that name date is within the last ``years`` years (only the name date
+    counts).  The test is a predicate on the line's ``source_file`` evaluated in the
+    scan stage, not a join with the landing listing, so no shuffle or broadcast of
+    the listing is needed however many files have landed.  Reading the files
+    themselves (``sources.notice_files``) narrows the listing with a name glob.
     """
-    files = prune_files_by_date(landed, as_of, years) if years is not None else notice_files(landed)
-    wanted = files.select(F.col("file_name").alias("source_file"))
-    return normalise_notices(lines.join(wanted, "source_file", "left_semi"), markets)
+    name_date = file_name_date("source_file")
+    keep = name_date.isNotNull()
+    if years is not None:
+        keep = name_date >= years_before(F.to_date(F.lit(as_of)), years)
+    return normalise_notices(lines.where(keep), markets)
 
 
 def _year_of_file(df: DataFrame) -> DataFrame:
@@ -135,7 +138,7 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
     staged = []
     files = notice_files(raw.landed_files).count()
     log.info("notice files found: %d", files)
-    scanning_v = store.stage(build_margin_scanning(raw.notice_lines, raw.markets, raw.landed_files, years, as_of), "margin_scanning",
+    scanning_v = store.stage(build_margin_scanning(raw.notice_lines, raw.markets, years, as_of), "margin_scanning",
                              require_rows=True)
     scanning = _stage_read(store, scanning_v, MARGIN_SCANNING)
     log.info("margin_scanning: %d kept lines", scanning_v[3])
