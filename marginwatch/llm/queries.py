@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marginwatch.llm import exact_dedup, personal_data
+from marginwatch.llm import exact_dedup, mixing, near_dedup, packing, personal_data
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """Path of the word-level tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, each with the corpus's mix of sources."""
+    return packing.pack(table(spark, data_dir, "documents"), word_tokenizer(), end_token=2, length=4096, with_ids=False)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near copies: 85 % of their three-word shingles in common."""
+    return near_dedup.near_copies(table(spark, data_dir, "documents"), n_words=3, similarity=0.85)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus mixed by temperature: no source left out, none read more than twice as often as another."""
+    return mixing.mixture(table(spark, data_dir, "documents"), max_repeats=2.0)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
     return exact_dedup.copy_groups(table(spark, data_dir, "documents"))
