@@ -12,8 +12,9 @@ partitions left, and place its own documents without seeing any others.
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,32 +29,50 @@ SLICE, PARTS = 256, 1024
 # Sources beyond the largest ones share a queue.
 MOST_QUEUES = 512
 # Words whose tokens a task remembers.
-MOST_WORDS = 300_000
+MOST_WORDS = 1_000_000
 
 
 class WordTokens(dict):
     """Tokens of words, remembered as bytes.
 
-    The tokenizer never joins characters across white space, so a text's tokens are those
-    of its words.  The memory only saves time and is emptied when full.
+    For tokenizers that lower-case and never join characters across white space: a text's
+    tokens are then those of its words.  The memory only saves time and is emptied when full.
     """
 
-    def __init__(self, path: str, width: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.width = Tokenizer.from_file(path), width
+    # A mark that ends a word and is a token of its own.
+    MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+    LATIN = re.compile("[a-zß-öø-ÿ]+")
+    # Letters with other marks after them, but for an apostrophe, which can open a token.
+    MARKED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(set(words).difference(self))
-        if new:
-            if len(self) > MOST_WORDS:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, self.width).tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def __init__(self, path: str, width: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.kind = Tokenizer.from_file(path), {"<u2": "H", "<u4": "I"}[width]
+        self.model, byte_level = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.kind, ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text, marked = word.decode(), self.MARKED.fullmatch(word)
+        if marked:
+            found = self[marked[1]] + self[marked[2]]
+        elif word.isalpha() or self.LATIN.fullmatch(text):
+            found = self.packed([t.id for t in self.model.tokenize(text if word.isalpha() else text.translate(self.as_bytes))])
+        else:
+            found = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = found
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        """The tokens of ``text``, which is UTF-8."""
+        if b"<|" in text:  # may spell a special token, for which the case counts
+            return self.packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        if len(self) > MOST_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.MARK.sub(rb" \1", text.lower()).split()))
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_token: int) -> DataFrame:
@@ -69,7 +88,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_token: int) -> DataFrame
         for whole in batches:
             for a in range(0, len(whole), 1000):
                 batch = whole.slice(a, 1000)
-                tokens = [words.encode(text.as_py()) + end for text in batch.column(3)]
+                tokens = [words.encode(text.as_buffer().to_pybytes()) + end for text in batch.column(3)]
                 sizes, places = [len(t) // int(width[-1]) for t in tokens], []
                 for source, size in zip(batch.column(1).to_pylist(), sizes):
                     places.append(served.get(source, 0))
@@ -109,17 +128,19 @@ class RoundRobin:
         return before[which] + slices * SLICE
 
 
-def cut(first: int, size: int, queue: int, order: RoundRobin, length: int) -> list[tuple[int, int, int]]:
-    """The pieces of a document that begins at token ``first`` of its queue: (start, size, place)."""
-    slices = np.arange(first // SLICE, (first + size - 1) // SLICE + 1)
-    places = order.places(queue, slices)
+def cut(first: int, size: int, places: list[int], length: int) -> list[tuple[int, int, int]]:
+    """The pieces of a document that begins at token ``first`` of its queue: (start, size, place).
+
+    ``places`` are those of the slices that it has a part in.
+    """
     pieces: list[tuple[int, int, int]] = []
-    for begin, place in zip((slices * SLICE).tolist(), places.tolist()):
+    begin = first - first % SLICE
+    for place in places:
         a, b = max(begin, first), min(begin + SLICE, first + size)
-        place += a - begin
+        place, begin = place + a - begin, begin + SLICE
         while a < b:
             n = min(b - a, length - place % length)
-            if pieces and place % length and sum(pieces[-1][1:]) == place:
+            if pieces and place % length and pieces[-1][1] + pieces[-1][2] == place:
                 pieces[-1] = (pieces[-1][0], pieces[-1][1] + n, pieces[-1][2])
             else:
                 pieces.append((a - first, n, place))
@@ -127,6 +148,18 @@ def cut(first: int, size: int, queue: int, order: RoundRobin, length: int) -> li
     return pieces
 
 
+def slice_places(order: RoundRobin, queues: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
+    """For each document, where the slices that it has a part in begin."""
+    low = firsts // SLICE
+    counts = (firsts + sizes - 1) // SLICE - low + 1
+    ends = np.cumsum(counts)
+    slices = np.arange(ends[-1]) - np.repeat(ends - counts - low, counts)
+    owner, places = np.repeat(queues, counts), np.empty(ends[-1], np.int64)
+    for queue in np.unique(queues):
+        places[owner == queue] = order.places(queue, slices[owner == queue])
+    return [part.tolist() for part in np.split(places, ends[:-1])]
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 4096, shares: dict[str, float] | None = None, with_ids: bool = True) -> DataFrame:
     """Pack all tokens of ``docs`` (doc_id, source, text) into sequences of ``length`` tokens.
 
@@ -165,9 +198,11 @@ def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 409
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch, rows, parts = whole.slice(at, 1000), [], []
-                for i, (queue, first, tokens) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4))):
-                    ids = np.frombuffer(tokens.as_buffer(), width).astype("<u4")
-                    for start, size, place in cut(first, len(ids), queue, order, length):
+                all_ids = [np.frombuffer(tokens.as_buffer(), width).astype("<u4") for tokens in batch.column(4)]
+                firsts = batch.column(3).to_numpy()
+                places = slice_places(order, batch.column(2).to_numpy(), firsts, np.array([len(ids) for ids in all_ids]))
+                for i, (first, ids) in enumerate(zip(firsts.tolist(), all_ids)):
+                    for start, size, place in cut(first, len(ids), places[i], length):
                         part = ids[start : start + size].tobytes()
                         rows.append((i, start, size, zlib.crc32(part), len(ids), place // length, place % length))
                         if with_ids:
