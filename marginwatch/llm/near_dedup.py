@@ -68,7 +68,7 @@ def signatures(docs: DataFrame, n_words: int, chunks: int) -> DataFrame:
     shifts = mixed(factors)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(a, 500) for whole in batches for a in range(0, len(whole), 500)):
             size, one, two, parts = [], [], [], []
             for shingles in shingle_sets(batch.column(1), n_words):
                 size.append(len(shingles))
@@ -103,11 +103,9 @@ def shingle_tables(docs: DataFrame, n_words: int) -> DataFrame:
     """The full set of shingles of each document: id, shingles as bytes."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, len(batch), 500):
-                part = batch.slice(a, 500)
-                found = pa.array([s.tobytes() for s in shingle_sets(part.column(1), n_words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), found], ["id", "shingles"])
+        for batch in (whole.slice(a, 500) for whole in batches for a in range(0, len(whole), 500)):
+            found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), n_words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(of_batches, f"id {kind}, shingles binary")
