@@ -6,8 +6,9 @@ on all symbols but one at most.  So each document is filed under every chunk wit
 single symbol left out, and every such pair meets under a common key.
 
 Groups of similar documents can be large, so pairs within a group are never listed: each
-document is first compared with the smallest one it meets, twice over, and only documents
-that are then still in different groups are compared with each other.
+document is first compared with the one that meets the most others, then with one of the
+smallest group it meets.  Documents that are then still apart from some they meet are
+compared with all of those, block by block, through an index of the block's shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from marginwatch.sources.store import materialize
 
 # Symbols of a chunk, and bits of a symbol.
 CHUNK, BITS = 6, 8
+# Documents compared with another one at a time.
+BLOCK = 1000
 # Chance of missing a pair of exactly the similarity asked for.
 MISS = 1e-5
 
@@ -88,17 +91,6 @@ def keys_of(chunks: Column, count: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(count * CHUNK - 1)), lambda i: F.xxhash64(i, chunks[(i / CHUNK).cast("int")].bitwiseAND(left_out[i % CHUNK])))
 
 
-def distance(a: Column, b: Column, count: int) -> Column:
-    """In how many symbols two signatures differ."""
-    total = F.lit(0)
-    for i in range(count):
-        x = a[i].bitwiseXOR(b[i])
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
-
-
 def shingle_tables(docs: DataFrame, n_words: int) -> DataFrame:
     """The full set of shingles of each document: id, shingles as bytes."""
 
@@ -148,20 +140,22 @@ def near_copies(docs: DataFrame, n_words: int = 5, similarity: float = 0.8) -> D
     sets = materialize(full.groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.min_by("chunks", "doc_id").alias("chunks")), "sets")
 
     posts = sets.select("id", F.explode(keys_of(F.col("chunks"), count)).alias("key"))
-    shared = posts.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    posts = materialize(posts.join(shared, "key", "left_semi"), "posts")
+    shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
+    posts = materialize(posts.join(shared, "key"), "posts")
+    # How many documents each one meets: an original meets its copies more often than they meet each other.
+    reach = posts.groupBy("id").agg(F.sum("held_by").alias("reach"))
+    posts = materialize(posts.drop("held_by").join(reach, "id"), "posts")
     met = posts.select(F.col("id").alias("doc_id")).distinct()
     shingles = materialize(shingle_tables(docs.select("doc_id", "text").join(met, "doc_id", "left_semi"), n_words), "shingles")
 
     kind = known.schema["doc_id"].dataType.simpleString()
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     groups = None
-    for _ in range(2):
-        held = _labelled(posts, groups)
-        links = links.union(materialize(confirmed(_smallest_met(held), shingles, similarity), "pairs"))
+    for lead in (F.struct(-F.col("reach"), "id"), F.struct("component", "id")):
+        held = _labelled(posts, groups).withColumn("lead", lead)
+        links = links.union(materialize(confirmed(_leaders_met(held), shingles, similarity), "pairs"))
         groups = materialize(connected_components(links), "groups")
-    rest = _still_apart(materialize(_labelled(posts, groups), "held"), sets, count, similarity)
-    links = links.union(materialize(confirmed(rest, shingles, similarity), "pairs"))
+    links = links.union(materialize(_links_between(_labelled(posts, groups), shingles, similarity), "pairs"))
     groups = connected_components(links)
 
     member = sets.select(*same_set, "id").join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
@@ -175,31 +169,75 @@ def _labelled(posts: DataFrame, groups: DataFrame | None) -> DataFrame:
     """``posts`` with the group of each document: itself, where nothing is linked yet."""
     if groups is None:
         return posts.withColumn("component", F.col("id"))
-    return posts.join(groups, "id", "left").select("id", "key", F.coalesce("component", "id").alias("component"))
+    return posts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _smallest_met(held: DataFrame) -> DataFrame:
-    """Each document with the one from the smallest other group that it shares a key with."""
-    leader = held.groupBy("key").agg(F.min("component").alias("group"), F.min_by("id", "component").alias("leader"), F.max("component").alias("last")).where("group < last")
-    met = held.join(leader.drop("last"), "key").where("group < component")
-    return met.groupBy("id").agg(F.min_by("leader", "group").alias("a")).select("a", F.col("id").alias("b"))
+def _leaders_met(held: DataFrame) -> DataFrame:
+    """Each document with the one that comes first by ``lead`` among those it shares a key with, if of another group."""
+    leader = held.groupBy("key").agg(F.min(F.struct("lead", F.col("component").alias("group"), F.col("id").alias("a"))).alias("leader"))
+    met = held.join(leader, "key").where("leader.group <> component")
+    return met.groupBy("id").agg(F.min("leader").alias("leader")).select("leader.a", F.col("id").alias("b"))
 
 
-def _still_apart(held: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """All pairs that share a key but no group, and whose signatures are close enough.
-
-    Under each key, only documents outside its largest group are joined with the others.
-    """
+def _links_between(held: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The links between documents that share a key but no group: one at least for each two groups and block."""
+    held = materialize(held.select("id", "key", "component"), "held")
     sizes = held.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    minor = held.join(largest, "key").where("component <> largest").select("key", F.col("id").alias("x"), F.col("component").alias("group"))
-    pairs = held.join(minor, "key").where("component <> group").select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    symbols = count * CHUNK
-    most = math.ceil(symbols * (1 - similarity) + 6 * math.sqrt(symbols * similarity * (1 - similarity)))
-    a = sets.select(F.col("id").alias("a"), F.col("chunks").alias("of_a"), F.col("n_shingles").alias("n_a"))
-    b = sets.select(F.col("id").alias("b"), F.col("chunks").alias("of_b"), F.col("n_shingles").alias("n_b"))
-    close = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") >= F.floor(F.greatest("n_a", "n_b") * similarity))
-    return close.where(distance(F.col("of_a"), F.col("of_b"), count) <= most).select("a", "b")
+    mixed_keys = sizes.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    met = held.join(mixed_keys, "key")
+    # Under each key, documents outside the largest group ask, and all answer.
+    roles = materialize(met.groupBy("id", "component").agg(F.max(F.col("component") != F.col("largest")).alias("asks")), "roles")
+    low = met.groupBy("key").agg(F.min("id").alias("a"))
+    areas = connected_components(met.join(low, "key").select("a", F.col("id").alias("b")).distinct())
+    found = materialize(roles.join(areas.withColumnRenamed("component", "area"), "id"), "areas")
+    blocks = found.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    found = found.join(blocks, "area").join(shingles, "id")
+    answer = found.select("area", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(0).alias("asks"), "id", "component", "shingles")
+    ask = found.where("asks").select("area", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("asks"), "id", "component", "shingles")
+    dealt = answer.union(ask).repartition("area", "block").sortWithinPartitions("area", "block", "asks")
+    share = Fraction(str(similarity))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, members, index = None, [], None
+        for batch in batches:
+            pairs = []
+            for area, block, asks, own, group, data in zip(*(batch.column(i).to_pylist() for i in range(5)), batch.column(5)):
+                if key != (area, block):
+                    key, members, index = (area, block), [], None
+                if not asks:
+                    members.append((own, group, np.frombuffer(data.as_buffer().to_pybytes(), np.uint64)))
+                    continue
+                index = index or Index(members)
+                pairs += [(min(own, x), max(own, x)) for x in index.similar(np.frombuffer(data.as_buffer(), np.uint64), group, share)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], batch.schema.field(3).type) for i in (0, 1)], ["a", "b"])
+
+    kind = held.schema["id"].dataType.simpleString()
+    return dealt.mapInArrow(of_batches, f"a {kind}, b {kind}").distinct()
+
+
+class Index:
+    """The shingles of a block of documents, to find how many each has in common with another."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]):
+        self.ids, self.groups = [m[0] for m in members], np.array([m[1] for m in members])
+        self.sizes = np.array([len(m[2]) for m in members])
+        shingles, owners = np.concatenate([m[2] for m in members]), np.repeat(np.arange(len(members)), self.sizes)
+        order = shingles.argsort(kind="stable")
+        self.owners, shingles = owners[order], shingles[order]
+        self.first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+        self.shingles, self.counts = shingles[self.first], np.diff(self.first, append=len(shingles))
+
+    def similar(self, own: np.ndarray, group: int, share: Fraction) -> list[int]:
+        """One similar document of each group other than ``group``."""
+        at = np.searchsorted(self.shingles, own)
+        at = at[at < len(self.shingles)] if len(at) else at
+        at = at[self.shingles[at] == own[: len(at)]]
+        counts = self.counts[at]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        both = np.bincount(self.owners[np.repeat(self.first[at], counts) + within], minlength=len(self.ids))
+        near = (both * share.denominator >= (self.sizes + len(own) - both) * share.numerator) & (self.groups != group)
+        near = np.flatnonzero(near)
+        return [self.ids[i] for i in near[np.unique(self.groups[near], return_index=True)[1]]]
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginwatch.llm import exact_dedup, mixing, near_dedup, packing, personal_data
+from marginwatch.llm import exact_dedup, line_dedup, mixing, near_dedup, nearest, packing, page_text, personal_data, quality, repeated_text
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +34,32 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixture(table(spark, data_dir, "documents"), max_repeats=2.0)
 
 
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its lines that have 80 % of their words in common with an earlier line."""
+    return line_dedup.line_report(table(spark, data_dir, "documents"), similarity=0.8)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings to each one whose id is divisible by 100."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    return quality.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), held_out, threshold=0.7)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what is left."""
+    return repeated_text.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(table(spark, data_dir, "pages"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
     return exact_dedup.copy_groups(table(spark, data_dir, "documents"))
