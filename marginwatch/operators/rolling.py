@@ -30,7 +30,8 @@ def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, wi
     ``windows`` maps an output column to its length ``w``: the current row and the
     ``w - 1`` rows before it, ordered by ``order`` within ``by``.  A value is NULL
     unless all ``w`` values of its frame are present, so for log returns, whose first
-    value is always missing, it first appears on the ``w + 1``-th price.
+    value is always missing, it first appears on the ``w + 1``-th price.  Equal values
+    deviate by exactly 0.
     """
     for name, w in windows.items():
         if w < 2:
@@ -42,7 +43,8 @@ def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, wi
         "_n": F.count("_x").over(running),
         "_s1": F.coalesce(F.sum("_x").over(running), F.lit(0.0)),
         "_s2": F.coalesce(F.sum(F.col("_x") * F.col("_x")).over(running), F.lit(0.0)),
-    })
+        "_new": (F.col(value) != F.lag(value).over(ordered)).cast("int"),
+    }).withColumn("_turns", F.coalesce(F.sum("_new").over(running), F.lit(0)))
     cols = {}
     for name, w in windows.items():
         # Before row w + 1 there is nothing to subtract: the frame starts at the first row.
@@ -50,5 +52,8 @@ def add_rolling_vol(df: DataFrame, value: str, by: Sequence[str], order: str, wi
         s1 = F.col("_s1") - F.coalesce(F.lag("_s1", w).over(ordered), F.lit(0.0))
         s2 = F.col("_s2") - F.coalesce(F.lag("_s2", w).over(ordered), F.lit(0.0))
         var = F.greatest((s2 - s1 * s1 / w) / (w - 1), F.lit(0.0))
+        # Differences of running sums leave a small rest where all values are equal.
+        turns = F.col("_turns") - F.coalesce(F.lag("_turns", w - 1).over(ordered), F.lit(0))
+        var = F.when(turns == 0, 0.0).otherwise(var)
         cols[name] = F.when(n == w, F.sqrt(var) * SQRT_TRADING_DAYS * 100.0)
-    return sums.withColumns(cols).drop("_x", "_n", "_s1", "_s2")
+    return sums.withColumns(cols).drop("_x", "_n", "_s1", "_s2", "_new", "_turns")

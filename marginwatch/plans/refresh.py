@@ -127,7 +127,8 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
 
     * notices: kept lines of the dated files (the last ``years`` years when given);
       no kept line fails the run.
-    * prices: deliveries are upserted into the stored closes (replaced when ``full``),
+    * prices: deliveries are upserted into the stored closes; with ``full`` these are
+      ignored and the whole history is built again from every delivery,
       with ``years`` reading only ``years + 2`` years of quotes; volatility is
       computed over the merged history.  ``skip_prices`` reuses the stored prices.
     * margin_var with the blended model margin; no row fails the run.  With
@@ -152,7 +153,7 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
         if years is not None:
             history = history.where(F.col("date") >= years_before(F.to_date(F.lit(as_of)), years + WARM_UP_YEARS))
         stored = None if full or not store.exists("closes") else store.read("closes", CLOSES)
-        closes_v = store.stage(merge_closes(stored, delivered_closes(history), full), "closes")
+        closes_v = store.stage(merge_closes(stored, delivered_closes(history)), "closes")
         staged.append(closes_v)
         closes = _stage_read(store, closes_v, CLOSES)
         prices_v = store.stage(with_volatility(align_price_series(closes)).withColumn("year", F.year("date")), "prices", ["year"])
