@@ -107,10 +107,10 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> tu
 
 
 def first_owners(passages: DataFrame) -> DataFrame:
-    """For each distinct passage (anchor, passage, owner), the smallest owner of each of its strings."""
+    """For each distinct passage (anchor, key, owner, passage), the smallest owner of each of its strings."""
     kind = passages.schema["owner"].dataType.simpleString()
 
-    def sort(keys: list[int], parts: list[bytes], owners: list[int]) -> pa.RecordBatch:
+    def sort(keys: list[int], own_keys: list[int], parts: list[bytes], owners: list[int]) -> pa.RecordBatch:
         data = np.frombuffer(b"".join(parts), np.uint8)
         size = np.array([len(p) for p in parts])
         counts, at = size - STRING + 1, np.cumsum(size) - size
@@ -121,23 +121,24 @@ def first_owners(passages: DataFrame) -> DataFrame:
         owner = np.empty(len(order), np.int64)
         owner[order] = least[group]
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(owner))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(parts, pa.binary()), lists], ["anchor", "passage", "owners"])
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(own_keys, pa.int64()), lists], ["anchor", "key", "owners"])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, parts, owners = [], [], []
+        keys, own_keys, parts, owners = [], [], [], []
         for batch in batches:
-            for key, part, owner in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, own_key, part, owner in zip(*(c.to_pylist() for c in batch.columns)):
                 if len(parts) >= 20_000 and key != keys[-1]:
-                    yield sort(keys, parts, owners)
-                    keys, parts, owners = [], [], []
+                    yield sort(keys, own_keys, parts, owners)
+                    keys, own_keys, parts, owners = [], [], [], []
                 keys.append(key)
+                own_keys.append(own_key)
                 parts.append(part)
                 owners.append(owner)
         if parts:
-            yield sort(keys, parts, owners)
+            yield sort(keys, own_keys, parts, owners)
 
-    dealt = passages.select("anchor", "passage", "owner").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(of_batches, f"anchor long, passage binary, owners array<{kind}>")
+    dealt = passages.select("anchor", "key", "passage", "owner").repartition("anchor").sortWithinPartitions("anchor")
+    return dealt.mapInArrow(of_batches, f"anchor long, key long, owners array<{kind}>")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -154,12 +155,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = filed.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
     wanted = materialize(filed.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "anchors")
     long_texts = texts.where(F.octet_length("text") >= STRING)
-    found = materialize(passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared")), "passages")
+    found = passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared"))
 
-    distinct = found.groupBy("anchor", "passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    owners = first_owners(distinct)
-    owners = materialize(owners, "owners")
-    held = found.join(owners, ["anchor", "passage"])
+    # Passages are known by anchor and hash, 128 bits together, so their bytes move once.
+    found = materialize(found.withColumn("key", F.xxhash64("passage")), "passages")
+    distinct = found.groupBy("anchor", "key").agg(F.min("doc_id").alias("owner"), F.min("passage").alias("passage"))
+    owners = materialize(first_owners(distinct), "owners")
+    held = found.drop("passage").join(owners, ["anchor", "key"])
     late = F.filter(F.transform("owners", lambda o, i: F.when(o < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
     late = held.select("doc_id", late.alias("at")).where(F.size("at") > 0)
     gone = late.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("gone"))
