@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report
-from marginwatch.sources.schemas import MARGIN_SCANNING, NOTICE_TEXT_COLUMNS
 from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables
 
@@ -107,9 +106,9 @@ def parse_margin_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.parse_margin_rates(_scanning(_raw(spark, data_dir)))
 
 
-def type_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept lines typed for the batch model (lenient: bad dates dropped)."""
-    return _typed(_raw(spark, data_dir)).drop("rate_text")
+def type_notices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Kept lines typed for the batch model; a bad date drops its line, or fails a ``strict`` run."""
+    return notices.type_notices(_scanning(_raw(spark, data_dir)), strict).drop("rate_text")
 
 
 def dedup_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +172,7 @@ def build_margin_scanning(spark: SparkSession, data_dir: str, years: int | None
                           store: TableStore | None = None) -> DataFrame:
     """Load the kept notice lines and store them as the margin_scanning table."""
     raw = _raw(spark, data_dir)
-    store = store or new_store(spark)
-    store.publish(refresh.build_margin_scanning(raw.notice_lines, raw.markets, years, as_of), "margin_scanning", require_rows=True)
-    return store.read("margin_scanning", MARGIN_SCANNING)
+    return refresh.publish_margin_scanning(store or new_store(spark), refresh.build_margin_scanning(raw.notice_lines, raw.markets, years, as_of))
 
 
 # ---------------------------------------------------------------- prices
@@ -215,9 +212,10 @@ def realised_vol(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.realised_vol(prices.align_price_series(_closes(_raw(spark, data_dir))))
 
 
-def build_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily prices per market with realised volatility over five windows."""
-    return _prices(_raw(spark, data_dir))
+def build_prices(spark: SparkSession, data_dir: str, full: bool = False, store: TableStore | None = None) -> DataFrame:
+    """Upsert the deliveries into the stored closes; publish daily prices with volatility over five windows."""
+    raw = _raw(spark, data_dir)
+    return refresh.publish_prices(store or new_store(spark), prices.scan_price_history(raw.vendor_quotes, raw.markets), full)
 
 
 def custom_window_vol(spark: SparkSession, data_dir: str, w: int = refit.DEFAULT_WINDOW) -> DataFrame:
@@ -266,9 +264,13 @@ def asof_margin_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.asof_margin_in_force(expanded, dedup).select("market", "tier", "date", "eff_date", "initial_margin")
 
 
-def build_margin_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Margin in force and VaR per lot for every contract and trading day."""
-    return _margin_var(_raw(spark, data_dir))
+def build_margin_var(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Margin in force and VaR per lot for every contract and trading day, stored by date, market and contract."""
+    raw = _raw(spark, data_dir)
+    store = store or new_store(spark)
+    rows = margins.build_margin_var(_prices(raw), _dedup(raw), raw.markets)
+    store.publish(rows, "margin_var", sort_by=["date", "market", "contract"])
+    return store.read("margin_var")
 
 
 def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +403,7 @@ def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(raw: RawTables, years: int, w: int) -> tuple[DataFrame, DataFrame]:
-    mv = _model_margin_var(raw)
+    mv = _margin_var(raw)
     return report.margin_report_history(mv, _refit(raw, w), years), mv
 
 
@@ -479,13 +481,21 @@ def load_summary(spark: SparkSession, data_dir: str, store: TableStore | None =
 
 
 def refresh_tables(spark: SparkSession, data_dir: str, full: bool = False, years: int | None = None,
-                   skip_prices: bool = False, strict: bool = False, store: TableStore | None = None) -> DataFrame:
-    """The whole batch refresh; returns the exported margin_var."""
+                   skip_prices: bool = False, strict: bool = True, store: TableStore | None = None) -> DataFrame:
+    """The whole batch refresh; returns the exported margin_var.
+
+    A notice line with a rate and an unparseable date fails the run unless ``strict`` is off.
+    """
     store = store or new_store(spark)
     mv = refresh.refresh_tables(store, _raw(spark, data_dir), full, years, skip_prices, strict)
     return mv.select("market", "tier", "date", "contract", "initial_margin", "nominal_value", "var_60", "var_120", "model_margin")
 
 
+def refresh_tables_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch refresh, leaving out notice lines whose date does not parse."""
+    return refresh_tables(spark, data_dir, strict=False)
+
+
 def refresh_recent_years(spark: SparkSession, data_dir: str, years: int = 3, store: TableStore | None = None) -> DataFrame:
     """Refresh only the last ``years`` years of notices, with two warm-up years of prices."""
     store = store or new_store(spark)

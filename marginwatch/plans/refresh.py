@@ -117,6 +117,36 @@ def load_summary(store: TableStore) -> DataFrame:
     return out
 
 
+def publish_margin_scanning(store: TableStore, scanning: DataFrame) -> DataFrame:
+    """Publish the kept lines as margin_scanning, by year, and report them per market and tier."""
+    staged = _stage_margin_scanning(store, scanning)
+    store.commit([staged])
+    return _stage_read(store, staged, MARGIN_SCANNING)
+
+
+def _stage_margin_scanning(store: TableStore, scanning: DataFrame) -> tuple[str, str, str, int]:
+    staged = store.stage(_year_of_file(scanning), "margin_scanning", ["year"], require_rows=True)
+    log.info("margin_scanning: %d kept lines", staged[3])
+    for r in notice_counts(_stage_read(store, staged, MARGIN_SCANNING)).collect():
+        log.info("  %s tier %s: %d lines", r["market"], r["tier"], r["n"])
+    return staged
+
+
+def publish_prices(store: TableStore, history: DataFrame, full: bool = False) -> DataFrame:
+    """Upsert the delivered closes of ``history`` into the stored ones and publish prices over all of them."""
+    staged = _stage_prices(store, history, full)
+    store.commit(staged)
+    return _stage_read(store, staged[-1], PRICES)
+
+
+def _stage_prices(store: TableStore, history: DataFrame, full: bool) -> list[tuple[str, str, str, int]]:
+    """New versions of closes and prices; with ``full`` the stored closes are ignored."""
+    stored = None if full or not store.exists("closes") else store.read("closes", CLOSES)
+    closes = store.stage(merge_closes(stored, delivered_closes(history)), "closes")
+    series = with_volatility(align_price_series(_stage_read(store, closes, CLOSES)))
+    return [closes, store.stage(series.withColumn("year", F.year("date")), "prices", ["year"])]
+
+
 def _stage_read(store: TableStore, staged: tuple[str, str, str, int], schema) -> DataFrame:
     return _typed_read(store.spark.read.parquet(staged[2]), schema)
 
@@ -139,12 +169,8 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
     staged = []
     files = notice_files(raw.landed_files).count()
     log.info("notice files found: %d", files)
-    scanning_v = store.stage(build_margin_scanning(raw.notice_lines, raw.markets, years, as_of), "margin_scanning",
-                             require_rows=True)
+    scanning_v = _stage_margin_scanning(store, build_margin_scanning(raw.notice_lines, raw.markets, years, as_of))
     scanning = _stage_read(store, scanning_v, MARGIN_SCANNING)
-    log.info("margin_scanning: %d kept lines", scanning_v[3])
-    for r in notice_counts(scanning).collect():
-        log.info("  %s tier %s: %d lines", r["market"], r["tier"], r["n"])
 
     if skip_prices:
         prices = store.read("prices", PRICES)
@@ -152,13 +178,8 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
         history = scan_price_history(raw.vendor_quotes, raw.markets)
         if years is not None:
             history = history.where(F.col("date") >= years_before(F.to_date(F.lit(as_of)), years + WARM_UP_YEARS))
-        stored = None if full or not store.exists("closes") else store.read("closes", CLOSES)
-        closes_v = store.stage(merge_closes(stored, delivered_closes(history)), "closes")
-        staged.append(closes_v)
-        closes = _stage_read(store, closes_v, CLOSES)
-        prices_v = store.stage(with_volatility(align_price_series(closes)).withColumn("year", F.year("date")), "prices", ["year"])
-        staged.append(prices_v)
-        prices = _stage_read(store, prices_v, PRICES)
+        staged += _stage_prices(store, history, full)
+        prices = _stage_read(store, staged[-1], PRICES)
     staged.append(scanning_v)
 
     dedup = dedup_from_digest(notice_digest(scanning), strict=strict)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,11 +21,14 @@ from pyspark.sql.types import StructType
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 
-    ``spark.checkpoint.dir`` when the cluster names one; otherwise the warehouse folder,
-    which is also shared by every executor of the session.
+    This is ``spark.checkpoint.dir``.  A local session without one uses its warehouse
+    folder; on a cluster that folder may lie on the driver alone, so there the setting
+    is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir")
     return f"{d.rstrip('/')}/marginwatch"
 
@@ -66,10 +70,9 @@ class TableStore:
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
         obs = Observation(f"rows_{name}_{version}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if sort_by:
-            out = out.orderBy(*sort_by)
-        writer = out.write.mode("errorifexists")
+        # Counted after the sort, whose sampling pass reads its input once more.
+        out = df.orderBy(*sort_by) if sort_by else df
+        writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -91,17 +94,14 @@ class TableStore:
         self.commit([staged])
         return staged[2]
 
-    def _log_exists(self) -> bool:
-        """Whether the version log has been written, asked of the file system directly."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._log)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
     def current_path(self, name: str) -> str:
         """Folder of the current version of ``name``; an error when never published."""
-        if not self._log_exists():
-            raise FileNotFoundError(f"no table has been published under {self.root}")
-        log = self.spark.read.parquet(self._log)
+        try:
+            log = self.spark.read.parquet(self._log)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no table has been published under {self.root}") from error
         rows = log.where(F.col("table_name") == name).agg(F.max_by("path", "version").alias("p")).collect()
         if not rows or rows[0]["p"] is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+
+import pytest
 
 from marginwatch import jobs
 from marginwatch.operators.rolling import add_rolling_vol
+from marginwatch.plans.refresh import export_counts
+from marginwatch.sources.schemas import CLOSES, MARKETS
+from marginwatch.sources.store import TableStore
+from marginwatch.streaming.state import read_margin_var, refresh_margin_var
 
 
 def test_full_refresh_keeps_the_history(spark, sf001):
-    plain = jobs.refresh_tables(spark, sf001)
-    full = jobs.refresh_tables(spark, sf001, full=True)
+    plain = jobs.refresh_tables(spark, sf001, strict=False)
+    full = jobs.refresh_tables(spark, sf001, full=True, strict=False)
     assert plain.count() == full.count() > 0
     assert plain.exceptAll(full).isEmpty()
 
@@ -21,3 +28,41 @@ def test_equal_returns_have_no_volatility(spark):
     found = add_rolling_vol(spark.createDataFrame(rows, "market string, date date, x double"), "x", ["market"], "date", {"vol": 4}).orderBy("date").collect()
     assert [r["vol"] == 0.0 for r in found[4:]] == [False, False, False, False, True, True, True]
     assert [r["vol"] for r in found[:4]] == [None] * 4
+
+
+def test_refresh_reports_what_it_stores(spark, sf001, caplog):
+    store = jobs.new_store(spark)
+    with caplog.at_level(logging.INFO, "marginwatch.plans.refresh"):
+        rows = jobs.refresh_tables(spark, sf001, strict=False, store=store).count()
+    assert f"margin_var={rows} rows" in caplog.text
+    counts = export_counts(store).groupBy("table_name").sum("row_count").collect()
+    assert dict(map(tuple, counts))["margin_var"] == rows
+    again = jobs.refresh_tables(spark, sf001, skip_prices=True, strict=False, store=store)
+    assert again.count() == rows
+
+
+def test_unparseable_dates_fail_a_refresh(spark, sf001):
+    with pytest.raises(Exception, match="(?i)date"):
+        jobs.refresh_tables(spark, sf001)
+
+
+def test_prices_are_upserted_into_the_store(spark, sf001):
+    store = jobs.new_store(spark)
+    first = jobs.build_prices(spark, sf001, store=store)
+    second = jobs.build_prices(spark, sf001, store=store)
+    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+
+
+def test_streamed_market_without_index_closes_is_cleared(spark):
+    # Markets, closes and notices made up for the test.
+    store, day, now = jobs.new_store(spark), dt.date(2024, 1, 4), dt.datetime(2024, 1, 5)
+    table = f"{store.root}/streamed"
+    markets = spark.createDataFrame([(m, m, "I", "F", 10) for m in ("KC", "SB")], MARKETS)
+    notices = [(m, 1, f"{m}1", day, 5.0) for m in ("KC", "SB")]
+    store.publish(spark.createDataFrame(notices, "market string, tier int, contract string, eff_date date, initial_margin double"), "notice_state")
+    store.publish(spark.createDataFrame([(m, day, 1.0, 2.0, now, 1) for m in ("KC", "SB")], CLOSES), "closes")
+    refresh_margin_var(store, markets, markets.select("market"), table)
+    assert read_margin_var(spark, table).count() == 2
+    store.publish(spark.createDataFrame([("KC", day, None, 2.0, now, 2), ("SB", day, 1.0, 2.0, now, 1)], CLOSES), "closes")
+    refresh_margin_var(store, markets, markets.select("market").where("market = 'KC'"), table)
+    assert [r["market"] for r in read_margin_var(spark, table).collect()] == ["SB"]
