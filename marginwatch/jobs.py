@@ -10,15 +10,17 @@ as new versions under a fresh folder of the session's shared work root (see
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report
+from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report, validation
 from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables
 
 DEFAULT_AS_OF = landing.DEFAULT_AS_OF
+DEFAULT_CHANGES_SINCE = "2026-12-01 00:00:00"
 DEFAULT_SNAPSHOT_DAY = "2026-12-31"
 
 
@@ -273,6 +275,12 @@ def build_margin_var(spark: SparkSession, data_dir: str, store: TableStore | Non
     return store.read("margin_var")
 
 
+def margin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, the days on which the margin held overnight fell short of the next price move."""
+    raw = _raw(spark, data_dir)
+    return validation.margin_coverage(_margin_var(raw), raw.markets)
+
+
 def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily VaR for the 60- and 120-row windows, unrounded and rounded."""
     rows = margins.with_daily_var(_margin_var(_raw(spark, data_dir)))
@@ -352,6 +360,17 @@ def overlay_refit(spark: SparkSession, data_dir: str, w: int = refit.DEFAULT_WIN
     )
 
 
+def refit_fit_summary(spark: SparkSession, data_dir: str, windows: Sequence[int] = refit.REPORT_WINDOWS) -> DataFrame:
+    """Intercept, slope and event count of every contract's line at the windows the report opens with."""
+    raw = _raw(spark, data_dir)
+    return refit.fit_summary(_prices(raw), raw.markets, _first_published(raw), windows)
+
+
+def backtest_margin_model(spark: SparkSession, data_dir: str, w: int = refit.DEFAULT_WINDOW) -> DataFrame:
+    """Every margin notice forecast from the contract's earlier notices only."""
+    return validation.backtest_margin_model(asof_last_valid_var(spark, data_dir, w))
+
+
 def refit_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract lines for every window from 5 to 750 rows in steps of 5."""
     raw = _raw(spark, data_dir)
@@ -501,3 +520,45 @@ def refresh_recent_years(spark: SparkSession, data_dir: str, years: int = 3, sto
     store = store or new_store(spark)
     mv = refresh.refresh_tables(store, _raw(spark, data_dir), full=True, years=years, strict=False)
     return mv.select("market", "tier", "date", "contract", "initial_margin", "nominal_value", "var_60", "var_120", "model_margin")
+
+
+def refresh_changes(spark: SparkSession, data_dir: str, since: str = DEFAULT_CHANGES_SINCE, store: TableStore | None = None) -> DataFrame:
+    """What the files and deliveries that arrived after ``since`` (UTC) changed in the stored margin_var.
+
+    ``store`` must not hold closes yet; by default it is a fresh one.
+    """
+    return refresh.refresh_changes(store or new_store(spark), _raw(spark, data_dir), since)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, store: TableStore | None) -> TableStore:
+    """``store``, or a fresh one that a refresh has filled."""
+    if store is None:
+        store = new_store(spark)
+        refresh_tables(spark, data_dir, strict=False, store=store)
+    return store
+
+
+def load_tables(spark: SparkSession, data_dir: str, table: str = "margin_var", store: TableStore | None = None) -> DataFrame:
+    """One of the stored margin_scanning, prices and margin_var, with its declared types.
+
+    Fails when any of the three was never published.  Without a ``store`` a refresh fills a new one first.
+    """
+    names = ("margin_scanning", "prices", "margin_var")
+    return dict(zip(names, refresh.load_tables(_refreshed(spark, data_dir, store))))[table]
+
+
+def report_for_contract(spark: SparkSession, data_dir: str, market: str = "QW", tier: int = 1, years: int = report.DEFAULT_LOOKBACK_YEARS,
+                        w: int = refit.DEFAULT_WINDOW, store: TableStore | None = None) -> DataFrame:
+    """The margin report of one contract, read from the stored tables.
+
+    The filter on the contract reaches the stored tables; only the lookback's anchor, the
+    latest date of all contracts, reads more.  Without a ``store`` a refresh fills a new one first.
+    """
+    scanning, price_rows, margin_var = refresh.load_tables(_refreshed(spark, data_dir, store))
+    markets = _raw(spark, data_dir).markets
+    chosen = (F.col("market") == market) & (F.col("tier") == tier)
+    published = notices.first_published_from_digest(notices.notice_digest(scanning.where(chosen)))
+    model = refit.refit_model(price_rows.where(F.col("market") == market), markets, published, w)
+    history = report.margin_report_history(margin_var, model, years).where(chosen)
+    events = report.margin_report_events(published, history, report.lookback_cutoff(margin_var, years))
+    return report.contract_report(history, events)

@@ -9,16 +9,19 @@ Every contract is fitted in the same plan: choosing a contract is a filter.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwatch.functions import SQRT_TRADING_DAYS
+from marginwatch.functions import SQRT_TRADING_DAYS, contract_code
 from marginwatch.operators import asof_join, fit_lines, log_return
 from marginwatch.plans.notices import valid_events
 from marginwatch.plans.prices import custom_window_vol
 
 DEFAULT_WINDOW = 60
+# Windows the report opens with: its presets and the start value of a custom one.
+REPORT_WINDOWS = (60, 90, 120)
 # Fewest events for which a contract line is fitted.
 MIN_EVENTS = 3
 # Windows the report offers: 5 to 750 rows in steps of 5.
@@ -62,6 +65,23 @@ def fit_contract_models(training: DataFrame, events: DataFrame, min_events: int
     )
 
 
+def fit_summary(prices: DataFrame, markets: DataFrame, first_published: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The line that ``refit_model`` fits for every contract and each of a few ``windows`` (5 to 750 rows).
+
+    Contracts without a line keep a row per window; see ``refit_window_sweep`` for many windows.
+    """
+    if not windows or any(not 5 <= w <= 750 for w in windows):
+        raise ValueError("windows are 5 to 750 rows")
+    events = valid_events(first_published)
+    fits = [
+        fit_contract_models(asof_last_valid_var(events, refit_series(prices, markets, w)), events).withColumn("win", F.lit(w))
+        for w in sorted(set(windows))
+    ]
+    return reduce(DataFrame.unionByName, fits).select(
+        "market", "tier", contract_code("market", "tier").alias("contract"), "win", "n", "intercept", "slope"
+    )
+
+
 def refit_model(prices: DataFrame, markets: DataFrame, first_published: DataFrame, w: int = DEFAULT_WINDOW) -> DataFrame:
     """Contract lines refitted at window ``w`` and applied to every price date.
 

@@ -21,6 +21,9 @@ from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRI
 from marginwatch.sources.store import TableStore
 from marginwatch.sources.tables import RawTables
 
+# Columns whose change makes a stored contract day a revised one.
+COMPARED = ("initial_margin", "gsci_close", "flat_close", "var_60")
+
 log = logging.getLogger(__name__)
 
 # Extra years of prices read before a shortened history, so long windows are warm.
@@ -190,3 +193,45 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
     store.commit(staged)
     log.info("refresh published: %s", ", ".join(f"{n}={r} rows" for n, _, _, r in staged))
     return store.read("margin_var", MARGIN_VAR)
+
+
+def refresh_changes(store: TableStore, raw: RawTables, since: str) -> DataFrame:
+    """Contract days of margin_var that were added, removed or revised by what arrived after ``since``.
+
+    ``store`` first gets margin_var as it was at ``since`` (UTC), then the later deliveries are
+    upserted into the same closes and margin_var is published again over all notice files.
+    Late files and refetched old prices count by their arrival, not by their date; files
+    missing from the landing listing count as there from the start.  VaR has to differ by
+    more than 1, since it is rounded.
+    """
+    moment = F.lit(f"{since}+00:00").cast("timestamp")
+    there = F.coalesce(F.col("fetched_at") <= moment, F.lit(False))
+    landed = raw.landed_files.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
+    late = landed.where(~F.coalesce(F.col("landed_at") <= moment, F.lit(False)))
+    old = _merge_margin_var(store, raw.vendor_quotes.where(there), raw.notice_lines.join(late, "source_file", "left_anti"), raw.markets)
+    new = _merge_margin_var(store, raw.vendor_quotes.where(~there), raw.notice_lines, raw.markets)
+    return changed_days(old, new)
+
+
+def _merge_margin_var(store: TableStore, quotes: DataFrame, lines: DataFrame, markets: DataFrame) -> DataFrame:
+    stored = store.read("closes", CLOSES) if store.exists("closes") else None
+    store.publish(merge_closes(stored, delivered_closes(scan_price_history(quotes, markets))), "closes")
+    prices = with_volatility(align_price_series(store.read("closes", CLOSES)))
+    dedup = dedup_from_digest(notice_digest(build_margin_scanning(lines, markets)))
+    path = store.publish(build_margin_var(prices, dedup, markets), "margin_var", sort_by=["date", "market", "contract"])
+    return store.spark.read.parquet(path)
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows by market, tier and date that only one of two margin_var tables has, or that differ."""
+    keys = ["market", "tier", "date"]
+    before = old.select(*keys, F.lit(True).alias("_old"), *[F.col(c).alias(f"old_{c}") for c in COMPARED])
+    after = new.select(*keys, F.lit(True).alias("_new"), *[F.col(c).alias(f"new_{c}") for c in COMPARED])
+    both = before.join(after, keys, "full")
+    same = F.lit(True)
+    for c in COMPARED[:-1]:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    same = same & F.coalesce(F.abs(F.col("old_var_60") - F.col("new_var_60")) <= 1, F.col("old_var_60").isNull() & F.col("new_var_60").isNull())
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "revised")
+    values = [f"{side}_{c}" for c in COMPARED for side in ("old", "new")]
+    return both.withColumn("change", change).where("change is not null").select(*keys, "change", *values)

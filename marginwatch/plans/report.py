@@ -145,6 +145,21 @@ def margin_report_events(first_published: DataFrame, history: DataFrame, cutoff:
     return nearest_price_at_event(events, history).drop("matched_date")
 
 
+def contract_report(history: DataFrame, events: DataFrame) -> DataFrame:
+    """History, headline figures and change events as one table, told apart by ``part``."""
+    kpis = margin_report_kpis(history)
+    changes = events.select(
+        "market", "tier", F.col("eff_date").alias("date"), F.col("new_margin").alias("initial_margin"), "previous_margin",
+        F.col("flat_at_event").alias("flat_close"), "direction", "source_file", "line_no",
+    )
+    parts = [rows.withColumn("part", F.lit(part)).withColumn("initial_margin", F.col("initial_margin").cast("double"))
+             for part, rows in (("history", history), ("kpi", kpis), ("event", changes))]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True).select(
+        "part", "market", "tier", "date", "initial_margin", "previous_margin", "model_margin", "gap", "gap_above", "gap_below",
+        "gap_side", "flat_close", "direction", "source_file", "line_no",
+    )
+
+
 def recent_events(events: DataFrame, k: int = DEFAULT_RECENT_EVENTS) -> DataFrame:
     """The newest ``k`` events per contract; ties by smaller source file, then line."""
     order = [F.col("eff_date").desc(), F.col("source_file").asc(), F.col("line_no").asc()]

@@ -101,7 +101,7 @@ class TableStore:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            raise FileNotFoundError(f"no table has been published under {self.root}") from error
+            raise FileNotFoundError(f"table {name!r} has not been published under {self.root}") from error
         rows = log.where(F.col("table_name") == name).agg(F.max_by("path", "version").alias("p")).collect()
         if not rows or rows[0]["p"] is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
