@@ -2,8 +2,8 @@
 
 A line is its set of words, ordered from the rarest in the corpus to the most common.  Two
 lines that are similar enough share one of their rarest words, so only those are filed, and
-words that occur once are not filed at all: most lines drop out there.  Sizes and positions
-rule out further pairs before the sets themselves are compared.
+words that occur once are not filed at all: most lines drop out there.  Sizes, positions and a sketch of
+each set rule out further pairs, and the whole sets of those left are read again and compared.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginwatch.llm.words import find_words, text_bytes, word_hashes
+from marginwatch.llm.words import find_words, mixed, text_bytes, word_hashes
 from marginwatch.sources.store import materialize
 
 # Cells in which words are counted, by the first bits of their hash, and cells sent together.
@@ -62,59 +63,119 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def word_sets(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
-    """The lines that can be similar to another: doc_id, line, n, prefix and words, the rarest first.
+def _line_words(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of every line that has any, the rarest first.
 
-    A word is a number that begins with its level.  ``prefix`` is how many of the words a
-    similar line has at least one of; a line is left out if all of those occur once.
+    Returns the words of all lines, and for each line where they begin, how many they are,
+    the index of its text and its number in it.  A word is a number that begins with its level.
+    """
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets)
+    hashes, breaks = word_hashes(data, starts, ends), np.flatnonzero(data == 10)
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    line = np.searchsorted(breaks, starts) + doc
+    words = (levels[(hashes >> np.uint64(HASH_BITS)).astype(np.int64)].astype(np.int64) << HASH_BITS) | (hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
+    order = np.lexsort((words, line))
+    words, line, doc = words[order], line[order], doc[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    words, line, doc = words[new], line[new], doc[new]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    own = doc[first]
+    return words, first, np.diff(first, append=len(line)), own, line[first] - own - np.searchsorted(breaks, offsets[own])
+
+
+def filed_lines(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
+    """The lines that can be similar to another: id (doc_id, line), n, single, keys, sketches and words.
+
+    ``words`` are the rarest ones, of which a similar line has at least one, after the
+    ``single`` words that occur once; a line is left out if it has no others.  Half of a
+    word's number is enough here: words that share it only add pairs to compare.  Lines with equal sets have equal keys.  A bit of the
+    ``sketch`` tells whether an odd number of words fall on it, so two sketches differ in no
+    more bits than the sets do in words.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            data, offsets = text_bytes(batch.column(1))
-            starts, ends = find_words(data, offsets)
-            hashes, breaks = word_hashes(data, starts, ends), np.flatnonzero(data == 10)
-            doc = np.searchsorted(offsets, starts, "right") - 1
-            line = np.searchsorted(breaks, starts) + doc
-            words = (levels.value[(hashes >> np.uint64(HASH_BITS)).astype(np.int64)].astype(np.int64) << HASH_BITS) | (hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
-            order = np.lexsort((words, line))
-            words, line, doc = words[order], line[order], doc[order]
-            new = np.ones(len(words), bool)
-            new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-            words, line, doc = words[new], line[new], doc[new]
-            first = np.flatnonzero(np.diff(line, prepend=-1))
-            n = np.diff(first, append=len(line))
+            words, first, n, own, number = _line_words(batch.column(1), levels.value)
             prefix = n + 1 + (-n * share.numerator) // share.denominator
             able = words[first + prefix - 1] >> HASH_BITS > 1
             if not able.any():
                 continue
             held, first, n, prefix = words[np.repeat(able, n)], first[able], n[able], prefix[able]
-            own = doc[first]
-            number = line[first] - own - np.searchsorted(breaks, offsets[own])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()), pa.array(held))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), pa.array(number, pa.int32()), pa.array(n, pa.int32()), pa.array(prefix, pa.int32()), lists], ["doc_id", "line", "n", "prefix", "words"])
+            at, codes = np.cumsum(n) - n, mixed(held.view(np.uint64))
+            bits = np.uint64(1) << (codes & np.uint64(63))
+            upper = (codes & np.uint64(64)) > 0
+            numbers = [np.add.reduceat(codes, at), np.add.reduceat(mixed(codes), at)]
+            numbers += [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), at) for half in (upper, ~upper)]
+            rare = (np.arange(len(held)) - np.repeat(at, n) < np.repeat(prefix, n)) & (held >> HASH_BITS > 1)
+            size = np.add.reduceat(rare.astype(np.int64), at)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array((codes[rare] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(own[able])), pa.array(number[able], pa.int32()), pa.array(n, pa.int32()), pa.array(prefix - size, pa.int32()), *(pa.array(x.view(np.int64)) for x in numbers), lists],
+                ["doc_id", "line", "n", "single", "key1", "key2", "sketch1", "sketch2", "words"])
+
+    read = _texts(docs)
+    kind = read.schema["doc_id"].dataType.simpleString()
+    found = read.mapInArrow(of_batches, f"doc_id {kind}, line int, n int, single int, key1 long, key2 long, sketch1 long, sketch2 long, words array<int>")
+    return found.select(F.struct("doc_id", "line").alias("id"), "n", "single", "key1", "key2", "sketch1", "sketch2", "words")
+
 
-    read = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return read.mapInArrow(of_batches, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, line int, n int, prefix int, words array<long>")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def similar(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """The ``pairs`` (earlier, later) of lines whose sets are similar enough."""
+def whole_sets(docs: DataFrame, lines: DataFrame, levels: Broadcast) -> DataFrame:
+    """``lines`` (id, leads, met) with all their words, six bytes each."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            words, first, n, own, number = _line_words(batch.column(0), levels.value)
+            wanted = batch.column(1)
+            asked = wanted.flatten()
+            places = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy()) << 32 | asked.field("id").field("line").to_numpy()
+            has = own << 32 | number
+            at = np.minimum(np.searchsorted(has, places), max(len(has) - 1, 0))
+            held = has[at] == places if len(has) else np.zeros(len(places), bool)
+            at, size = at[held], n[at[held]]
+            ends = np.cumsum(size)
+            taken = words[np.arange(size.sum()) + np.repeat(first[at] - (ends - size), size)]
+            packed = np.ascontiguousarray(taken.view(np.uint8).reshape(-1, 8)[:, :6])
+            offsets = pa.py_buffer((np.append(0, ends) * 6).astype(np.int32))
+            asked = asked.filter(pa.array(held))
+            yield pa.RecordBatch.from_arrays([*(asked.field(c) for c in ("id", "leads", "met")), pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(packed)])], ["id", "leads", "met", "words"])
+
+    kind = lines.schema["id"].dataType.simpleString()
+    # Written first, so that the planner knows its size and moves the texts only if it is large.
+    by_doc = materialize(lines.groupBy("id.doc_id").agg(F.collect_list(F.struct("id", "leads", "met")).alias("lines")), "asked_lines")
+    return _texts(docs).join(by_doc, "doc_id").select("text", "lines").mapInArrow(of_batches, f"id {kind}, leads boolean, met array<{kind}>, words binary")
+
+
+def similar(pairs: DataFrame, docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
+    """The ``pairs`` (earlier, later) of lines of ``docs`` whose whole sets are similar enough."""
+
+    def numbers(words: pa.Scalar) -> np.ndarray:
+        packed = np.frombuffer(words.as_buffer(), np.uint8).reshape(-1, 6)
+        return np.pad(packed, ((0, 0), (0, 2))).view(np.int64).ravel()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                p, q = x.values.to_numpy(), y.values.to_numpy()
+                p, q = numbers(x), numbers(y)
                 both = len(np.intersect1d(p, q, assume_unique=True))
                 keep.append(both * share.denominator >= (len(p) + len(q) - both) * share.numerator)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    of = lines.select(F.struct("doc_id", "line").alias("id"), "words")
-    later = of.select(F.col("id").alias("later"), F.col("words").alias("x"))
-    earlier = of.select(F.col("id").alias("earlier"), F.col("words").alias("y"))
     kind = pairs.schema["later"].dataType.simpleString()
-    return pairs.join(later, "later").join(earlier, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
+    sides = pairs.select(F.inline(F.array(
+        F.struct(F.col("later").alias("id"), F.lit(False).alias("leads"), F.col("earlier").alias("met")),
+        F.struct(F.col("earlier").alias("id"), F.lit(True).alias("leads"), F.lit(None).cast(kind).alias("met")))))
+    asked = sides.groupBy("id").agg(F.max("leads").alias("leads"), F.collect_set("met").alias("met"))
+    sets = materialize(whole_sets(docs, asked, levels), "sets")
+    later = sets.select(F.explode("met").alias("earlier"), F.col("id").alias("later"), F.col("words").alias("x"))
+    earlier = sets.where("leads").select(F.col("id").alias("earlier"), F.col("words").alias("y"))
+    return later.join(earlier, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -127,28 +188,49 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     share = Fraction(str(similarity))
     levels = docs.sparkSession.sparkContext.broadcast(rarity(docs))
-    lines = materialize(word_sets(docs, levels, share), "lines")
-    posts = lines.select(F.struct("doc_id", "line").alias("id"), "n", F.posexplode(F.slice("words", F.lit(1), F.col("prefix"))).alias("at", "word"))
-    posts = materialize(posts.where(F.col("word") >= F.lit(2 << HASH_BITS)), "posts")
+    lines = materialize(filed_lines(docs, levels, share), "lines")
+
+    # Lines with equal sets repeat the first of them, which alone is compared with others.
+    kept = F.min(F.struct("id", "n", "single", "sketch1", "sketch2", "words")).alias("first")
+    distinct = materialize(lines.groupBy("key1", "key2").agg(kept).select("key1", "key2", "first.*"), "distinct_lines")
+    equal = lines.select("key1", "key2", F.col("id").alias("later")).join(distinct.select("key1", "key2", F.col("id").alias("earlier")), ["key1", "key2"])
+    equal = equal.where("earlier < later").select("later", "earlier")
+
+    # First against the earliest line that has one of the two rarest words, which settles most repeats.
+    rare = _postings(distinct.withColumn("words", F.slice("words", 1, 2)))
+    first = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at", "sketch1", "sketch2")).alias("first")).select("word", "first.*")
+    met = _candidates(rare, first, share).groupBy("later").agg(F.min("earlier").alias("earlier"))
+    found = materialize(similar(met, docs, levels, share), "repeats")
+
+    # Then what is left against every earlier line that shares one of its rarest.
+    rest = distinct.join(found.select(F.col("later").alias("id")), "id", "left_anti")
+    pairs = _candidates(_postings(rest), _postings(distinct), share).distinct()
+    more = similar(pairs, docs, levels, share).groupBy("later").agg(F.min("earlier").alias("earlier"))
+    return equal.union(found.select("later", "earlier").distinct()).union(more)
 
-    # First against the earliest line that shares a rare word, which settles most repeats.
-    first = posts.groupBy("word").agg(F.min("id").alias("earlier"), F.count(F.lit(1)).alias("held_by")).where("held_by > 1").drop("held_by")
-    met = posts.join(first, "word").where("earlier < id").groupBy(F.col("id").alias("later")).agg(F.min("earlier").alias("earlier"))
-    found = materialize(similar(met, lines, share), "repeats")
 
-    # Then what is left against every earlier line that shares one.
-    rest = posts.join(found.select(F.col("later").alias("id")), "id", "left_anti")
-    rest = rest.select("word", F.col("id").alias("later"), F.col("n").alias("n_later"), F.col("at").alias("at_later"))
-    pairs = rest.join(posts, "word").where((F.col("id") < F.col("later")) & _possible(share)).select(F.col("id").alias("earlier"), "later").distinct()
-    more = similar(pairs, lines, share).groupBy("later").agg(F.min("earlier").alias("earlier"))
-    return found.select("later", "earlier").union(more)
+def _postings(lines: DataFrame) -> DataFrame:
+    """``lines`` filed under each of their rarest words that occurs more than once."""
+    posted = lines.select("id", "n", "single", "sketch1", "sketch2", F.posexplode("words").alias("place", "word"))
+    return posted.select("id.doc_id", "id.line", "n", (F.col("single") + F.col("place")).alias("at"), "sketch1", "sketch2", "word")
 
 
-def _possible(share: Fraction) -> Column:
-    """Whether lines whose first common word stands where it does can have enough words in common."""
+def _candidates(later: DataFrame, earlier: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs (earlier, later) of postings under one word that sizes, places and sketches allow to be similar."""
     up, down = share.numerator, share.denominator
-    most = F.least(F.col("n") - F.col("at"), F.col("n_later") - F.col("at_later"))
-    return (F.least("n", "n_later") * down >= F.greatest("n", "n_later") * up) & (most * (up + down) >= (F.col("n") + F.col("n_later")) * up)
+    renamed = later.select("word", *[F.col(c).alias(f"{c}_later") for c in ("doc_id", "line", "n", "at", "sketch1", "sketch2")])
+    total = F.col("n") + F.col("n_later")
+    sizes = F.least("n", "n_later") * down >= F.greatest("n", "n_later") * up
+    places = F.least(F.col("n") - F.col("at"), F.col("n_later") - F.col("at_later")) * (up + down) >= total * up
+    differing = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_later"))) for s in ("sketch1", "sketch2"))
+    # Sets of ``total`` words together that differ in d have (total - d) / 2 in common.
+    sketches = (total - differing) * (up + down) >= total * (2 * up)
+    before = (F.col("doc_id") < F.col("doc_id_later")) | ((F.col("doc_id") == F.col("doc_id_later")) & (F.col("line") < F.col("line_later")))
+    met = renamed.join(earlier, "word").where(before & sizes & places & sketches)
+    return met.select(
+        F.struct("doc_id", "line").alias("earlier"),
+        F.struct(F.col("doc_id_later").alias("doc_id"), F.col("line_later").alias("line")).alias("later"),
+    )
 
 
 def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -43,7 +43,9 @@ def anchors_by_text(docs: DataFrame) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(a, 500) for whole in batches for a in range(0, len(whole), 500)):
             data, offsets = text_bytes(batch.column(1))
-            found = [np.unique(anchors(data[a:b])) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            # Neighbouring strings mostly share their anchor, so runs of one are dropped before sorting.
+            runs = (anchors(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()))
+            found = [np.unique(run[np.append(True, run[1:] != run[:-1])]) for run in runs]
             own = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(pa.array(own))], ["anchor", "doc_id"])
 
