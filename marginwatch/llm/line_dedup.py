@@ -4,6 +4,7 @@ A line is its set of words, ordered from the rarest in the corpus to the most co
 lines that are similar enough share one of their rarest words, so only those are filed, and
 words that occur once are not filed at all: most lines drop out there.  Sizes, positions and a sketch of
 each set rule out further pairs, and the whole sets of those left are read again and compared.
+All similar pairs are found, and lines that they connect form a class.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginwatch.llm.components import connected_components
 from marginwatch.llm.words import find_words, mixed, text_bytes, word_hashes
 from marginwatch.sources.store import materialize
 
@@ -178,35 +180,36 @@ def similar(pairs: DataFrame, docs: DataFrame, levels: Broadcast, share: Fractio
     return later.join(earlier, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that are similar to an earlier line: later, earlier.
+def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) that are similar to any other: id, class_id, n_links, match.
 
-    Both are (doc_id, line), lines counted from 0, and come in that order.  Lines are similar
-    when their sets of words have ``similarity`` of their union in common; one earlier match
-    is given for each line that has any, whether or not that match is itself a repeat.
-    Lines without words are never repeats, nor are lines of documents without an id.
+    ``id``, ``class_id`` and ``match`` are (doc_id, line), lines counted from 0, and come in
+    that order.  Lines are similar when their sets of words have ``similarity`` of their union
+    in common.  Every such pair of different sets is a link, and ``n_links`` counts those of a
+    line.  Linked lines form a class, known by its first line; lines with equal sets belong to
+    the same class and have the same links.  ``match`` is the earliest similar line before this
+    one, the first of its equals if it has any before it, and null if no earlier line is similar.
+    Lines without words are in no class, nor are lines of documents without an id.
     """
     share = Fraction(str(similarity))
     levels = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     lines = materialize(filed_lines(docs, levels, share), "lines")
 
-    # Lines with equal sets repeat the first of them, which alone is compared with others.
+    # Lines with equal sets have the same links, so only the first of them is compared with others.
     kept = F.min(F.struct("id", "n", "single", "sketch1", "sketch2", "words")).alias("first")
-    distinct = materialize(lines.groupBy("key1", "key2").agg(kept).select("key1", "key2", "first.*"), "distinct_lines")
-    equal = lines.select("key1", "key2", F.col("id").alias("later")).join(distinct.select("key1", "key2", F.col("id").alias("earlier")), ["key1", "key2"])
-    equal = equal.where("earlier < later").select("later", "earlier")
+    distinct = lines.groupBy("key1", "key2").agg(kept, F.max("id").alias("last"))
+    distinct = materialize(distinct.select("key1", "key2", "first.*", (F.col("first.id") < F.col("last")).alias("repeated")), "distinct_lines")
+    posted = _postings(distinct)
+    pairs = _candidates(posted, posted, share).distinct()
+    links = materialize(similar(pairs, docs, levels, share).distinct(), "line_links")
 
-    # First against the earliest line that has one of the two rarest words, which settles most repeats.
-    rare = _postings(distinct.withColumn("words", F.slice("words", 1, 2)))
-    first = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at", "sketch1", "sketch2")).alias("first")).select("word", "first.*")
-    met = _candidates(rare, first, share).groupBy("later").agg(F.min("earlier").alias("earlier"))
-    found = materialize(similar(met, docs, levels, share), "repeats")
-
-    # Then what is left against every earlier line that shares one of its rarest.
-    rest = distinct.join(found.select(F.col("later").alias("id")), "id", "left_anti")
-    pairs = _candidates(_postings(rest), _postings(distinct), share).distinct()
-    more = similar(pairs, docs, levels, share).groupBy("later").agg(F.min("earlier").alias("earlier"))
-    return equal.union(found.select("later", "earlier").distinct()).union(more)
+    ends = links.select(F.inline(F.array(F.struct(F.col("later").alias("id"), F.col("earlier").alias("match")), F.struct(F.col("earlier").alias("id"), F.lit(None).alias("match")))))
+    counted = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("match").alias("match"))
+    linked = connected_components(links.select(F.col("later").alias("a"), F.col("earlier").alias("b"))).join(counted, "id")
+    firsts = distinct.select("key1", "key2", "id", "repeated").join(linked, "id", "left").where("repeated or n_links > 0")
+    firsts = firsts.select("key1", "key2", F.col("id").alias("first"), F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "match")
+    match = F.when(F.col("first") < F.col("id"), F.col("first")).otherwise(F.col("match")).alias("match")
+    return lines.select("key1", "key2", "id").join(firsts, ["key1", "key2"]).select("id", "class_id", "n_links", match)
 
 
 def _postings(lines: DataFrame) -> DataFrame:
@@ -234,17 +237,21 @@ def _candidates(later: DataFrame, earlier: DataFrame, share: Fraction) -> DataFr
 
 
 def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_lines, n_removed and removed, the repeats as (line, match_doc, match_line).
+    """Per row of ``docs``: doc_id, n_lines, n_removed, removed and linked.
 
-    Repeats are found as in :func:`repeated_lines`.  Null and empty texts have one empty line,
-    which stays.  Rows that repeat an id share their report.
+    ``removed`` are the lines that repeat an earlier one, as (line, match_doc, match_line), and
+    ``linked`` all lines that are in a class, as (line, class_doc, class_line, n_links); see
+    :func:`line_classes`.  Null and empty texts have one empty line, which stays.  Rows that
+    repeat an id share their report.
     """
-    found = repeated_lines(docs, similarity)
-    removed = F.sort_array(F.collect_list(F.struct("later.line", F.col("earlier.doc_id").alias("match_doc"), F.col("earlier.line").alias("match_line"))))
-    by_doc = materialize(found.groupBy(F.col("later.doc_id").alias("doc_id")).agg(removed.alias("removed")), "removed")
+    found = line_classes(docs, similarity)
+    repeat = F.struct("id.line", F.col("match.doc_id").alias("match_doc"), F.col("match.line").alias("match_line"))
+    member = F.struct("id.line", F.col("class_id.doc_id").alias("class_doc"), F.col("class_id.line").alias("class_line"), "n_links")
+    removed = F.sort_array(F.collect_set(F.when(F.col("match").isNotNull(), repeat))).alias("removed")
+    by_doc = materialize(found.groupBy(F.col("id.doc_id").alias("doc_id")).agg(removed, F.sort_array(F.collect_set(member)).alias("linked")), "removed")
     counted = docs.select("doc_id", (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).alias("n_lines"))
     joined = counted.join(by_doc, "doc_id", "left")
-    return joined.select("doc_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"), "removed")
+    return joined.select("doc_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"), "removed", "linked")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

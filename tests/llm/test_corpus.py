@@ -88,6 +88,20 @@ def test_repeated_lines(docs, rows, none):
     assert line_dedup.line_report(none).count() == 0
 
 
+def test_line_classes(spark):
+    # The third line is similar to the first two, which are not similar to each other.
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    texts = [" ".join(words[:8]), " ".join(words[2:]) + "\nsomething else", " ".join(words), " ".join(reversed(words)), "alone here", "alone here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r["id"]): (tuple(r["class_id"]), r["n_links"], r["match"] and tuple(r["match"])) for r in line_dedup.line_classes(docs).collect()}
+    assert got == {
+        (0, 0): ((0, 0), 1, None), (1, 0): ((0, 0), 1, None), (2, 0): ((0, 0), 2, (0, 0)), (3, 0): ((0, 0), 2, (2, 0)),
+        (4, 0): ((4, 0), 0, None), (5, 0): ((4, 0), 0, (4, 0)),
+    }
+    report = {r["doc_id"]: r for r in line_dedup.line_report(docs).collect()}
+    assert [tuple(x) for x in report[1]["linked"]] == [(0, 0, 0, 1)] and report[1]["n_removed"] == 0
+
+
 def test_repeated_passages(docs, rows, none):
     seen, want = set(), {}
     for i, text, *_ in rows:
