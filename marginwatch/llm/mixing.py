@@ -113,15 +113,11 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | None = None, budget: int | None = None, seed: int = 7) -> DataFrame:
-    """``docs`` with each row repeated as often as the mixture reads it; all columns stay.
+    """``docs`` with each row repeated as often as the mixture reads it, in the mixture's order; all columns stay.
 
     See :func:`mixture`.  Rows that repeat an id are read equally often.
     """
-    times = mixture(docs, max_repeats, entropy, budget, seed).groupBy("doc_id", "source").agg(F.count(F.lit(1)).alias("_times"))
-    rows = docs.groupBy("doc_id", "source").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    if not rows.isEmpty():
-        held = times.join(rows, times["doc_id"].eqNullSafe(rows["doc_id"]) & times["source"].eqNullSafe(rows["source"]), "left")
-        times = held.select(times["doc_id"], times["source"], F.ceil(F.col("_times") / F.coalesce("_rows", F.lit(1))).alias("_times"))
-    times = times.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_times")
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]) & docs["source"].eqNullSafe(times["_source"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*docs.columns)
+    copies = mixture(docs, max_repeats, entropy, budget, seed)
+    copies = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("place").alias("_place"), F.col("turn").alias("_turn")).distinct()
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"]))
+    return joined.orderBy("_place", "_turn").select(*docs.columns)

@@ -76,9 +76,10 @@ class WordTokens(dict):
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_token: int) -> DataFrame:
-    """Each document's tokens and its place in its source's queue within the partition.
+    """Each document's tokens and its place in its source's queue within its part of the table.
 
-    Returns part, source, doc_id, place, n_tokens and tokens (little-endian, two bytes each
+    Parts are in the order of the table: by file, where it is read from files, as Spark hands
+    out large files first, and then by partition.  Returns part, source, doc_id, place, n_tokens and tokens (little-endian, two bytes each
     where the vocabulary allows it, else four).
     """
     width = token_width(tokenizer_path)
@@ -90,14 +91,15 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_token: int) -> DataFrame
                 batch = whole.slice(a, 1000)
                 tokens = [words.encode(text.as_buffer().to_pybytes()) + end for text in batch.column(3)]
                 sizes, places = [len(t) // int(width[-1]) for t in tokens], []
-                for source, size in zip(batch.column(1).to_pylist(), sizes):
-                    places.append(served.get(source, 0))
-                    served[source] = places[-1] + size
+                for queue, size in zip(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), sizes):
+                    places.append(served.get(queue, 0))
+                    served[queue] = places[-1] + size
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(places, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tokens, pa.binary())], ["part", "source", "doc_id", "place", "n_tokens", "tokens"])
 
-    read = docs.select(F.spark_partition_id().alias("part"), F.coalesce("source", F.lit("")).alias("source"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    numbers = [F.lpad(n.cast("string"), 12, "0") for n in (F.expr("input_file_block_start()"), F.spark_partition_id())]
+    read = docs.select(F.concat_ws(" ", F.input_file_name(), *numbers).alias("part"), F.coalesce("source", F.lit("")).alias("source"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = read.schema["doc_id"].dataType.simpleString()
-    return read.mapInArrow(of_batches, f"part int, source string, doc_id {kind}, place long, n_tokens long, tokens binary")
+    return read.mapInArrow(of_batches, f"part string, source string, doc_id {kind}, place long, n_tokens long, tokens binary")
 
 
 def token_width(tokenizer_path: str) -> str:
@@ -170,8 +172,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 409
     ``end_token`` closes each document.  ``shares`` are the target proportions of the
     sources, by default those of the corpus, so that every sequence has its mix; a source
     that they don't name has share 0.001 of the largest.  A source that runs out leaves its
-    part to the others.  Every token lies in exactly one piece, and only the last sequence
-    can be short.  Null and empty texts consist of the end token; rows without a source
+    part to the others.  The documents of a source keep the order of ``docs``.  Every token
+    lies in exactly one piece, and only the last sequence can be short.  Null and empty texts consist of the end token; rows without a source
     form a source of their own.  Rows that repeat an id are packed one by one.  Other
     columns are ignored, and an empty table gives no pieces.
     """

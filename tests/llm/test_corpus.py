@@ -145,6 +145,23 @@ def test_mixing(spark, docs, none):
     assert mixing.mixture(none).count() == 0
 
 
+def test_mixing_keeps_passes_apart(spark):
+    made = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 500, "big").otherwise("small").alias("source"), F.lit("a b c d").alias("text"))
+    small = [r["doc_id"] for r in mixing.mix(made, max_repeats=2.0).collect() if r["source"] == "small"]
+    assert len(small) > 190 and len(set(small[:100])) == 100
+
+
+def test_packing_keeps_file_order(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Later files are larger, and Spark hands out the largest first.
+    rows = [(i, "s", prose(i, 20 * (1 + i // 10) ** 2)) for i in range(40)]
+    for k in range(4):
+        spark.createDataFrame(rows[10 * k : 10 * k + 10], "doc_id long, source string, text string").coalesce(1).write.parquet(f"{tmp_path}/t/k={k}")
+    pieces = packing.pack(spark.read.parquet(f"{tmp_path}/t"), path, end_token=2, length=256).collect()
+    starts = sorted((p["sequence_id"], p["offset"], p["doc_id"]) for p in pieces if p["start"] == 0)
+    assert [i for *_, i in starts] == list(range(40))
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(600, 8)).astype(np.float32)
