@@ -25,6 +25,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 # Their text is never shown, or is no text of the page.
 HIDDEN = frozenset("head script style template noscript title iframe object svg math textarea".split())
+# What a head can hold; anything else ends it, as its end tag can be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that begins ends an open one of these first.
 ENDS = {tag: frozenset(["p"]) for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
 ENDS |= {"li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]), "tr": frozenset(["tr", "td", "th", "p"]), "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]), "option": frozenset(["option"])}
@@ -45,6 +47,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self.tags[self.open[-1]] == "head"):
+            self.end_first(frozenset(["head"]))
         if tag in ENDS:
             self.end_first(ENDS[tag])
         if tag not in INLINE:
@@ -86,6 +90,8 @@ class Tree(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.end_first(frozenset(["head"]))
         if not self.hidden:
             self.text.append((self.open[-1], data))
 
@@ -161,7 +167,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Returns page_id, url, text and n_chars.  Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts and comments are left out.  Null and empty pages, and those
     without an article, have an empty text.  Broken markup is read as browsers do, as far as
-    open paragraphs, list items and cells go.  Repeated rows are read alike; other columns
+    open heads, paragraphs, list items and cells go.  Repeated rows are read alike; other columns
     are ignored.
     """
 

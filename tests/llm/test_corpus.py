@@ -208,3 +208,9 @@ def test_page_text():
     html = "<nav><a href=/>Home</a></nav><article><h1>T &amp; c</h1><p><b>One,\n two.<p>Three<i>d</i> words, here.</article><div class='comments'><p>Nice, thanks.</div><footer>Imprint</footer>"
     assert page_text.main_text(html) == "T & c One, two. Threed words, here."
     assert page_text.main_text("") == ""
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "</head>", "</head><body>"])
+def test_page_text_with_open_head(start):
+    html = f"<html><head><meta charset=utf-8><title>Not this</title><style>p {{}}</style>\n{start}<article><h1>Title</h1><p>One, two and three words, here.</p></article>"
+    assert page_text.main_text(html) == "Title One, two and three words, here."
