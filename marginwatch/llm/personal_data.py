@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # A proposed span counts from this score on.
 LEAST_SCORE = 0.5
-# Code points before a span in which context words are looked for.
+# Code points before a span, and after it, in which context words are looked for.
 CONTEXT = 48
 
 
@@ -101,7 +101,8 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
 
     def scored(s: Column) -> Column:
         before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))))
-        score = F.lit(kind.score) + F.when(before.rlike(kind.context), 0.3).otherwise(0.0)
+        after = F.lower(F.substring(text, s["end"] + 1, F.lit(CONTEXT)))
+        score = F.lit(kind.score) + F.when(F.concat_ws("\n", before, after).rlike(kind.context), 0.3).otherwise(0.0)
         return F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"), score.alias("score"))
 
     likely = F.filter(F.transform(found, scored), lambda s: s["score"] >= LEAST_SCORE)

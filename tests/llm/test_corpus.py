@@ -191,6 +191,13 @@ def test_personal_data(spark):
     assert all(got[i]["spans"] == "" for i in (3, 4, 6, 7))
 
 
+def test_personal_data_context_after(spark):
+    # Made up for the test: none of these belongs to anybody.
+    texts = ["212-555-0143 (phone)", "078-05-1120 is my social security number", "212-555-0143 " + "x" * 60 + " phone", "078-05-1120"]
+    got = {r["doc_id"]: r["spans"] for r in personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: "local_phone:0:12", 1: "ssn:0:11", 2: "", 3: ""}
+
+
 def test_quality_held_out(spark, sf01):
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
