@@ -2,9 +2,10 @@
 
 Every string of 50 bytes is filed under an anchor, its 16 bytes with the smallest hash, so
 equal strings meet under the same anchor, and only anchors that several documents have are
-followed up.  Under each, the suffixes that begin such strings are sorted: a multikey
+followed up.  Under each, unless it is very frequent, the suffixes that begin such strings are sorted: a multikey
 quicksort by eight bytes at a time to a shallow depth, then blind tries, which look only at
-the byte where a group first differs, for the long common prefixes that remain.
+the byte where a group first differs, for the long common prefixes that remain.  Strings under
+a very frequent anchor are grouped by their own hash instead, so that many tasks share them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.llm.words import CODES, mixed, text_bytes
@@ -22,6 +23,8 @@ from marginwatch.sources.store import materialize
 
 # Bytes of a string, of an anchor, and those sorted before the tries take over.
 STRING, ANCHOR, SHALLOW = 50, 16, 16
+# Distinct passages under one anchor from which on they are not sorted by a single task.
+FREQUENT = 5_000
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
@@ -110,6 +113,30 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> tu
 
 def first_owners(passages: DataFrame) -> DataFrame:
     """For each distinct passage (anchor, key, owner, passage), the smallest owner of each of its strings."""
+    frequent = passages.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor")
+    frequent = materialize(frequent, "frequent_anchors")
+    if frequent.isEmpty():
+        return sorted_owners(passages)
+    return sorted_owners(passages.join(frequent, "anchor", "left_anti")).union(hashed_owners(passages.join(frequent, "anchor", "left_semi")))
+
+
+def hashed_owners(passages: DataFrame) -> DataFrame:
+    """The same as :func:`first_owners`, with the strings dealt by their hashes, 128 bits together."""
+
+    def hashes(i: Column) -> Column:
+        string = F.substring("passage", i + 1, F.lit(STRING))
+        return F.struct(F.xxhash64(string).alias("high"), F.xxhash64(F.lit(1), string).alias("low"))
+
+    places = F.sequence(F.lit(0), F.octet_length("passage") - STRING)
+    strings = passages.select("anchor", "key", "owner", F.posexplode(F.transform(places, hashes)).alias("i", "string"))
+    strings = strings.select("anchor", "key", "owner", "i", "string.*")
+    least = strings.groupBy("high", "low").agg(F.min("owner").alias("least"))
+    listed = strings.drop("owner").join(least, ["high", "low"]).groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.struct("i", "least"))).alias("owners"))
+    return listed.select("anchor", "key", F.col("owners.least").alias("owners"))
+
+
+def sorted_owners(passages: DataFrame) -> DataFrame:
+    """The same as :func:`first_owners`, with the strings under an anchor sorted by one task."""
     kind = passages.schema["owner"].dataType.simpleString()
 
     def sort(keys: list[int], own_keys: list[int], parts: list[bytes], owners: list[int]) -> pa.RecordBatch:

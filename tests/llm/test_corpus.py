@@ -118,6 +118,15 @@ def test_repeated_passages(docs, rows, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_repeated_passages_with_frequent_anchor(spark, docs, rows, none, monkeypatch):
+    # One phrase in many surroundings, some of which repeat.
+    made = spark.createDataFrame([(i, prose(i % 30, 12) + " a phrase that many texts have " + prose(i % 20, 12)) for i in range(60)], "doc_id long, text string")
+    want = sorted(repeated_text.remove_repeats(made).collect())
+    monkeypatch.setattr(repeated_text, "FREQUENT", 1)
+    assert sorted(repeated_text.remove_repeats(made).collect()) == want
+    test_repeated_passages(docs, rows, none)
+
+
 def test_packing(docs, rows, none):
     from tokenizers import Tokenizer
 
