@@ -23,9 +23,9 @@ PASSES = 5
 
 def source_sizes(docs: DataFrame) -> DataFrame:
     """Documents and tokens by source, with the source's share of all tokens."""
-    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("tokens"))
     total = sizes.agg(F.sum("tokens").alias("total"))
-    return sizes.crossJoin(F.broadcast(total)).select("source", "n_docs", "tokens", (F.col("tokens") / F.col("total")).alias("share"))
+    return sizes.crossJoin(F.broadcast(total)).select("source", "n_docs", "tokens", F.coalesce(F.try_divide("tokens", "total"), F.lit(0.0)).alias("share"))
 
 
 def find_exponent(sizes: DataFrame, max_repeats: float | None, entropy: float | None) -> float:
@@ -73,14 +73,16 @@ def mixture(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | N
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     read = materialize(docs.select("doc_id", "source", words.alias("n_tokens")), "sizes")
     sizes = materialize(source_sizes(read), "sources")
-    exponent = find_exponent(sizes, max_repeats, entropy)
+    with_words = sizes.where("tokens > 0")
+    exponent = find_exponent(with_words, max_repeats, entropy)
 
-    raised = F.pow("share", F.lit(exponent))
-    ends = sizes.agg(F.sum(raised).alias("all"), F.max(F.col("share") / raised).alias("reach"), F.sum("tokens").alias("tokens")).first()
+    raised = F.when(F.col("tokens") > 0, F.pow("share", F.lit(exponent))).otherwise(0.0)
+    ends = with_words.agg(F.sum(raised).alias("all"), F.max(F.col("share") / raised).alias("reach"), F.sum("tokens").alias("tokens")).first()
     # Tokens of the mixture in units of the corpus, so that share * reads = size * weight.
     size = budget / ends["tokens"] if budget and ends["tokens"] else (ends["reach"] or 1.0) * (ends["all"] or 1.0)
     weight = raised / F.lit(ends["all"] or 1.0)
-    reads = F.greatest(F.round(F.lit(size) * weight / F.col("share"), 9), F.lit(0.0))
+    # Sources without words cost nothing and are read once.
+    reads = F.when(F.col("tokens") > 0, F.greatest(F.round(F.lit(size) * weight / F.col("share"), 9), F.lit(0.0))).otherwise(1.0)
     sources = sizes.select("source", "tokens", weight.alias("weight"), reads.alias("reads"), F.ceil(F.sqrt("n_docs")).alias("n_blocks"))
     sources = materialize(sources, "weights")
 
@@ -93,8 +95,8 @@ def mixture(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | N
     before = Window.partitionBy("source", "pass").orderBy(_shuffled(seed, "source", "pass", "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
     passes = passes.withColumn("ahead", F.coalesce(F.sum("block_tokens").over(before), F.lit(0)))
     left = F.floor((F.col("reads") - F.col("pass")) * F.col("tokens") + F.lit(0.5)) - F.col("ahead")
-    passes = passes.withColumn("left", left).where("left > 0")
-    place = (F.col("pass") + F.col("ahead") / F.col("tokens")) / F.col("reads")
+    passes = passes.withColumn("left", left).where("left > 0 or (left = 0 and pass = 0 and block_tokens = 0)")
+    place = (F.col("pass") + F.col("ahead") / F.greatest("tokens", F.lit(1))) / F.col("reads")
     passes = materialize(passes.select("source", "block", "pass", place.alias("place"), "weight", F.col("left").alias("budget_left"), (F.col("left") < F.col("block_tokens")).alias("cut")), "passes")
 
     plain = dealt.select("doc_id", F.col("source").alias("own"), "n_tokens", F.col("block").alias("own_block"))

@@ -154,6 +154,13 @@ def test_mixing(spark, docs, none):
     assert mixing.mixture(none).count() == 0
 
 
+def test_mixing_keeps_rows_without_words(spark):
+    rows = [(i, "a", None if i % 3 else "one two") for i in range(200)] + [(i, "b", " ") for i in range(200, 220)]
+    made = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert sorted(r["doc_id"] for r in mixing.mixture(made).collect()) == list(range(220))
+    assert sorted(r["doc_id"] for r in mixing.mixture(made.where("source = 'b'")).collect()) == list(range(200, 220))
+
+
 def test_mixing_keeps_passes_apart(spark):
     made = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 500, "big").otherwise("small").alias("source"), F.lit("a b c d").alias("text"))
     small = [r["doc_id"] for r in mixing.mix(made, max_repeats=2.0).collect() if r["source"] == "small"]
