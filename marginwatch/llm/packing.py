@@ -8,6 +8,10 @@ slices in the order served fill one sequence after the other.
 What a queue has earned by any round is known from its share alone, and so is its deficit.
 A task can therefore take up the round robin at any point, with the deficits that earlier
 partitions left, and place its own documents without seeing any others.
+
+Only the largest sources have a queue of their own.  The documents of all others stand in a
+common one, each at the round in which its source, by its own share, has earned it, and the
+common queue is served as fast as its documents fall due.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from marginwatch.sources.store import materialize
 
 # Tokens served at a time, and the parts of a token in which earnings are counted.
 SLICE, PARTS = 256, 1024
-# Sources beyond the largest ones share a queue.
-MOST_QUEUES = 512
+# Queues at most, and points at which the progress of the common one is known.
+MOST_QUEUES, KNOTS = 512, 4096
 # Words whose tokens a task remembers.
 MOST_WORDS = 1_000_000
 
@@ -112,20 +116,40 @@ class RoundRobin:
     """The order in which the queues' slices are served.
 
     ``totals`` are the tokens of each queue, ``shares`` their target proportions, and
-    ``length`` the tokens that all queues together earn in a round.
+    ``length`` the tokens that all queues together earn in a round.  With ``due``, the last
+    queue is the common one: rounds and the tokens that it has to have served by them.
     """
 
-    def __init__(self, totals: np.ndarray, shares: np.ndarray, length: int):
-        self.totals = totals
+    def __init__(self, totals: np.ndarray, shares: np.ndarray, length: int, due: tuple[np.ndarray, np.ndarray] | None = None):
+        self.totals, self.due = totals, due
         self.earned = np.maximum(1, np.round(length * PARTS * shares / shares.sum())).astype(np.int64)
 
     def served(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens that each queue has been served by the end of ``rounds``: what it earned, but for its deficit."""
-        return np.minimum(self.totals, rounds[:, None] * self.earned // (SLICE * PARTS) * SLICE)
+        tokens = np.minimum(self.totals, rounds[:, None] * self.earned // (SLICE * PARTS) * SLICE)
+        if self.due:
+            tokens[:, -1] = self.common(rounds)
+        return tokens
+
+    def common(self, rounds: np.ndarray) -> np.ndarray:
+        whole = np.interp(rounds, *self.due).astype(np.int64) // SLICE * SLICE
+        return np.where(rounds >= self.due[0][-1], self.totals[-1], whole)
+
+    def rounds(self, queue: int, slices: np.ndarray) -> np.ndarray:
+        """The rounds in which the given slices of ``queue`` are served."""
+        if not self.due or queue < len(self.totals) - 1:
+            return -(-(slices + 1) * SLICE * PARTS // self.earned[queue])
+        wanted = np.minimum((slices + 1) * SLICE, self.totals[-1])
+        low, high = np.ones_like(slices), np.full_like(slices, max(1, int(np.ceil(self.due[0][-1]))))
+        while (low < high).any():
+            middle = (low + high) // 2
+            enough = self.common(middle) >= wanted
+            low, high = np.where(enough, low, middle + 1), np.where(enough, middle, high)
+        return low
 
     def places(self, queue: int, slices: np.ndarray) -> np.ndarray:
         """Where the given slices of ``queue`` begin in the order served, in tokens."""
-        rounds, which = np.unique(-(-(slices + 1) * SLICE * PARTS // self.earned[queue]), return_inverse=True)
+        rounds, which = np.unique(self.rounds(queue, slices), return_inverse=True)
         before = self.served(rounds)[:, :queue].sum(axis=1) + self.served(rounds - 1)[:, queue + 1 :].sum(axis=1)
         return before[which] + slices * SLICE
 
@@ -162,6 +186,40 @@ def slice_places(order: RoundRobin, queues: np.ndarray, firsts: np.ndarray, size
     return [part.tolist() for part in np.split(places, ends[:-1])]
 
 
+def weighted(sizes: DataFrame, shares: dict[str, float] | None) -> DataFrame:
+    """Each source of ``sizes`` (source, part, n) with its tokens and its target weight: source, n, weight."""
+    sources = sizes.groupBy("source").agg(F.sum("n").alias("n"))
+    if not shares:
+        return materialize(sources.withColumn("weight", F.col("n").cast("double")), "sources")
+    named = sizes.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "source string, share double")
+    sources = materialize(sources.join(named, "source", "left"), "shares")
+    least = max(sources.agg(F.max("share")).first()[0] or 0.0, 1e-9) / 1000
+    return materialize(sources.select("source", "n", F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(least)).alias("weight")), "sources")
+
+
+def common_queue(read: DataFrame, sizes: DataFrame, sources: DataFrame, per_round: float) -> DataFrame:
+    """The documents of ``sources`` in the order in which they fall due: part, source, place, n_tokens, due, first.
+
+    A source earns its weight times ``per_round`` tokens in a round.  Its documents fall due
+    when that reaches a certain point in them, which differs by source: those with a single
+    document are spread over all rounds.
+    """
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.join(sources.select("source", "weight"), "source").withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    point = (F.pmod(F.xxhash64("source"), F.lit(1_000_000)) + 1) / 1_000_000
+    own = F.col("base") + F.col("place")
+    due = (own + point * F.col("n_tokens")) / (F.col("weight") * per_round)
+    found = read.select("part", "source", "place", "n_tokens").join(bases, ["part", "source"])
+    found = found.select("part", "source", "place", "n_tokens", own.alias("own"), due.alias("due"))
+    found = materialize(found.repartitionByRange("due", "source", "own").withColumn("run", F.spark_partition_id()), "due")
+    # Tokens before a document: those of earlier runs, of which there are few, and those in its own.
+    runs = found.groupBy("run").agg(F.sum("n_tokens").alias("n"))
+    runs = runs.select("run", F.coalesce(F.sum("n").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
+    before = Window.partitionBy("run").orderBy("due", "source", "own").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("ahead") + F.coalesce(F.sum("n_tokens").over(before), F.lit(0))
+    return materialize(found.join(F.broadcast(runs), "run").select("part", "source", "place", "n_tokens", "due", first.alias("first")), "common_queue")
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 4096, shares: dict[str, float] | None = None, with_ids: bool = True) -> DataFrame:
     """Pack all tokens of ``docs`` (doc_id, source, text) into sequences of ``length`` tokens.
 
@@ -180,20 +238,29 @@ def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 409
     width = token_width(tokenizer_path)
     read = materialize(tokenized(docs, tokenizer_path, end_token), "tokens")
     sizes = materialize(read.groupBy("source", "part").agg(F.sum("n_tokens").alias("n")), "queues")
-    largest = sizes.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MOST_QUEUES - 1).collect()
+    sources = weighted(sizes, shares)
+    ends = sources.agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).first()
+    largest = sources.orderBy(F.desc("n"), "source").limit(MOST_QUEUES - 1).collect()
     queues = {row["source"]: i for i, row in enumerate(largest)}
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    totals = np.array([row["n"] for row in largest] + [total - sum(row["n"] for row in largest)], np.int64)
-    wanted = totals.astype(float)
-    if shares:
-        wanted = np.array([shares.get(row["source"], 0.0) for row in largest] + [0.0])
-        wanted = np.maximum(wanted, max(wanted.max(), 1e-9) / 1000)
-    order = RoundRobin(totals, np.maximum(wanted, 1e-9), length)
+    totals = np.array([row["n"] for row in largest] + [(ends["n"] or 0) - sum(row["n"] for row in largest)], np.int64)
+    wanted = np.array([row["weight"] for row in largest] + [(ends["weight"] or 0.0) - sum(row["weight"] for row in largest)])
 
     number = F.create_map(*[F.lit(x) for pair in queues.items() for x in pair]) if queues else F.create_map().cast("map<string,int>")
-    numbered = sizes.withColumn("queue", F.coalesce(number[F.col("source")], F.lit(len(totals) - 1)))
+    numbered = sizes.withColumn("queue", number[F.col("source")]).where("queue is not null")
     before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     starts = materialize(numbered.select("part", "source", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "starts")
+    placed = read.join(starts, ["part", "source"]).select("doc_id", "source", "queue", (F.col("base") + F.col("place")).alias("first"), "tokens")
+
+    due = None
+    if totals[-1]:
+        others = common_queue(read, sizes, sources.where(number[F.col("source")].isNull()), length / ends["weight"])
+        step = F.floor(F.col("first") / F.lit(int(totals[-1])) * KNOTS)
+        knots = others.groupBy(step.alias("step")).agg(F.max("due").alias("due"), F.max(F.col("first") + F.col("n_tokens")).alias("n")).orderBy("step").collect()
+        reached = {0.0: 0} | {row["due"]: row["n"] for row in knots}
+        due = (np.array(list(reached)), np.array(list(reached.values()), float))
+        others = read.join(others.select("part", "source", "place", "first"), ["part", "source", "place"])
+        placed = placed.union(others.select("doc_id", "source", F.lit(len(largest)).alias("queue"), "first", "tokens"))
+    order = RoundRobin(totals, np.maximum(wanted, 1e-9), length, due)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
@@ -217,6 +284,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_token: int, length: int = 409
                     found.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<u4").view(np.int32))))
                 yield pa.RecordBatch.from_arrays(found, names + ["ids"] * with_ids)
 
-    placed = read.join(starts, ["part", "source"]).select("doc_id", "source", "queue", (F.col("base") + F.col("place")).alias("first"), "tokens")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(of_batches, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string" + ", ids array<int>" * with_ids)

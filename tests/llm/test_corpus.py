@@ -167,6 +167,25 @@ def test_mixing_keeps_passes_apart(spark):
     assert len(small) > 190 and len(set(small[:100])) == 100
 
 
+def test_packing_many_sources(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "MOST_QUEUES", 4)
+    made = spark.createDataFrame([(i, f"s{i // 20:02}", prose(i, 100)) for i in range(600)], "doc_id long, source string, text string").coalesce(2)
+
+    def middles(shares: dict[str, float] | None) -> dict[str, float]:
+        """How far into the corpus the tokens of each source lie on average, from 0 to 1."""
+        pieces = sorted((p["sequence_id"] * 256 + p["offset"], p["length"], p["source"]) for p in packing.pack(made, path, 2, 256, shares, with_ids=False).collect())
+        assert [at for at, *_ in pieces] == np.cumsum([0] + [n for _, n, _ in pieces[:-1]]).tolist()
+        end = pieces[-1][0] + pieces[-1][1]
+        return {s: sum(at * n for at, n, x in pieces if x == s) / sum(n for _, n, x in pieces if x == s) / end for s in {x for *_, x in pieces}}
+
+    assert all(0.4 < m < 0.6 for m in middles(None).values())
+    # Half of all tokens are to be of one source until it runs out.
+    for source in ("s07", "s23"):
+        lifted = middles({f"s{i:02}": 1.0 for i in range(30)} | {source: 29.0})
+        assert lifted[source] < 0.06 and all(0.4 < m < 0.65 for s, m in lifted.items() if s != source)
+
+
 def test_packing_keeps_file_order(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Later files are larger, and Spark hands out the largest first.
