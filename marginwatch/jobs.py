@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report, validation
 from marginwatch.sources.store import TableStore, materialize, work_root
-from marginwatch.sources.tables import RawTables
+from marginwatch.sources.tables import RawTables, read_table
 
 DEFAULT_AS_OF = landing.DEFAULT_AS_OF
 DEFAULT_CHANGES_SINCE = "2026-12-01 00:00:00"
@@ -515,6 +515,18 @@ def refresh_tables_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_tables(spark, data_dir, strict=False)
 
 
+def refresh_from_folder(spark: SparkSession, data_dir: str, folder: str | None = None, full: bool = False, years: int | None = None,
+                        skip_prices: bool = False, strict: bool = False, store: TableStore | None = None) -> DataFrame:
+    """The whole batch refresh with the notices of the CSV files in ``folder``, by default ``<data_dir>/notices``.
+
+    Deliveries and markets are the tables of ``data_dir``.  Returns the exported margin_var.
+    """
+    quotes, markets = read_table(spark, data_dir, "vendor_quotes"), read_table(spark, data_dir, "markets")
+    landed = refresh.landed_tables(spark, folder or f"{data_dir.rstrip('/')}/notices", quotes, markets, years)
+    mv = refresh.refresh_tables(store or new_store(spark), landed, full, years, skip_prices, strict)
+    return mv.select("market", "tier", "date", "contract", "initial_margin", "nominal_value", "var_60", "var_120", "model_margin")
+
+
 def refresh_recent_years(spark: SparkSession, data_dir: str, years: int = 3, store: TableStore | None = None) -> DataFrame:
     """Refresh only the last ``years`` years of notices, with two warm-up years of prices."""
     store = store or new_store(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.functions import file_name_date, years_before
@@ -17,9 +17,10 @@ from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
 from marginwatch.plans.margins import build_margin_var, build_model_margin
 from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
 from marginwatch.plans.prices import align_price_series, delivered_closes, merge_closes, scan_price_history, with_volatility
+from marginwatch.sources.notice_files import list_landed_files, read_notice_files
 from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRICES
 from marginwatch.sources.store import TableStore
-from marginwatch.sources.tables import RawTables
+from marginwatch.sources.tables import RawTables, bounded_broadcast
 
 # Columns whose change makes a stored contract day a revised one.
 COMPARED = ("initial_margin", "gsci_close", "flat_close", "var_60")
@@ -195,6 +196,16 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
     return store.read("margin_var", MARGIN_VAR)
 
 
+def landed_tables(spark: SparkSession, folder: str, quotes: DataFrame, markets: DataFrame, years: int | None = None,
+                  as_of: str = DEFAULT_AS_OF) -> RawTables:
+    """The inputs of a refresh whose notices come from the files of ``folder``.
+
+    With ``years`` only files dated within the last ``years`` years are opened.
+    """
+    since = None if years is None else years_before(F.to_date(F.lit(as_of)), years)
+    return RawTables(read_notice_files(spark, folder, since), quotes, bounded_broadcast(markets), list_landed_files(spark, folder))
+
+
 def refresh_changes(store: TableStore, raw: RawTables, since: str) -> DataFrame:
     """Contract days of margin_var that were added, removed or revised by what arrived after ``since``.
 
