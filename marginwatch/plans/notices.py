@@ -9,7 +9,7 @@ bounded by the number of days.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +26,13 @@ DEFAULT_TIERS = (1, 2)
 DIGEST_COLUMNS = ["source_file", "line_no", "new_applied_margin_rate", "previous_applied_margin_rate", "percentage_change"]
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Trim leading and trailing white space from every text value of the notice lines."""
+def clean_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Trim leading and trailing white space from every text value of the notice lines; ``carry`` is handed on as it is."""
     return lines.select(
         "source_file",
         "line_no",
         *[trim_ws(c).alias(c) for c in NOTICE_TEXT_COLUMNS],
+        *carry,
     )
 
 
@@ -40,16 +41,16 @@ def _tier_value(tier: Column) -> Column:
 
 
 def normalise_notices(lines: DataFrame, markets: DataFrame, tiers: Iterable[int] = DEFAULT_TIERS,
-                      only_markets: Iterable[str] | None = None) -> DataFrame:
+                      only_markets: Iterable[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Kept notice lines as the ``margin_scanning`` table of trimmed raw values.
 
     A line is kept when its trimmed code equals a market code exactly (case matters)
     and its trimmed tier is digits whose value is one of ``tiers``.  Repeated lines
     stay.  The market list is a broadcast dimension, so the filter is a map-side
-    semi join with no shuffle of the lines.
+    semi join with no shuffle of the lines.  The columns of ``carry`` are handed on.
     """
     codes = target_markets(markets, only_markets).select(F.col("market").alias("commodity_code"))
-    cleaned = clean_lines(lines)
+    cleaned = clean_lines(lines, carry)
     kept = cleaned.where(_tier_value(F.col("tier")).isin([int(t) for t in tiers])).join(codes, "commodity_code", "left_semi")
     return kept.select(
         "source_file",
@@ -61,6 +62,7 @@ def normalise_notices(lines: DataFrame, markets: DataFrame, tiers: Iterable[int]
         F.col("tier").try_cast("int").alias("tier"),
         *[c for c in MARGIN_SCANNING.fieldNames() if c not in (
             "source_file", "line_no", "effective_date", "market", "contract_name", "currency", "tier")],
+        *carry,
     )
 
 
@@ -69,12 +71,12 @@ def notice_counts(scanning: DataFrame) -> DataFrame:
     return scanning.groupBy("market", "tier").agg(F.count(F.lit(1)).alias("n")).orderBy("market", "tier")
 
 
-def type_notices(scanning: DataFrame, strict: bool = True) -> DataFrame:
+def type_notices(scanning: DataFrame, strict: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Typed notices for the batch model: parsed date, numeric margin and contract code.
 
     Lines with a NULL or blank rate are dropped.  A non-numeric rate stays, with a NULL
     margin.  With ``strict`` a remaining line whose date does not parse fails the job;
-    otherwise such lines are dropped.
+    otherwise such lines are dropped.  The columns of ``carry`` are handed on.
     """
     rate = F.col("new_applied_margin_rate")
     rows = scanning.where(rate.isNotNull() & (rate != ""))
@@ -97,6 +99,7 @@ def type_notices(scanning: DataFrame, strict: bool = True) -> DataFrame:
         contract_code("market", "tier").alias("contract"),
         parse_rate(rate).alias("initial_margin"),
         rate.alias("rate_text"),
+        *carry,
     )
     return typed if strict else typed.where(F.col("eff_date").isNotNull())
 

@@ -1,6 +1,7 @@
-"""Structured Streaming jobs: notice file ingest, closes upsert, current margins and
-an incrementally maintained margin_var."""
+"""Structured Streaming jobs: notice file ingest, closes upsert, current margins, an
+incrementally maintained margin_var and alerts for new margins."""
 
+from marginwatch.streaming.alerts import margin_alert_stream, read_alerts
 from marginwatch.streaming.ingest import ingest_notice_files, read_ingested
 from marginwatch.streaming.state import (
     current_margins,
@@ -13,8 +14,10 @@ from marginwatch.streaming.state import (
 __all__ = [
     "current_margins",
     "ingest_notice_files",
+    "margin_alert_stream",
     "margin_var_stream",
     "notice_state_stream",
+    "read_alerts",
     "read_ingested",
     "read_margin_var",
     "upsert_closes_stream",
