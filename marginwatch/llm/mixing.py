@@ -120,6 +120,7 @@ def mix(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | None
     See :func:`mixture`.  Rows that repeat an id are read equally often.
     """
     copies = mixture(docs, max_repeats, entropy, budget, seed)
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("place").alias("_place"), F.col("turn").alias("_turn")).distinct()
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"]))
-    return joined.orderBy("_place", "_turn").select(*docs.columns)
+    copies = copies.select("doc_id", "source", "place", "turn").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")))
+    return joined.orderBy("place", "turn").select("row.*")

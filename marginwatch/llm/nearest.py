@@ -48,7 +48,7 @@ class Graph:
     def search(self, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """The points nearest to each query that a beam search finds, nearest first, and their squared distances."""
         m, rows = len(queries), np.arange(len(queries))
-        found, far = np.full((m, beam), -1, np.int32), np.full((m, beam), np.inf, np.float32)
+        found, far = np.full((m, beam), -1, np.int32), np.full((m, beam), np.inf)
         found[:, 0] = self.start
         far[:, 0] = self.distances(queries, found[:, :1])[:, 0]
         tried, seen = np.zeros((m, beam), bool), np.zeros((m, len(self.points) + 1), bool)
@@ -64,7 +64,7 @@ class Graph:
             near = np.where(seen[live[:, None], near], -1, near)
             seen[live[:, None], near] = True
             ids = np.concatenate((found[live], near), axis=1)
-            all_far = np.concatenate((far[live], self.distances(queries[live], near).astype(np.float32)), axis=1)
+            all_far = np.concatenate((far[live], self.distances(queries[live], near)), axis=1)
             flags = np.concatenate((tried[live], near < 0), axis=1)
             order = all_far.argsort(axis=1, kind="stable")[:, :beam]
             found[live], far[live], tried[live] = (np.take_along_axis(x, order, axis=1) for x in (ids, all_far, flags))
@@ -95,7 +95,7 @@ class Graph:
         nodes, first, count = np.unique(to, return_index=True, return_counts=True)
         used = (self.edges[nodes] >= 0).sum(axis=1)
         place = np.arange(len(to)) - np.repeat(first, count) + np.repeat(used, count)
-        wide = np.full((len(nodes), max(2 * DEGREE, int(place.max()) + 1)), -1, np.int32)
+        wide = np.full((len(nodes), max(2 * DEGREE, int(place.max(initial=0)) + 1)), -1, np.int32)
         wide[:, : 2 * DEGREE] = self.edges[nodes]
         wide[np.repeat(np.arange(len(nodes)), count), place] = frm
         full = used + count > 2 * DEGREE
@@ -119,7 +119,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     its own neighbour; ties go to the smaller vec_id, and with fewer candidates all are
     returned.  Vectors that are null, zero, or hold nulls, NaN or infinities take no part,
     nor do rows without an id.  Vectors are only compared with those of their own length.
-    Other columns are ignored.
+    Other columns are ignored.  Distances are doubles throughout, so entries as large as a
+    float can hold take part like any other.
 
     Equal vectors are one point of the graph.  It stands for the k + 1 smallest of their
     ids, since no others can be among the nearest.
@@ -154,7 +155,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 elif ids:
                     if graph is None:
                         exact = np.concatenate(vectors)
-                        graph, vectors = Graph(exact.astype(np.float32)), []
+                        graph, vectors = Graph(exact), []
                     yield answers(graph, exact, ids, [o[0] for o in own], x.astype(np.float64), k)
 
     # A shard's vectors come before its queries, which then pass in blocks.
@@ -169,7 +170,7 @@ def answers(graph: Graph, exact: np.ndarray, ids: list[list[int]], asked: list[i
     """The ``k`` nearest ids that a shard has for each query."""
     rows = []
     for at in range(0, len(asked), BATCH):
-        found, _ = graph.search(queries[at : at + BATCH].astype(np.float32), max(2 * BEAM, 2 * k))
+        found, _ = graph.search(queries[at : at + BATCH], max(2 * BEAM, 2 * k))
         for own, query, points in zip(asked[at : at + BATCH], queries[at : at + BATCH], found):
             points = points[points >= 0]
             far = np.sqrt(((exact[points] - query) ** 2).sum(axis=1))

@@ -71,8 +71,8 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip(self.log_odds + self.sharpness * (far[0] - far[1]), -500, 500)))
 
 
-def fit(labelled: DataFrame, pooled: float = 0.1, diagonal: float = 0.05) -> Discriminant | None:
-    """Fit both classes to ``labelled`` (x, label 0 or 1); None when one of them has no rows.
+def fit(labelled: DataFrame, pooled: float = 0.1, diagonal: float = 0.05) -> Discriminant | float:
+    """Fit both classes to ``labelled`` (x, label 0 or 1); the one label there is when the other has no rows, 1 without any.
 
     Only sums over all rows reach the driver.  ``pooled`` and ``diagonal`` say how far a
     class's covariance is shrunk towards the common one and towards its own diagonal.
@@ -82,7 +82,7 @@ def fit(labelled: DataFrame, pooled: float = 0.1, diagonal: float = 0.05) -> Dis
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(d)] + [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}_{j}") for i, j in cells]
     rows = {r["label"]: r for r in labelled.where("label in (0, 1)").groupBy("label").agg(F.count(F.lit(1)).alias("n"), *sums).collect()}
     if len(rows) < 2:
-        return None
+        return float(max(rows, default=1))
     size = np.array([rows[k]["n"] for k in (0, 1)], float)
     means = np.array([[rows[k][f"s{i}"] for i in range(d)] for k in (0, 1)]) / size[:, None]
     spread = np.zeros((2, d, d))
@@ -106,7 +106,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     Returns doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).  Rows
     where ``held_out``, an expression of doc_id, holds are scored but never learned from.
     Null texts count as empty, and empty ones are scored like any other.  Labels that are
-    null or without a document teach nothing; with one class alone all scores are 1.
+    null or without a document teach nothing.  With one label alone all scores are that label,
+    and 1 without any.
     Repeated rows are scored alike, and other columns are ignored.
     """
     read = materialize(described(docs), "statistics")
@@ -116,7 +117,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(1).flatten().to_numpy().reshape(-1, len(STATISTICS))
-            score = model.score(x) if model else np.ones(len(x))
+            score = model.score(x) if isinstance(model, Discriminant) else np.full(len(x), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
 
     scored = read.mapInArrow(of_batches, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, score double")

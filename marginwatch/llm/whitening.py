@@ -54,7 +54,8 @@ def summed(vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.nd
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["i", "part"])
 
     parts = vectors.select("x").mapInArrow(of_batches, "i int, part double")
-    return np.array([r["part"] for r in parts.groupBy("i").agg(F.sum("part").alias("part")).orderBy("i").collect()])
+    totals = parts.groupBy("i").agg(F.sum("part").alias("part")).collect()
+    return np.array([part for _, part in sorted(map(tuple, totals))])
 
 
 @dataclass

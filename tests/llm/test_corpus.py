@@ -215,6 +215,30 @@ def test_nearest(spark):
     assert [i for _, i in found[0]] == list(range(50, 60))
 
 
+def test_nearest_of_very_large_vectors(spark):
+    x = np.random.default_rng(6).normal(size=(60, 4)) * np.repeat([1.0, 1e20, 3e37], 20)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist(), "clash") for i, v in enumerate(x)], "vec_id long, embedding array<double>, ids string")
+    got = nearest.nearest(vectors, F.col("vec_id") % 20 == 0, 3).orderBy("query_id", "rank").collect()
+    for q in (0, 20, 40):
+        far = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        assert [r["vec_id"] for r in got if r["query_id"] == q] == [i for i in np.argsort(far, kind="stable") if i != q][:3]
+    assert nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_quality_with_one_label(spark, docs, none):
+    for label in (0, 1):
+        labels = spark.createDataFrame([(1, label), (2, None), (99, 1 - label)], "doc_id long, quality int")
+        got = quality.score_quality(docs, labels, F.lit(False)).collect()
+        assert {(r["score"], r["predicted"]) for r in got} == {(float(label), label)} and len(got) == docs.count()
+    assert quality.score_quality(none, labels, F.lit(False)).count() == 0
+
+
+def test_columns_with_clashing_names(spark, docs):
+    named = docs.withColumns({c: F.lit(c) for c in ("_gone", "_place", "_turn", "_id", "_source", "row", "place")})
+    for changed in (mixing.mix(named), line_dedup.drop_repeated_lines(named)):
+        assert changed.columns == named.columns and changed.where("_gone = '_gone' and place = 'place'").count() >= docs.count()
+
+
 def test_personal_data(spark):
     # Made up for the test: none of these belongs to anybody.
     texts = ["Mail a.b@c-d.example.org, or +1 (555) 010-9999", "ip 10.0.0.1 300.1.1.1 card 4111 1111 1111 1111 4111 1111 1111 1112", "iban GB82 WEST 1234 5698 7654 32", "9" * 5000, "a" * 200_000, "é x@y.zz", None, ""]
