@@ -200,7 +200,7 @@ def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     distinct = lines.groupBy("key1", "key2").agg(kept, F.max("id").alias("last"))
     distinct = materialize(distinct.select("key1", "key2", "first.*", (F.col("first.id") < F.col("last")).alias("repeated")), "distinct_lines")
     posted = _postings(distinct)
-    pairs = _candidates(posted, posted, share).distinct()
+    pairs = _candidates(posted, share).distinct()
     links = materialize(similar(pairs, docs, levels, share).distinct(), "line_links")
 
     ends = links.select(F.inline(F.array(F.struct(F.col("later").alias("id"), F.col("earlier").alias("match")), F.struct(F.col("earlier").alias("id"), F.lit(None).alias("match")))))
@@ -218,22 +218,21 @@ def _postings(lines: DataFrame) -> DataFrame:
     return posted.select("id.doc_id", "id.line", "n", (F.col("single") + F.col("place")).alias("at"), "sketch1", "sketch2", "word")
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, share: Fraction) -> DataFrame:
+def _candidates(posted: DataFrame, share: Fraction) -> DataFrame:
     """Pairs (earlier, later) of postings under one word that sizes, places and sketches allow to be similar."""
     up, down = share.numerator, share.denominator
-    renamed = later.select("word", *[F.col(c).alias(f"{c}_later") for c in ("doc_id", "line", "n", "at", "sketch1", "sketch2")])
-    total = F.col("n") + F.col("n_later")
-    sizes = F.least("n", "n_later") * down >= F.greatest("n", "n_later") * up
-    places = F.least(F.col("n") - F.col("at"), F.col("n_later") - F.col("at_later")) * (up + down) >= total * up
-    differing = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_later"))) for s in ("sketch1", "sketch2"))
+    # Both sides are the same rows, each under new names, so that Spark shuffles them once.
+    x, y = ({c: F.col(f"{c}_{side}") for c in posted.columns} for side in ("earlier", "later"))
+    earlier, later = (posted.select(*[F.col(c).alias(f"{c}_{side}") for c in posted.columns]) for side in ("earlier", "later"))
+    total = x["n"] + y["n"]
+    sizes = F.least(x["n"], y["n"]) * down >= F.greatest(x["n"], y["n"]) * up
+    places = F.least(x["n"] - x["at"], y["n"] - y["at"]) * (up + down) >= total * up
+    differing = sum(F.bit_count(x[s].bitwiseXOR(y[s])) for s in ("sketch1", "sketch2"))
     # Sets of ``total`` words together that differ in d have (total - d) / 2 in common.
     sketches = (total - differing) * (up + down) >= total * (2 * up)
-    before = (F.col("doc_id") < F.col("doc_id_later")) | ((F.col("doc_id") == F.col("doc_id_later")) & (F.col("line") < F.col("line_later")))
-    met = renamed.join(earlier, "word").where(before & sizes & places & sketches)
-    return met.select(
-        F.struct("doc_id", "line").alias("earlier"),
-        F.struct(F.col("doc_id_later").alias("doc_id"), F.col("line_later").alias("line")).alias("later"),
-    )
+    before = (x["doc_id"] < y["doc_id"]) | ((x["doc_id"] == y["doc_id"]) & (x["line"] < y["line"]))
+    met = later.join(earlier, x["word"] == y["word"]).where(before & sizes & places & sketches)
+    return met.select(*[F.struct(side["doc_id"].alias("doc_id"), side["line"].alias("line")).alias(name) for side, name in ((x, "earlier"), (y, "later"))])
 
 
 def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -256,7 +255,8 @@ def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeats of earlier lines taken out of ``text``; all rows and columns stay."""
-    gone = line_report(docs, similarity).where("n_removed > 0").select("doc_id", F.col("removed.line").alias("_gone")).dropDuplicates(["doc_id"])
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    free = "_gone".join(["", *docs.columns])
+    gone = line_report(docs, similarity).where("n_removed > 0").select("doc_id", F.col("removed.line").alias(free)).dropDuplicates(["doc_id"])
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(F.col(f"`{free}`"), i))
+    text = F.when(F.col(f"`{free}`").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)
