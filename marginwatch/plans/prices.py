@@ -123,6 +123,35 @@ def with_volatility(aligned: DataFrame, windows: Sequence[int] = VOL_WINDOWS) ->
     return idx.unionByName(rest)
 
 
+def changed_closes(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """Days (market, date) whose closes differ between the ``stored`` prices and the ``merged`` closes, or that one lacks."""
+    closes = F.struct("gsci_close", "flat_close")
+    old, new = stored.select("market", "date", closes.alias("_old")), merged.select("market", "date", closes.alias("_new"))
+    return old.join(new, ["market", "date"], "full").where(~F.col("_old").eqNullSafe(F.col("_new"))).select("market", "date")
+
+
+def update_prices(stored: DataFrame, closes: DataFrame, changed: DataFrame, windows: Sequence[int] = VOL_WINDOWS) -> DataFrame:
+    """The prices table over ``closes``, computed anew only from each market's first ``changed`` day on.
+
+    ``stored`` is the prices table before the change; its earlier rows stay as they are.
+    Volatility reaches back as many returns as its longest window has, so the rows that are
+    computed anew start with that many earlier index closes and one more.  A market that has
+    no stored rows is computed whole, and one whose last index close was withdrawn goes.
+    """
+    first = changed.groupBy("market").agg(F.min("date").alias("_first"))
+    known = stored.select("market", F.lit(True).alias("_known")).distinct()
+    first = first.join(known, "market", "left").select("market", F.when(F.col("_known"), F.col("_first")).otherwise(F.lit("0001-01-01").cast("date")).alias("_first"))
+    with_index = closes.where("gsci_close is not null").select("market").distinct()
+
+    kept = stored.join(first, "market", "left").where("_first is null or date < _first").select(stored.columns)
+    touched = closes.join(first, "market").select("market", "date", "gsci_close", "flat_close", "_first")
+    lead = touched.where("date < _first and gsci_close is not null")
+    back = F.row_number().over(Window.partitionBy("market").orderBy(F.desc("date")))
+    lead = lead.withColumn("_back", back).where(F.col("_back") <= max(windows) + 1).drop("_back")
+    anew = with_volatility(touched.where("date >= _first").unionByName(lead), windows).where("date >= _first").select(stored.columns)
+    return kept.unionByName(anew).join(with_index, "market", "left_semi")
+
+
 def log_returns(aligned: DataFrame) -> DataFrame:
     """Log return of each index close against the previous available index close."""
     order = Window.partitionBy("market").orderBy("date")

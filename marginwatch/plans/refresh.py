@@ -16,7 +16,7 @@ from marginwatch.functions import file_name_date, years_before
 from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
 from marginwatch.plans.margins import build_margin_var, build_model_margin
 from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
-from marginwatch.plans.prices import align_price_series, delivered_closes, merge_closes, scan_price_history, with_volatility
+from marginwatch.plans.prices import align_price_series, changed_closes, delivered_closes, merge_closes, scan_price_history, update_prices, with_volatility
 from marginwatch.sources.notice_files import list_landed_files, read_notice_files
 from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRICES
 from marginwatch.sources.store import TableStore
@@ -144,10 +144,19 @@ def publish_prices(store: TableStore, history: DataFrame, full: bool = False) ->
 
 
 def _stage_prices(store: TableStore, history: DataFrame, full: bool) -> list[tuple[str, str, str, int]]:
-    """New versions of closes and prices; with ``full`` the stored closes are ignored."""
+    """New versions of closes and prices; with ``full`` the stored ones are ignored.
+
+    Otherwise volatility is computed anew only from the first day on which a delivery changed
+    a market's closes.
+    """
     stored = None if full or not store.exists("closes") else store.read("closes", CLOSES)
     closes = store.stage(merge_closes(stored, delivered_closes(history)), "closes")
-    series = with_volatility(align_price_series(_stage_read(store, closes, CLOSES)))
+    merged = _stage_read(store, closes, CLOSES)
+    if stored is not None and store.exists("prices"):
+        before = store.read("prices", PRICES)
+        series = update_prices(before, merged, changed_closes(before, merged))
+    else:
+        series = with_volatility(align_price_series(merged))
     return [closes, store.stage(series.withColumn("year", F.year("date")), "prices", ["year"])]
 
 
