@@ -165,6 +165,12 @@ def notice_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.notice_change_log(_dedup(_raw(spark, data_dir)))
 
 
+def recover_missed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods whose recorded margin the next notice contradicts, with the margin really in force."""
+    raw = _raw(spark, data_dir)
+    return notices.recover_missed_margins(_dedup(raw), _digest(raw), _typed(raw))
+
+
 def margins_in_force_on(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
     """The margin in force per contract on ``as_of`` and the next announced change."""
     return notices.margins_in_force_on(_dedup(_raw(spark, data_dir)), as_of)
@@ -281,6 +287,11 @@ def margin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.margin_coverage(_margin_var(raw), raw.markets)
 
 
+def margin_surges(spark: SparkSession, data_dir: str, spans: Sequence[int] = validation.SURGE_SPANS) -> DataFrame:
+    """Per contract, the sharpest rises of its margin and its VaR within a few trading days."""
+    return validation.margin_surges(_margin_var(_raw(spark, data_dir)), spans)
+
+
 def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily VaR for the 60- and 120-row windows, unrounded and rounded."""
     rows = margins.with_daily_var(_margin_var(_raw(spark, data_dir)))

@@ -288,6 +288,30 @@ def notice_change_log(dedup: DataFrame) -> DataFrame:
     ).select("market", "tier", "eff_date", "initial_margin", "previous_margin", "valid_until", "days_in_force", "change_pct")
 
 
+def recover_missed_margins(dedup: DataFrame, digest: DataFrame, typed: DataFrame) -> DataFrame:
+    """Periods whose recorded margin contradicts what the next notice says was in force before it.
+
+    Every notice names the previous rate.  Where that is another than the contract's last batch
+    notice has, or that one's was unreadable, it is the margin really in force until the day
+    before.  ``republished`` tells a notice that some file carries with that very margin from
+    one that is missing.
+    """
+    line = ["market", "tier", "source_file", "line_no"]
+    stated = digest.select(*line, parse_rate("previous_applied_margin_rate").alias("recovered_margin"))
+    by_date = Window.partitionBy("market", "tier").orderBy("eff_date")
+    pairs = dedup.join(stated, line).select(
+        "market", "tier",
+        F.lag("eff_date").over(by_date).alias("from_date"),
+        F.date_sub("eff_date", 1).alias("until_date"),
+        F.lag("initial_margin").over(by_date).alias("recorded_margin"),
+        "recovered_margin",
+    )
+    missed = pairs.where(F.col("from_date").isNotNull() & F.col("recovered_margin").isNotNull() & ~F.col("recorded_margin").eqNullSafe(F.col("recovered_margin")))
+    published = typed.select("market", "tier", F.col("eff_date").alias("from_date"), F.col("initial_margin").alias("recovered_margin"), F.lit(True).alias("_found")).distinct()
+    return missed.join(published, ["market", "tier", "from_date", "recovered_margin"], "left").select(
+        "market", "tier", "from_date", "until_date", "recorded_margin", "recovered_margin", F.coalesce("_found", F.lit(False)).alias("republished"))
+
+
 def margins_in_force_on(dedup: DataFrame, as_of: str | Column) -> DataFrame:
     """Per contract, the notice in force on ``as_of`` and the next announced change.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from marginwatch.plans.refit import MIN_EVENTS
 
 # Moves, margins and ratios this close to each other, relative to their size, count as equal.
 TOLERANCE = 1e-9
+# Spans of trading days over which surges of margins are looked for.
+SURGE_SPANS = (1, 5, 20, 60)
 
 
 def margin_coverage(margin_var: DataFrame, markets: DataFrame) -> DataFrame:
@@ -39,6 +43,23 @@ def margin_coverage(margin_var: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def margin_surges(margin_var: DataFrame, spans: Sequence[int] = SURGE_SPANS) -> DataFrame:
+    """Per contract and span, the sharpest rise of its margin and of its VaR, in percent, with their dates.
+
+    A span counts the trading days that have both a positive margin and a positive 60-day VaR.
+    If a value never rose, its greatest change is given, and of equal changes the earliest.
+    """
+    by_date = Window.partitionBy("market", "tier").orderBy("date")
+    days = margin_var.where("initial_margin > 0 and var_60 > 0")
+    rises = {f"{c}_{s}": (F.col(c) / F.lag(c, s).over(by_date) - 1) * 100 for s in spans for c in ("initial_margin", "var_60")}
+    by_span = F.array(*[F.struct(F.lit(s).alias("span"), F.col(f"initial_margin_{s}").alias("margin"), F.col(f"var_60_{s}").alias("var")) for s in spans])
+    pairs = days.withColumns(rises).select("market", "tier", "date", F.inline(by_span)).where("margin is not null")
+    greatest = {c: F.max(F.struct(c, (-F.unix_date("date")).alias("day"))).alias(c) for c in ("margin", "var")}
+    found = pairs.groupBy("market", "tier", "span").agg(*greatest.values())
+    columns = [column for c in greatest for column in (F.col(f"{c}.{c}").alias(f"{c}_rise"), F.date_from_unix_date(-F.col(f"{c}.day")).alias(f"{c}_date"))]
+    return found.select("market", "tier", "span", *columns)
+
+
 def backtest_margin_model(training: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     """Forecast each notice of ``training`` from the same contract's notices of earlier days.
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginwatch import jobs
+from marginwatch.plans import notices
 from marginwatch.plans.refresh import changed_days
-from marginwatch.plans.validation import backtest_margin_model, margin_coverage
+from marginwatch.plans.validation import backtest_margin_model, margin_coverage, margin_surges
 from marginwatch.sources.schemas import MARKETS
 
 
@@ -25,6 +26,23 @@ def test_margin_coverage(spark):
     assert [tuple(r) for r in margin_coverage(table, markets).collect()] == [("KC", 1, 2, 1, 0.5, 1.2, jan(8))]
 
 
+def test_margin_surges(spark):
+    rows = [("KC", 1, jan(d), m, v) for d, m, v in ((2, 100, 50), (3, 120, 40), (4, None, 900), (5, 90, 40), (8, 180, 30), (9, 7, 0))]
+    table = spark.createDataFrame(rows, "market string, tier int, date date, initial_margin long, var_60 long")
+    got = [tuple(r) for r in margin_surges(table, (1, 2, 9)).orderBy("span").collect()]
+    assert got == [("KC", 1, 1, pytest.approx(100), jan(8), pytest.approx(0), jan(5)), ("KC", 1, 2, pytest.approx(50), jan(8), pytest.approx(-20), jan(5))]
+
+
+def test_missed_margins(spark):
+    lines = [("a", 1, "02-JAN-24", "100", "90"), ("a", 2, "03-JAN-24", "n/a", "100"), ("a", 3, "04-JAN-24", "130", "120"),
+             ("a", 4, "05-JAN-24", "140", "130"), ("a", 5, "08-JAN-24", "150", "145"), ("b", 1, "05-JAN-24", "145.0", "130"), ("b", 2, "09-JAN-24", "150", "n/a")]
+    scanning = spark.createDataFrame([(f, n, d, "KC", 1, new, old, None) for f, n, d, new, old in lines],
+                                     "source_file string, line_no long, effective_date string, market string, tier int, new_applied_margin_rate string, previous_applied_margin_rate string, percentage_change string")
+    digest, typed = notices.notice_digest(scanning), notices.type_notices(scanning)
+    got = notices.recover_missed_margins(notices.dedup_notices(typed), digest, typed).orderBy("from_date")
+    assert [tuple(r) for r in got.collect()] == [("KC", 1, jan(3), jan(3), None, 120.0, False), ("KC", 1, jan(5), jan(7), 140.0, 145.0, True)]
+
+
 def test_backtest_learns_from_earlier_days_only(spark):
     schema = "source_file string, line_no long, market string, tier int, eff_date date, initial_margin double, var_daily double"
     rows = [("a", 1, "KC", 1, jan(1), 12.0, 1.0), ("b", 2, "KC", 1, jan(2), 14.0, 2.0), ("b", 1, "KC", 1, jan(2), 16.0, 3.0),
