@@ -9,16 +9,19 @@ as new versions under a fresh folder of the session's shared work root (see
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginwatch.plans import landing, margins, notices, prices, refit, refresh, report, validation
+from marginwatch.plans import currencies, landing, margins, notices, prices, refit, refresh, report, validation
 from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables, read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = landing.DEFAULT_AS_OF
 DEFAULT_CHANGES_SINCE = "2026-12-01 00:00:00"
 DEFAULT_SNAPSHOT_DAY = "2026-12-31"
@@ -292,6 +295,16 @@ def margin_surges(spark: SparkSession, data_dir: str, spans: Sequence[int] = val
     return validation.margin_surges(_margin_var(_raw(spark, data_dir)), spans)
 
 
+def convert_margin_var(spark: SparkSession, data_dir: str, target: str = currencies.BASE) -> DataFrame:
+    """margin_var in one currency; logs the markets whose prices and margins are in different ones."""
+    raw = _raw(spark, data_dir)
+    instruments, fx_rates = read_table(spark, data_dir, "instruments"), read_table(spark, data_dir, "fx_rates")
+    rows = materialize(currencies.convert_margin_var(_margin_var(raw), _scanning(raw), _dedup(raw), raw.markets, instruments, fx_rates, target), "converted")
+    mixed = rows.where("not same_currency").select("market").distinct().orderBy("market").collect()
+    log.info("markets with prices and margins in different currencies: %s", ", ".join(r["market"] for r in mixed) or "none")
+    return rows
+
+
 def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily VaR for the 60- and 120-row windows, unrounded and rounded."""
     rows = margins.with_daily_var(_margin_var(_raw(spark, data_dir)))
@@ -331,8 +344,9 @@ def attach_model_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_model_margin(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Blended model margin on every margin_var row; stores margin_var with it."""
     store = store or new_store(spark)
-    store.publish(_model_margin_var(_raw(spark, data_dir)).withColumn("year", F.year("date")), "margin_var", ["year"],
-                  sort_by=["date", "market", "contract"])
+    raw = _raw(spark, data_dir)
+    scored = margins.build_model_margin(_margin_var(raw), _dedup(raw))
+    store.publish(scored.withColumn("year", F.year("date")), "margin_var", ["year"], sort_by=["date", "market", "contract"])
     return store.read("margin_var").select("market", "tier", "date", "model_margin")
 
 

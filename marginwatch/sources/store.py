@@ -70,8 +70,11 @@ class TableStore:
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
         obs = Observation(f"rows_{name}_{version}")
+        # Rows of one partition are gathered first, or every task would write a file for each;
+        # a large partition is still spread over several tasks.
+        gathered = df.hint("rebalance", *partition_by) if partition_by else df
         # Counted after the sort, whose sampling pass reads its input once more.
-        out = df.orderBy(*sort_by) if sort_by else df
+        out = df.orderBy(*sort_by) if sort_by else gathered
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

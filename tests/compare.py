@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("notice_lines", "vendor_quotes", "markets", "landed_files")
+RAW_TABLES = ("notice_lines", "vendor_quotes", "markets", "landed_files", "instruments", "fx_rates")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

@@ -62,3 +62,10 @@ def test_load_tables_round_trip(spark, store, sf001):
     ]:
         problems = mismatches([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=0.0)
         assert not problems, "\n".join(problems)
+
+
+def test_partitions_are_written_as_few_files(spark, store):
+    rows = spark.range(0, 40_000, numPartitions=20).selectExpr("id", "id % 5 as year")
+    path = store.publish(rows, "by_year", ["year"])
+    assert len(spark.read.parquet(path).inputFiles()) <= 10
+    assert store.read("by_year").count() == 40_000
