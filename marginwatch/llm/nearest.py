@@ -106,6 +106,11 @@ class Graph:
             self.edges[part, :DEGREE] = self.prune(part, ids, self.distances(self.points[part], ids))
 
 
+def compact(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` in single precision, which is faster, unless squares of their entries might not fit."""
+    return vectors.astype(np.float32) if np.abs(vectors).max(initial=0) < 1e15 else vectors
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has numbers only, and not just zeros."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -119,8 +124,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     its own neighbour; ties go to the smaller vec_id, and with fewer candidates all are
     returned.  Vectors that are null, zero, or hold nulls, NaN or infinities take no part,
     nor do rows without an id.  Vectors are only compared with those of their own length.
-    Other columns are ignored.  Distances are doubles throughout, so entries as large as a
-    float can hold take part like any other.
+    Other columns are ignored.  Entries as large as a float can hold take part like any other.
 
     Equal vectors are one point of the graph.  It stands for the k + 1 smallest of their
     ids, since no others can be among the nearest.
@@ -155,7 +159,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 elif ids:
                     if graph is None:
                         exact = np.concatenate(vectors)
-                        graph, vectors = Graph(exact), []
+                        graph, vectors = Graph(compact(exact)), []
                     yield answers(graph, exact, ids, [o[0] for o in own], x.astype(np.float64), k)
 
     # A shard's vectors come before its queries, which then pass in blocks.
@@ -170,7 +174,7 @@ def answers(graph: Graph, exact: np.ndarray, ids: list[list[int]], asked: list[i
     """The ``k`` nearest ids that a shard has for each query."""
     rows = []
     for at in range(0, len(asked), BATCH):
-        found, _ = graph.search(queries[at : at + BATCH], max(2 * BEAM, 2 * k))
+        found, _ = graph.search(compact(queries[at : at + BATCH]), max(2 * BEAM, 2 * k))
         for own, query, points in zip(asked[at : at + BATCH], queries[at : at + BATCH], found):
             points = points[points >= 0]
             far = np.sqrt(((exact[points] - query) ** 2).sum(axis=1))
