@@ -144,12 +144,17 @@ def update_prices(stored: DataFrame, closes: DataFrame, changed: DataFrame, wind
     with_index = closes.where("gsci_close is not null").select("market").distinct()
 
     kept = stored.join(first, "market", "left").where("_first is null or date < _first").select(stored.columns)
+    anew = prices_from(closes, first, windows).select(stored.columns)
+    return kept.unionByName(anew).join(with_index, "market", "left_semi")
+
+
+def prices_from(closes: DataFrame, first: DataFrame, windows: Sequence[int] = VOL_WINDOWS) -> DataFrame:
+    """The price rows from each market's day ``_first`` on, for the markets in ``first`` (market, _first)."""
     touched = closes.join(first, "market").select("market", "date", "gsci_close", "flat_close", "_first")
     lead = touched.where("date < _first and gsci_close is not null")
     back = F.row_number().over(Window.partitionBy("market").orderBy(F.desc("date")))
     lead = lead.withColumn("_back", back).where(F.col("_back") <= max(windows) + 1).drop("_back")
-    anew = with_volatility(touched.where("date >= _first").unionByName(lead), windows).where("date >= _first").select(stored.columns)
-    return kept.unionByName(anew).join(with_index, "market", "left_semi")
+    return with_volatility(touched.where("date >= _first").unionByName(lead), windows).where("date >= _first").drop("_first")
 
 
 def log_returns(aligned: DataFrame) -> DataFrame:

@@ -48,6 +48,10 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+# A written version that is not current yet: its table's name, the version, its folder and its rows.
+StagedTable = tuple[str, str, str, int]
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -60,7 +64,7 @@ class TableStore:
         return f"{self.root}/_versions"
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-              require_rows: bool = False) -> tuple[str, str, str, int]:
+              require_rows: bool = False) -> StagedTable:
         """Write ``df`` as a new, not yet visible version of ``name``.
 
         Returns (name, version, path, rows).  The row count is observed during the
@@ -84,7 +88,7 @@ class TableStore:
             raise ValueError(f"the rebuild of {name!r} produced no rows; the current version is kept")
         return name, version, path, rows
 
-    def commit(self, staged: list[tuple[str, str, str, int]]) -> None:
+    def commit(self, staged: list[StagedTable]) -> None:
         """Make staged versions current together: one append to the version log."""
         entries = [(n, v, p) for n, v, p, _ in staged]
         log = self.spark.createDataFrame(entries, "table_name string, version string, path string")

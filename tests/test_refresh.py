@@ -60,9 +60,10 @@ def test_streamed_market_without_index_closes_is_cleared(spark):
     markets = spark.createDataFrame([(m, m, "I", "F", 10) for m in ("KC", "SB")], MARKETS)
     notices = [(m, 1, f"{m}1", day, 5.0) for m in ("KC", "SB")]
     store.publish(spark.createDataFrame(notices, "market string, tier int, contract string, eff_date date, initial_margin double"), "notice_state")
-    store.publish(spark.createDataFrame([(m, day, 1.0, 2.0, now, 1) for m in ("KC", "SB")], CLOSES), "closes")
-    refresh_margin_var(store, markets, markets.select("market"), table)
+    first = [store.stage(spark.createDataFrame([(m, day, 1.0, 2.0, now, 1) for m in ("KC", "SB")], CLOSES), "closes")]
+    refresh_margin_var(store, first, markets, table)
+    store.commit(first)
     assert read_margin_var(spark, table).count() == 2
-    store.publish(spark.createDataFrame([("KC", day, None, 2.0, now, 2), ("SB", day, 1.0, 2.0, now, 1)], CLOSES), "closes")
-    refresh_margin_var(store, markets, markets.select("market").where("market = 'KC'"), table)
+    withdrawn = [store.stage(spark.createDataFrame([("KC", day, None, 2.0, now, 2), ("SB", day, 1.0, 2.0, now, 1)], CLOSES), "closes")]
+    refresh_margin_var(store, withdrawn, markets, table)
     assert [r["market"] for r in read_margin_var(spark, table).collect()] == ["SB"]
