@@ -69,9 +69,10 @@ def sides(spark):
 
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_asof_join_matches_brute_force(spark, sides, direction, how):
+@pytest.mark.parametrize("stretch", [None, F.year, lambda t: F.floor(F.unix_date(t) / 2)], ids=["whole", "years", "two days"])
+def test_asof_join_matches_brute_force(spark, sides, direction, how, stretch):
     left, right = sides
-    got = asof_join(left, right, ["k"], "t", "rt", ["rv"], match_col="mt", direction=direction, how=how)
+    got = asof_join(left, right, ["k"], "t", "rt", ["rv"], match_col="mt", direction=direction, how=how, stretch=stretch)
     assert got.columns == ["k", "t", "v", "mt", "rv"]
     want = _brute_asof(direction)
     if how == "inner":
