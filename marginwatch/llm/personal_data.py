@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 LEAST_SCORE = 0.5
 # Code points before a span, and after it, in which context words are looked for.
 CONTEXT = 48
+# Spans gathered in one list before it joins the others: a list is copied whenever it grows.
+RUN = 64
 
 
 def digits_of(value: Column) -> Column:
@@ -83,26 +85,45 @@ BASE = tuple(k.name for k in KINDS[:4])
 SPAN = "array<struct<start:int,kind:int,end:int,score:double>>"
 
 
-def _spans(text: Column, number: int, kind: Kind) -> Column:
-    """The spans of one kind in ``text``, leftmost first, none overlapping another."""
-    # Each match takes up where the last one ended, so the lengths add up to positions.
-    step = F.lit(rf"\G((?s:.*?))({kind.pattern})")
-    pairs = F.arrays_zip(F.regexp_extract_all(text, step, F.lit(1)).alias("gap"), F.regexp_extract_all(text, step, F.lit(2)).alias("hit"))
-    place = "array<struct<start:int,end:int,hit:string>>"
+def _last(value: Column) -> Column:
+    """The end of ``value`` that still counts as context."""
+    return F.right(value, F.lit(CONTEXT))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit")))).alias("found"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(place).alias("found")), add, lambda s: s["found"])
+def _spans(text: Column, number: int, kind: Kind) -> Column:
+    """The spans of one kind in ``text``, leftmost first, none overlapping another."""
+    # Each match takes up where the last one ended, so the lengths add up to positions, and
+    # what is kept of the text before a span comes from the matches before it.
+    step = F.lit(rf"\G((?s:.*?))({kind.pattern})(?=((?s:.{{0,{CONTEXT}}})))")
+    parts = [F.regexp_extract_all(text, step, F.lit(i)).alias(name) for i, name in enumerate(("gap", "hit", "after"), 1)]
+    matches = F.arrays_zip(*parts)
+    place = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
+
+    def add(state: Column, match: Column) -> Column:
+        start = state["at"] + F.length(match["gap"])
+        end = start + F.length(match["hit"])
+        before = _last(F.concat(state["tail"], _last(match["gap"])))
+        span = F.struct(start.alias("start"), end.alias("end"), match["hit"].alias("hit"), before.alias("before"), match["after"].alias("after"))
+        return F.struct(end.alias("at"), _last(F.concat(before, match["hit"])).alias("tail"), F.concat(state["found"], F.array(span)).alias("found"))
+
+    def gather(found: Column) -> Column:
+        def add_run(runs: Column, first: Column) -> Column:
+            last = F.element_at(runs, -1)
+            state = F.struct(last["at"].alias("at"), last["tail"].alias("tail"), F.array().cast(place).alias("found"))
+            return F.concat(runs, F.array(F.aggregate(F.slice(found, first, F.lit(RUN)), state, add)))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(place).alias("found"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(RUN))
+        return F.flatten(F.transform(F.aggregate(firsts, F.array(start), add_run), lambda run: run["found"]))
+
+    # As the only element of a list, the matches are extracted once and not for every run.
+    found = F.transform(F.array(matches), gather)[0]
     if kind.check:
         found = F.filter(found, lambda s: kind.check(s["hit"]))
 
     def scored(s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))))
-        after = F.lower(F.substring(text, s["end"] + 1, F.lit(CONTEXT)))
-        score = F.lit(kind.score) + F.when(F.concat_ws("\n", before, after).rlike(kind.context), 0.3).otherwise(0.0)
+        near = F.lower(F.concat_ws("\n", s["before"], s["after"]))
+        score = F.lit(kind.score) + F.when(near.rlike(kind.context), 0.3).otherwise(0.0)
         return F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"), score.alias("score"))
 
     likely = F.filter(F.transform(found, scored), lambda s: s["score"] >= LEAST_SCORE)
