@@ -9,6 +9,7 @@ as new versions under a fresh folder of the session's shared work root (see
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginwatch.plans import currencies, landing, margins, notices, prices, refit, refresh, report, validation
+from marginwatch.plans import accounts, currencies, landing, margins, notices, prices, refit, refresh, report, validation
 from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables, read_table
 
@@ -305,6 +306,16 @@ def convert_margin_var(spark: SparkSession, data_dir: str, target: str = currenc
     return rows
 
 
+def account_margin_calls(spark: SparkSession, data_dir: str, trades: DataFrame, since: dt.date = dt.date(2026, 1, 1),
+                         until: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """The cash, in dollars, that margin changes from ``since`` to ``until`` called from each account of ``trades``."""
+    raw = _raw(spark, data_dir)
+    fx_rates = read_table(spark, data_dir, "fx_rates")
+    log_rows, coded = notices.notice_change_log(_dedup(raw)), currencies.notice_currencies(_scanning(raw))
+    changes = materialize(accounts.margin_changes(log_rows, coded, fx_rates, since, until), "margin_changes")
+    return accounts.account_margin_calls(trades, changes)
+
+
 def daily_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily VaR for the 60- and 120-row windows, unrounded and rounded."""
     rows = margins.with_daily_var(_margin_var(_raw(spark, data_dir)))
@@ -396,6 +407,14 @@ def backtest_margin_model(spark: SparkSession, data_dir: str, w: int = refit.DEF
     return validation.backtest_margin_model(asof_last_valid_var(spark, data_dir, w))
 
 
+def gap_before_changes(spark: SparkSession, data_dir: str, w: int = refit.DEFAULT_WINDOW, horizon: int = 30) -> DataFrame:
+    """Whether the gap between margin and model, as known on the day, foretold the next margin change."""
+    raw = _raw(spark, data_dir)
+    series = materialize(refit.refit_series(_prices(raw), raw.markets, w), "refit_series")
+    training = refit.asof_last_valid_var(notices.valid_events(_first_published(raw)), series)
+    return validation.gap_before_changes(_margin_var(raw), _dedup(raw), training, series, horizon)
+
+
 def refit_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract lines for every window from 5 to 750 rows in steps of 5."""
     raw = _raw(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from marginwatch.operators.asof import asof_join, asof_nearest
 from marginwatch.operators.dedup import first_by, last_by, top_k
-from marginwatch.operators.regression import fit_lines
+from marginwatch.operators.regression import fit_lines, line_moments, lines_from_moments, merge_moments, running_lines
 from marginwatch.operators.rolling import add_rolling_vol, log_return
 from marginwatch.operators.merge import latest_by
 
@@ -14,6 +14,10 @@ __all__ = [
     "fit_lines",
     "last_by",
     "latest_by",
+    "line_moments",
+    "lines_from_moments",
     "log_return",
+    "merge_moments",
+    "running_lines",
     "top_k",
 ]

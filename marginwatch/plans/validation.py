@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginwatch.functions import round_half_away
+from marginwatch.operators import asof_join, running_lines
 from marginwatch.plans.prices import attach_lot_multiplier
 from marginwatch.plans.refit import MIN_EVENTS
 
-# Moves, margins and ratios this close to each other, relative to their size, count as equal.
+# Moves, margins, gaps and ratios this close to each other, relative to their size, count as equal.
 TOLERANCE = 1e-9
 # Spans of trading days over which surges of margins are looked for.
 SURGE_SPANS = (1, 5, 20, 60)
@@ -87,3 +89,39 @@ def backtest_margin_model(training: DataFrame, min_events: int = MIN_EVENTS) ->
         "source_file", "line_no", "market", "tier", "eff_date", "n_train", "initial_margin", "previous_margin",
         F.when(fitted, F.col("_a") + F.col("_b") * x).alias("predicted_margin"),
     )
+
+
+def gap_before_changes(margin_var: DataFrame, dedup: DataFrame, training: DataFrame, series: DataFrame, horizon: int = 30,
+                       min_events: int = MIN_EVENTS) -> DataFrame:
+    """Per market and band of the gap between margin and model, how often a raise or a cut came next.
+
+    The model of a day is the contract's line through the notices of ``training`` that were in
+    effect by then, at the day's VaR in ``series``.  Gaps are in percent of the margin, in bands
+    of ten from -100 to 90 that also take what lies beyond.  The next change is the first notice
+    within ``horizon`` days whose margin differs from the day's; days on which that
+    span is not over yet are left out.
+    """
+    contract = ["market", "tier"]
+    last = margin_var.agg(F.date_sub(F.max("date"), horizon).alias("_last"))
+    days = margin_var.where("initial_margin > 0").select(*contract, "date", "initial_margin")
+    days = days.join(F.broadcast(last), F.col("date") <= F.col("_last")).drop("_last")
+
+    lines = running_lines(training, contract, "eff_date", "initial_margin", "var_daily", min_events)
+    known = asof_join(days, lines, contract, "date", "eff_date", ["intercept", "slope"], match_col="fitted_on")
+    known = known.join(series.select("market", "date", "var_daily"), ["market", "date"])
+    gap = (1 - (F.col("intercept") + F.col("slope") * F.col("var_daily")) / F.col("initial_margin")) * 100
+    band = F.greatest(F.lit(-100), F.least(F.lit(90), F.floor((gap + TOLERANCE) / 10) * 10)).cast("int")
+    known = known.where(gap.isNotNull()).withColumns({"band": band, "_next_day": F.date_add("date", 1)})
+
+    # Of notices that repeat a margin only the first is a change, so the next one always differs.
+    margin = round_half_away("initial_margin")
+    notices = dedup.select(*contract, "eff_date", margin.alias("new_margin")).where("new_margin is not null")
+    before = F.lag("new_margin").over(Window.partitionBy(*contract).orderBy("eff_date"))
+    changes = notices.withColumn("_before", before).where("_before is null or _before != new_margin")
+    judged = asof_join(known, changes, contract, "_next_day", "eff_date", ["new_margin"], match_col="changed_on", direction="forward", how="left")
+    new = F.when(F.col("changed_on") <= F.date_add("date", horizon), F.col("new_margin"))
+    return judged.groupBy("market", "band").agg(
+        F.count(F.lit(1)).alias("tested_days"),
+        F.count_if(new > F.col("initial_margin")).alias("raises"),
+        F.count_if(new < F.col("initial_margin")).alias("cuts"),
+    )

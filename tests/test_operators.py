@@ -15,7 +15,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marginwatch.operators import add_rolling_vol, asof_join, asof_nearest, first_by, fit_lines, last_by, latest_by, top_k
+from marginwatch.operators import (
+    add_rolling_vol, asof_join, asof_nearest, first_by, fit_lines, last_by, latest_by, line_moments, lines_from_moments, merge_moments, running_lines, top_k,
+)
 
 D = dt.date
 
@@ -183,3 +185,21 @@ def test_rolling_vol_matches_pandas(spark):
                 assert val is None, (name, k, i, val)
             else:
                 assert val is not None and math.isclose(val, exp, rel_tol=1e-6), (name, k, i, val, exp)
+
+
+def test_lines_take_in_more_points_and_are_known_at_each_time(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("abc"), t // 3, 1e3 + 9 * rng.random(), rng.gauss(0, 50)) for t in range(300)] + [("one", 1, 3.0, 4.0), ("flat", 2, 3.0, 4.0), ("flat", 90, 3.0, 5.0)]
+    points = spark.createDataFrame(rows, "k string, t int, x double, y double")
+
+    def lines(df) -> dict:
+        return {r["k"]: (r["n"], *(None if v is None else pytest.approx(v, rel=1e-9) for v in (r["intercept"], r["slope"]))) for r in df.collect()}
+
+    early, late = (line_moments(points.where(side), ["k"], "y", "x") for side in ("t < 60", "t >= 60"))
+    whole = fit_lines(points, ["k"], "y", "x", 3)
+    assert lines(lines_from_moments(merge_moments(early, late, ["k"]), ["k"], 3)) == {r["k"]: (r["n"], r["intercept"], r["slope"]) for r in whole.collect()}
+    running = running_lines(points, ["k"], "t", "y", "x", 3)
+    for t in (0, 40, 99):
+        then = running.where(f"t <= {t}").groupBy("k").agg(F.max_by(F.struct("n", "intercept", "slope"), "t").alias("line")).select("k", "line.*")
+        want = fit_lines(points.where(f"t <= {t}"), ["k"], "y", "x", 3)
+        assert lines(then) == {r["k"]: (r["n"], r["intercept"], r["slope"]) for r in want.collect()}

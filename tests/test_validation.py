@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginwatch import jobs
 from marginwatch.plans import notices
 from marginwatch.plans.refresh import changed_days
-from marginwatch.plans.validation import backtest_margin_model, margin_coverage, margin_surges
+from marginwatch.plans.validation import backtest_margin_model, gap_before_changes, margin_coverage, margin_surges
 from marginwatch.sources.schemas import MARKETS
 
 
@@ -89,3 +89,22 @@ def test_fit_summary_has_the_lines_of_the_refit(spark, sf001):
     fits = jobs.fit_contract_models(spark, sf001, 60)
     assert got.count() == 2 * fits.count() > 0
     assert got.where("win = 60").select(*fits.columns).exceptAll(fits).isEmpty()
+
+
+def test_gap_before_changes(spark):
+    margins = [("KC", 1, jan(d), 100 if d < 10 else 80) for d in range(4, 14)]
+    margin_var = spark.createDataFrame(margins, "market string, tier int, date date, initial_margin long")
+    notices_ = [("KC", 1, jan(1), 100.2), ("KC", 1, jan(6), 99.8), ("KC", 1, jan(8), None), ("KC", 1, jan(10), 80.0), ("KC", 1, jan(13), 90.0)]
+    dedup = spark.createDataFrame(notices_, "market string, tier int, eff_date date, initial_margin double")
+    # The line is 10 + 10 x from the third event on.
+    events = [("KC", 1, jan(1), 20.0, 1.0), ("KC", 1, jan(2), 30.0, 2.0), ("KC", 1, jan(5), 40.0, 3.0), ("KC", 1, jan(12), 900.0, 3.0)]
+    training = spark.createDataFrame(events, "market string, tier int, eff_date date, initial_margin double, var_daily double")
+    series = spark.createDataFrame([("KC", jan(d), None if d == 7 else 8.5 if d < 10 else 40.0) for d in range(4, 14)], "market string, date date, var_daily double")
+    got = gap_before_changes(margin_var, dedup, training, series, horizon=3).orderBy("band")
+    # Days 5, 6, 8 and 9 lie 5 % above the model, and only from the 7th on is the cut of the 10th near.
+    assert [tuple(r) for r in got.collect()] == [("KC", -100, 1, 1, 0), ("KC", 0, 4, 0, 2)]
+
+
+def test_gaps_use_the_lines_of_the_refit(spark, sf001):
+    bands = jobs.gap_before_changes(spark, sf001)
+    assert bands.count() > 0 and bands.where("raises + cuts > tested_days or band % 10 != 0").isEmpty()
