@@ -1,11 +1,12 @@
 """Removing passages that an earlier document has: suffixes sorted deep and shallow.
 
-Every string of 50 bytes is filed under an anchor, its 16 bytes with the smallest hash, so
-equal strings meet under the same anchor, and only anchors that several documents have are
-followed up.  Under each, unless it is very frequent, the suffixes that begin such strings are sorted: a multikey
-quicksort by eight bytes at a time to a shallow depth, then blind tries, which look only at
-the byte where a group first differs, for the long common prefixes that remain.  Strings under
-a very frequent anchor are grouped by their own hash instead, so that many tasks share them.
+Every string of 50 bytes is filed under an anchor, its 24 bytes with the smallest hash, so
+equal strings meet under the same anchor.  Anchors are sent packed, and only those that
+several documents have are followed up.  Under each, the suffixes that begin such strings are
+sorted: a multikey quicksort by eight bytes at a time to a shallow depth, then blind tries,
+which look only at the byte where a group first differs, for the long common prefixes that
+remain.  An anchor that very many passages have is too much for one task; strings under it
+are grouped by their own hash instead, so that many tasks share them.
 """
 
 from __future__ import annotations
@@ -22,37 +23,148 @@ from marginwatch.llm.words import CODES, mixed, text_bytes
 from marginwatch.sources.store import materialize
 
 # Bytes of a string, of an anchor, and those sorted before the tries take over.
-STRING, ANCHOR, SHALLOW = 50, 16, 16
-# Distinct passages under one anchor from which on they are not sorted by a single task.
+STRING, ANCHOR, SHALLOW = 50, 24, 16
+# Bits of an anchor's hash that are kept; texts whose anchors agree by chance are told apart later.
+ANCHOR_BITS = 48
+# Strings in one passage at most, so that text repeating itself gives many equal short ones.
+LONGEST = 64
+# Passages under one anchor from which on a single task does not sort them.
 FREQUENT = 5_000
+# Bytes of text whose anchors are hashed, sent and compared together.
+STEP, BLOCK, CELL = 1 << 20, 1 << 25, 1 << 26
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
     """For each string of ``data``, the hash of its anchor."""
-    codes, n = CODES[data], len(data) - ANCHOR + 1
-    grams = np.zeros(n, np.uint64)
-    for i in range(ANCHOR):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + n]
-    low, width, span = mixed(grams), 1, STRING - ANCHOR + 1
+    grams, width, parts, at = CODES[data], 1, [], 0
+    while width <= ANCHOR:  # hashes of 1, 2, 4 ... bytes; an anchor is made of some of them
+        if ANCHOR & width:
+            parts.append((at, grams))
+            at += width
+        grams = grams[:-width] * CODES[width] + grams[width:]
+        width *= 2
+    n = len(data) - ANCHOR + 1
+    low = mixed(sum(mixed(part[i : i + n] + np.uint64(i)) for i, part in parts))
+    width, span = 1, STRING - ANCHOR + 1
     while 2 * width <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     return np.minimum(low[: len(low) - (span - width)], low[span - width :]) if span > width else low
 
 
-def anchors_by_text(docs: DataFrame) -> DataFrame:
-    """The distinct anchors of each document: anchor, doc_id."""
+def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with one anchor: first string, how many, anchor, index of the text.
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``offsets`` are where the texts begin and end in ``data``; no string crosses them.
+    """
+    n = len(data) - STRING + 1
+    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a in range(0, n, STEP):
+        found = anchors(data[a : min(a + STEP, n) + STRING - 1])
+        new = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+        starts.append(new + a)
+        keys.append((found[new] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64))
+    starts, keys = np.concatenate(starts), np.concatenate(keys)
+    ends = np.maximum(offsets[1:] - STRING + 1, offsets[:-1])
+    bounds = np.unique(np.concatenate((starts, offsets, ends)))
+    first, size = bounds[:-1], np.diff(bounds)
+    own = np.searchsorted(offsets, first, "right") - 1
+    inside = first < ends[own]
+    first, size, own = first[inside], size[inside], own[inside]
+    pieces = -(-size // LONGEST)
+    skipped = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * LONGEST
+    left = np.repeat(size, pieces) - skipped
+    key = np.repeat(keys[np.searchsorted(starts, first, "right") - 1], pieces) if len(first) else np.zeros(0, np.int64)
+    return np.repeat(first, pieces) + skipped, np.minimum(left, LONGEST), key, np.repeat(own, pieces)
+
+
+def _packed(numbers: np.ndarray, width: int) -> bytes:
+    """The ``width`` low bytes of each number, all lowest ones first, as they compress well so."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _unpacked(packed: list[bytes], width: int) -> np.ndarray:
+    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T for p in packed]
+    numbers = np.zeros((sum(len(p) for p in parts), 8), np.uint8)
+    if parts:
+        numbers[:, :width] = np.concatenate(parts)
+    return numbers.view(np.int64).ravel()
+
+
+def _in_several(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both sorted by key, the first place of each key, and whether more than one document has it."""
+    order = np.argsort(keys)
+    keys, docs = keys[order], docs[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    several = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first) if len(first) else np.zeros(0, bool)
+    return keys, docs, first, several
+
+
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """The anchors of each document that others have too: doc_id, anchors (8 bytes each), in several rows.
+
+    A block of texts sends each of its anchors once, to the cell that compares them.  Those
+    that two texts of the block have are settled there, so an anchor that every text has is
+    never gathered in one place.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(4, int(size // CELL).bit_length())
+    width, kind = ANCHOR_BITS // 8, texts.schema["doc_id"].dataType.simpleString()
+
+    def sent(keys: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
+        key, doc, first, several = _in_several(np.concatenate(keys), np.concatenate(docs))
+        settled = np.repeat(several, np.diff(first, append=len(key)))
+        cuts = np.searchsorted(key[first], np.arange((1 << bits) + 1) << (ANCHOR_BITS - bits))
+        rows = [(cell, False, _packed(key[first[a:b]], width), _packed(doc[first[a:b]], 8)) for cell, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        key, doc = key[settled], doc[settled]
+        order = np.argsort(doc)
+        for a in range(0, len(order), 1 << 16):
+            part = order[a : a + (1 << 16)]
+            rows.append((int(doc[part[0]]) % (1 << bits), True, _packed(key[part], width), _packed(doc[part], 8)))
+        kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["cell", "settled", "keys", "docs"])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs, held = [], [], 0
         for batch in (whole.slice(a, 500) for whole in batches for a in range(0, len(whole), 500)):
             data, offsets = text_bytes(batch.column(1))
-            # Neighbouring strings mostly share their anchor, so runs of one are dropped before sorting.
-            runs = (anchors(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()))
-            found = [np.unique(run[np.append(True, run[1:] != run[:-1])]) for run in runs]
-            own = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(pa.array(own))], ["anchor", "doc_id"])
+            _, _, key, own = anchor_runs(data, offsets)
+            keys.append(key)
+            docs.append(batch.column(0).to_numpy().astype(np.int64)[own])
+            held += len(data)
+            if held >= BLOCK:
+                yield sent(keys, docs)
+                keys, docs, held = [], [], 0
+        if keys:
+            yield sent(keys, docs)
+
+    def answer(rows: list[tuple[bool, bytes, bytes]]) -> pa.RecordBatch:
+        keys, docs = ([_unpacked([r[i] for r in rows if r[0] is settled], w) for settled in (False, True)] for i, w in ((1, width), (2, 8)))
+        key, doc, first, several = _in_several(keys[0], docs[0])
+        held = np.repeat(several, np.diff(first, append=len(key)))
+        key, doc = np.concatenate((key[held], keys[1])), np.concatenate((doc[held], docs[1]))
+        order = np.argsort(doc)
+        key, doc = key[order], doc[order]
+        new = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
+        offsets = pa.py_buffer((np.append(new, len(doc)) * 8).astype(np.int32))
+        lists = pa.Array.from_buffers(pa.binary(), len(new), [None, offsets, pa.py_buffer(key)])
+        return pa.RecordBatch.from_arrays([pa.array(doc[new]).cast(texts_type), lists], ["doc_id", "anchors"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, current = [], None
+        for batch in batches:
+            for cell, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if cell != current and rows:
+                    yield answer(rows)
+                    rows = []
+                current = cell
+                rows.append(row)
+        if rows:
+            yield answer(rows)
 
-    return docs.where(F.octet_length("text") >= STRING).mapInArrow(of_batches, f"anchor long, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
+    texts_type = {"tinyint": pa.int8(), "smallint": pa.int16(), "int": pa.int32()}.get(kind, pa.int64())
+    filed = texts.mapInArrow(file, "cell int, settled boolean, keys binary, docs binary")
+    return filed.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, f"doc_id {kind}, anchors binary")
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -63,19 +175,19 @@ def passages(docs: DataFrame) -> DataFrame:
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(a, 200) for whole in batches for a in range(0, len(whole), 200)):
+        for batch in (whole.slice(a, 500) for whole in batches for a in range(0, len(whole), 500)):
             data, offsets = text_bytes(batch.column(1))
-            keys, parts, own, starts = [], [], [], []
-            for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                found, text = anchors(data[a:b]), data[a:b].tobytes()
-                first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-                last = np.append(first[1:], len(found))
-                held = np.isin(found[first], batch.column(2)[i].values.to_numpy().view(np.uint64))
-                keys.append(found[first][held])
-                parts += [text[x : y + STRING - 1] for x, y in zip(first[held].tolist(), last[held].tolist())]
-                starts.append(first[held])
-                own.append(np.full(int(held.sum()), i))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(parts, pa.binary()), batch.column(0).take(pa.array(np.concatenate(own))), pa.array(np.concatenate(starts), pa.int64())], ["anchor", "passage", "doc_id", "start"])
+            first, n, key, own = anchor_runs(data, offsets)
+            # An anchor and the number of the text that has it, in one number.
+            shared = [np.frombuffer(b"".join(parts), np.int64) | (i << ANCHOR_BITS) for i, parts in enumerate(batch.column(2).to_pylist())]
+            held = np.flatnonzero(np.isin(own << ANCHOR_BITS | key, np.concatenate(shared)))
+            for a in range(0, len(held), 50_000):
+                part = held[a : a + 50_000]
+                size = n[part] + STRING - 1
+                ends = np.cumsum(size)
+                taken = data[np.arange(ends[-1]) + np.repeat(first[part] - (ends - size), size)]
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(taken)])
+                yield pa.RecordBatch.from_arrays([pa.array(key[part]), texts, batch.column(0).take(pa.array(own[part])), pa.array(first[part] - offsets[own[part]])], ["anchor", "passage", "doc_id", "start"])
 
     return docs.mapInArrow(of_batches, f"anchor long, passage binary, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long")
 
@@ -111,63 +223,89 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> tu
     return order, group
 
 
-def first_owners(passages: DataFrame) -> DataFrame:
-    """For each distinct passage (anchor, key, owner, passage), the smallest owner of each of its strings."""
-    frequent = passages.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor")
-    frequent = materialize(frequent, "frequent_anchors")
-    if frequent.isEmpty():
-        return sorted_owners(passages)
-    return sorted_owners(passages.join(frequent, "anchor", "left_anti")).union(hashed_owners(passages.join(frequent, "anchor", "left_semi")))
+def _late_runs(late: np.ndarray, counts: np.ndarray, doc_ids: pa.Array, starts: np.ndarray) -> pa.RecordBatch:
+    """Runs of the ``late`` strings, of which each passage has ``counts``: doc_id, start and n."""
+    row, at = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+    joined = late[1:] & late[:-1] & (row[1:] == row[:-1])
+    first = np.flatnonzero(late & ~np.concatenate(([False], joined)))
+    last = np.flatnonzero(late & ~np.concatenate((joined, [False])))
+    own = row[first]
+    return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(own)), pa.array(starts[own] + first - at[own]), pa.array(last - first + 1)], ["doc_id", "start", "n"])
+
 
+def sorted_repeats(passages: DataFrame) -> DataFrame:
+    """The strings of ``passages`` that a smaller doc_id has too, as runs (doc_id, start, n).
+
+    All passages under an anchor are sorted by one task.
+    """
 
-def hashed_owners(passages: DataFrame) -> DataFrame:
-    """The same as :func:`first_owners`, with the strings dealt by their hashes, 128 bits together."""
+    def sort(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        anchor, passage, doc_id, start = (pa.concat_arrays([p.column(i) for p in parts]) for i in range(4))
+        data, offsets = text_bytes(passage)
+        counts = np.diff(offsets) - STRING + 1
+        starts = np.arange(counts.sum()) + np.repeat(offsets[:-1] - (np.cumsum(counts) - counts), counts)
+        order, group = equal_strings(data, starts, np.repeat(np.cumsum(np.diff(anchor.to_numpy(), prepend=-1) != 0), counts))
+        owner = np.repeat(doc_id.to_numpy(), counts)[order]
+        late = np.empty(len(order), bool)
+        late[order] = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))[group] < owner
+        return _late_runs(late, counts, doc_id, start.to_numpy())
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in (whole.slice(a, 4_000) for whole in batches for a in range(0, len(whole), 4_000)):
+            anchor = batch.column(0).to_numpy()
+            if held and held[-1].column(0)[-1].as_py() != anchor[0]:
+                yield sort(held)
+                held = []
+            cut = int(np.searchsorted(anchor, anchor[-1]))
+            if cut:
+                yield sort([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield sort(held)
+
+    kind = passages.schema["doc_id"].dataType.simpleString()
+    dealt = passages.select("anchor", "passage", "doc_id", "start").repartition("anchor").sortWithinPartitions("anchor")
+    return dealt.mapInArrow(of_batches, f"doc_id {kind}, start long, n long")
+
+
+def hashed_repeats(passages: DataFrame) -> DataFrame:
+    """The same as :func:`sorted_repeats`, with the strings dealt by their hashes, 128 bits together.
+
+    Equal passages are reduced to one before their strings are taken apart.
+    """
 
     def hashes(i: Column) -> Column:
         string = F.substring("passage", i + 1, F.lit(STRING))
         return F.struct(F.xxhash64(string).alias("high"), F.xxhash64(F.lit(1), string).alias("low"))
 
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(2)
+            counts = lists.value_lengths().to_numpy()
+            late = lists.flatten().to_numpy() < np.repeat(batch.column(0).to_numpy(), counts)
+            yield _late_runs(late, counts, batch.column(0), batch.column(1).to_numpy())
+
+    keyed = passages.withColumn("key", F.xxhash64("passage"))
+    distinct = keyed.groupBy("anchor", "key").agg(F.min("doc_id").alias("owner"), F.min("passage").alias("passage"))
     places = F.sequence(F.lit(0), F.octet_length("passage") - STRING)
-    strings = passages.select("anchor", "key", "owner", F.posexplode(F.transform(places, hashes)).alias("i", "string"))
-    strings = strings.select("anchor", "key", "owner", "i", "string.*")
+    strings = distinct.select("anchor", "key", "owner", F.posexplode(F.transform(places, hashes)).alias("i", "string"))
+    strings = materialize(strings.select("anchor", "key", "owner", "i", "string.*"), "frequent_strings")
     least = strings.groupBy("high", "low").agg(F.min("owner").alias("least"))
     listed = strings.drop("owner").join(least, ["high", "low"]).groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.struct("i", "least"))).alias("owners"))
-    return listed.select("anchor", "key", F.col("owners.least").alias("owners"))
-
-
-def sorted_owners(passages: DataFrame) -> DataFrame:
-    """The same as :func:`first_owners`, with the strings under an anchor sorted by one task."""
-    kind = passages.schema["owner"].dataType.simpleString()
-
-    def sort(keys: list[int], own_keys: list[int], parts: list[bytes], owners: list[int]) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(parts), np.uint8)
-        size = np.array([len(p) for p in parts])
-        counts, at = size - STRING + 1, np.cumsum(size) - size
-        ends = np.cumsum(counts)
-        starts = np.arange(ends[-1]) + np.repeat(at - (ends - counts), counts)
-        order, group = equal_strings(data, starts, np.repeat(np.unique(keys, return_inverse=True)[1], counts))
-        least = np.minimum.reduceat(np.repeat(np.array(owners, np.int64), counts)[order], np.flatnonzero(np.diff(group, prepend=-1)))
-        owner = np.empty(len(order), np.int64)
-        owner[order] = least[group]
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(owner))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(own_keys, pa.int64()), lists], ["anchor", "key", "owners"])
+    listed = materialize(listed.select("anchor", "key", F.col("owners.least").alias("owners")), "frequent_owners")
+    kind = passages.schema["doc_id"].dataType.simpleString()
+    held = keyed.drop("passage").join(listed, ["anchor", "key"]).select("doc_id", "start", "owners")
+    return held.mapInArrow(of_batches, f"doc_id {kind}, start long, n long")
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, own_keys, parts, owners = [], [], [], []
-        for batch in batches:
-            for key, own_key, part, owner in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(parts) >= 20_000 and key != keys[-1]:
-                    yield sort(keys, own_keys, parts, owners)
-                    keys, own_keys, parts, owners = [], [], [], []
-                keys.append(key)
-                own_keys.append(own_key)
-                parts.append(part)
-                owners.append(owner)
-        if parts:
-            yield sort(keys, own_keys, parts, owners)
 
-    dealt = passages.select("anchor", "key", "passage", "owner").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(of_batches, f"anchor long, key long, owners array<{kind}>")
+def repeated_strings(passages: DataFrame) -> DataFrame:
+    """The strings of ``passages`` that a document with a smaller doc_id has too: doc_id, start, n."""
+    frequent = materialize(passages.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor"), "frequent_anchors")
+    if frequent.isEmpty():
+        return sorted_repeats(passages)
+    return sorted_repeats(passages.join(frequent, "anchor", "left_anti")).union(hashed_repeats(passages.join(frequent, "anchor", "left_semi")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -177,36 +315,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     byte goes that is covered by a 50-byte string which also starts in a document with a
     smaller id, judged on the texts as given.  Null texts count as empty, and texts under 50
     bytes stay whole.  Rows without an id stay whole too and remove nothing; rows that repeat
-    an id don't remove each other's text.  Other columns are ignored.
+    an id don't remove each other's text.  Ids are whole numbers.  Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    filed = anchors_by_text(texts.where(F.col("doc_id").isNotNull()))
-    shared = filed.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    wanted = materialize(filed.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "anchors")
-    long_texts = texts.where(F.octet_length("text") >= STRING)
-    found = passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared"))
-
-    # Passages are known by anchor and hash, 128 bits together, so their bytes move once.
-    found = materialize(found.withColumn("key", F.xxhash64("passage")), "passages")
-    distinct = found.groupBy("anchor", "key").agg(F.min("doc_id").alias("owner"), F.min("passage").alias("passage"))
-    owners = materialize(first_owners(distinct), "owners")
-    held = found.drop("passage").join(owners, ["anchor", "key"])
-    late = F.filter(F.transform("owners", lambda o, i: F.when(o < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    late = held.select("doc_id", late.alias("at")).where(F.size("at") > 0)
-    gone = late.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("gone"))
+    long_texts = texts.where((F.octet_length("text") >= STRING) & F.col("doc_id").isNotNull())
+    # Written first, so that the planner knows its size and moves the texts only if it is large.
+    wanted = materialize(shared_anchors(long_texts).groupBy("doc_id").agg(F.collect_list("anchors").alias("shared")), "anchors")
+    found = materialize(passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared")), "passages")
+    late = repeated_strings(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("gone"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, runs in zip(batch.column(1), batch.column(2)):
                 data = text.as_buffer().to_pybytes()
-                removed = np.zeros(len(data) + 1, np.int64)
-                if starts.is_valid:
-                    at = np.unique(starts.values.to_numpy())
-                    at = at[at <= len(data) - STRING]
-                    removed[at] += 1
-                    removed[at + STRING] -= 1
-                removed = np.cumsum(removed)[:-1] > 0
+                depth = np.zeros(len(data) + 1, np.int64)
+                if runs.is_valid:
+                    start, n = (runs.values.field(c).to_numpy() for c in ("start", "n"))
+                    fits = start <= len(data) - STRING
+                    np.add.at(depth, start[fits], 1)
+                    np.add.at(depth, np.minimum((start + n)[fits] + STRING - 1, len(data)), -1)
+                removed = np.cumsum(depth)[:-1] > 0
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
                 spans = int(np.count_nonzero(removed[1:] & ~removed[:-1]) + (len(data) > 0 and removed[0]))
                 rows.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
@@ -214,4 +343,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(gone, "doc_id", "left").mapInArrow(of_batches, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return texts.join(late, "doc_id", "left").mapInArrow(of_batches, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -127,6 +127,20 @@ def test_repeated_passages_with_frequent_anchor(spark, docs, rows, none, monkeyp
     test_repeated_passages(docs, rows, none)
 
 
+def test_passages_of_one_character(spark):
+    # Long runs of one character, which have one anchor throughout.
+    made = spark.createDataFrame([(1, "a" * 2_000_000), (2, "b" + "a" * 2_000_000), (3, "a" * 49)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"]) for r in repeated_text.remove_repeats(made).drop("kept").collect()}
+    assert got == {1: (2_000_000, 0, 0), 2: (2_000_001, 2_000_000, 1), 3: (49, 0, 0)}
+
+
+def test_repeated_passages_in_one_or_many_blocks(docs, rows, none, monkeypatch):
+    test_repeated_passages(docs.coalesce(1), rows, none)
+    monkeypatch.setattr(repeated_text, "BLOCK", 1)
+    monkeypatch.setattr(repeated_text, "CELL", 100)
+    test_repeated_passages(docs, rows, none)
+
+
 def test_packing(docs, rows, none):
     from tokenizers import Tokenizer
 
