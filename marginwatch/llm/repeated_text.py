@@ -31,7 +31,7 @@ LONGEST = 64
 # Passages under one anchor from which on a single task does not sort them.
 FREQUENT = 5_000
 # Bytes of text whose anchors are hashed, sent and compared together.
-STEP, BLOCK, CELL = 1 << 20, 1 << 25, 1 << 26
+STEP, BLOCK, CELL = 1 << 20, 1 << 23, 1 << 25
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
@@ -63,7 +63,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         found = anchors(data[a : min(a + STEP, n) + STRING - 1])
         new = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
         starts.append(new + a)
-        keys.append((found[new] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64))
+        # The smallest of many hashes is a low number, so it is mixed again to spread evenly.
+        keys.append((mixed(found[new]) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64))
     starts, keys = np.concatenate(starts), np.concatenate(keys)
     ends = np.maximum(offsets[1:] - STRING + 1, offsets[:-1])
     bounds = np.unique(np.concatenate((starts, offsets, ends)))
@@ -83,8 +84,8 @@ def _packed(numbers: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def _unpacked(packed: list[bytes], width: int) -> np.ndarray:
-    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T for p in packed]
+def _unpacked(packed: list[pa.Scalar], width: int) -> np.ndarray:
+    parts = [np.frombuffer(p.as_buffer(), np.uint8).reshape(width, -1).T for p in packed]
     numbers = np.zeros((sum(len(p) for p in parts), 8), np.uint8)
     if parts:
         numbers[:, :width] = np.concatenate(parts)
@@ -118,9 +119,9 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
         rows = [(cell, False, _packed(key[first[a:b]], width), _packed(doc[first[a:b]], 8)) for cell, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
         key, doc = key[settled], doc[settled]
         order = np.argsort(doc)
-        for a in range(0, len(order), 1 << 16):
-            part = order[a : a + (1 << 16)]
-            rows.append((int(doc[part[0]]) % (1 << bits), True, _packed(key[part], width), _packed(doc[part], 8)))
+        for a in range(0, len(order), 1 << 14):
+            part = order[a : a + (1 << 14)]
+            rows.append((int(mixed(doc[part[:1]].view(np.uint64))[0] >> np.uint64(64 - bits)), True, _packed(key[part], width), _packed(doc[part], 8)))
         kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["cell", "settled", "keys", "docs"])
 
@@ -138,7 +139,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
         if keys:
             yield sent(keys, docs)
 
-    def answer(rows: list[tuple[bool, bytes, bytes]]) -> pa.RecordBatch:
+    def answer(rows: list[tuple[bool, pa.Scalar, pa.Scalar]]) -> pa.RecordBatch:
         keys, docs = ([_unpacked([r[i] for r in rows if r[0] is settled], w) for settled in (False, True)] for i, w in ((1, width), (2, 8)))
         key, doc, first, several = _in_several(keys[0], docs[0])
         held = np.repeat(several, np.diff(first, append=len(key)))
@@ -153,7 +154,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, current = [], None
         for batch in batches:
-            for cell, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            for cell, *row in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:]):
                 if cell != current and rows:
                     yield answer(rows)
                     rows = []
@@ -164,7 +165,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
 
     texts_type = {"tinyint": pa.int8(), "smallint": pa.int16(), "int": pa.int32()}.get(kind, pa.int64())
     filed = texts.mapInArrow(file, "cell int, settled boolean, keys binary, docs binary")
-    return filed.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, f"doc_id {kind}, anchors binary")
+    return filed.repartition(1 << min(bits + 2, 15), "cell").sortWithinPartitions("cell").mapInArrow(compare, f"doc_id {kind}, anchors binary")
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -236,11 +237,19 @@ def _late_runs(late: np.ndarray, counts: np.ndarray, doc_ids: pa.Array, starts:
 def sorted_repeats(passages: DataFrame) -> DataFrame:
     """The strings of ``passages`` that a smaller doc_id has too, as runs (doc_id, start, n).
 
-    All passages under an anchor are sorted by one task.
+    All passages under an anchor are sorted by one task.  Where several documents have the
+    same passage, only that of the first one needs sorting: the others repeat it whole.
     """
 
-    def sort(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        anchor, passage, doc_id, start = (pa.concat_arrays([p.column(i) for p in parts]) for i in range(4))
+    def sort(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        same, doc = merged.column(1).dictionary_encode().indices.to_numpy(), merged.column(2).to_numpy()
+        least = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, same, doc)
+        later = doc > least[same]
+        whole = merged.filter(pa.array(later))
+        yield pa.RecordBatch.from_arrays([whole.column(2), whole.column(3), pa.array(np.diff(text_bytes(whole.column(1))[1]) - STRING + 1)], ["doc_id", "start", "n"])
+        anchor, passage, doc_id, start = merged.filter(pa.array(~later)).columns
         data, offsets = text_bytes(passage)
         counts = np.diff(offsets) - STRING + 1
         starts = np.arange(counts.sum()) + np.repeat(offsets[:-1] - (np.cumsum(counts) - counts), counts)
@@ -248,22 +257,22 @@ def sorted_repeats(passages: DataFrame) -> DataFrame:
         owner = np.repeat(doc_id.to_numpy(), counts)[order]
         late = np.empty(len(order), bool)
         late[order] = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))[group] < owner
-        return _late_runs(late, counts, doc_id, start.to_numpy())
+        yield _late_runs(late, counts, doc_id, start.to_numpy())
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in (whole.slice(a, 4_000) for whole in batches for a in range(0, len(whole), 4_000)):
             anchor = batch.column(0).to_numpy()
             if held and held[-1].column(0)[-1].as_py() != anchor[0]:
-                yield sort(held)
+                yield from sort(held)
                 held = []
             cut = int(np.searchsorted(anchor, anchor[-1]))
             if cut:
-                yield sort([*held, batch.slice(0, cut)])
+                yield from sort([*held, batch.slice(0, cut)])
                 held = []
             held.append(batch.slice(cut))
         if held:
-            yield sort(held)
+            yield from sort(held)
 
     kind = passages.schema["doc_id"].dataType.simpleString()
     dealt = passages.select("anchor", "passage", "doc_id", "start").repartition("anchor").sortWithinPartitions("anchor")
