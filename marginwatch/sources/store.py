@@ -33,18 +33,19 @@ def work_root(spark: SparkSession) -> str:
     return f"{d.rstrip('/')}/marginwatch"
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared work root and read it back.
 
     Used for derived tables that several branches of a plan read, so they are neither
     recomputed per branch nor rebuilt from the raw inputs after a lost executor.  A
     written table is computed exactly once (a reliable RDD checkpoint runs its plan a
     second time to write the files), and readers of it get column pruning and filter
-    pushdown.  Each call writes a new folder, so nothing is overwritten.
+    pushdown.  Each call writes a new folder, so nothing is overwritten.  Without
+    ``compression`` the files use the session's codec.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/materialized/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
