@@ -1,6 +1,6 @@
 """Removing passages that an earlier document has: suffixes sorted deep and shallow.
 
-Every string of 50 bytes is filed under an anchor, its 24 bytes with the smallest hash, so
+Every string of 50 bytes is filed under an anchor, its 16 bytes with the smallest hash, so
 equal strings meet under the same anchor.  Anchors are sent packed, and only those that
 several documents have are followed up.  Under each, the suffixes that begin such strings are
 sorted: a multikey quicksort by eight bytes at a time to a shallow depth, then blind tries,
@@ -23,7 +23,7 @@ from marginwatch.llm.words import CODES, mixed, text_bytes
 from marginwatch.sources.store import materialize
 
 # Bytes of a string, of an anchor, and those sorted before the tries take over.
-STRING, ANCHOR, SHALLOW = 50, 24, 16
+STRING, ANCHOR, SHALLOW = 50, 16, 16
 # Bits of an anchor's hash that are kept; texts whose anchors agree by chance are told apart later.
 ANCHOR_BITS = 48
 # Strings in one passage at most, so that text repeating itself gives many equal short ones.
@@ -317,6 +317,42 @@ def repeated_strings(passages: DataFrame) -> DataFrame:
     return sorted_repeats(passages.join(frequent, "anchor", "left_anti")).union(hashed_repeats(passages.join(frequent, "anchor", "left_semi")))
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text an earlier one has: doc_id, start and n, one run of all strings.
+
+    They need not be searched for passages.  Documents that repeat an id are left to the search.
+    """
+    hashes = F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low")
+    hashed = materialize(texts.select("doc_id", *hashes, F.octet_length("text").cast("long").alias("size")), "text_hashes")
+    repeated = hashed.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    by_id = hashed.join(repeated, ["high", "low"], "left").groupBy("doc_id")
+    found = by_id.agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("first") < F.col("doc_id")).alias("later"), F.max("size").alias("size"))
+    return found.where("rows = 1 and later").select("doc_id", F.lit(0).cast("long").alias("start"), (F.col("size") - STRING + 1).alias("n"))
+
+
+def joined_runs(runs: DataFrame) -> DataFrame:
+    """``runs`` (doc_id, start, n) by document, those that touch made one: doc_id and gone."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            start, n = (lists.flatten().field(c).to_numpy() for c in ("start", "n"))
+            own = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            order = np.lexsort((start, own))
+            # Places in all documents one after the other, so that no run reaches into the next.
+            first, own = start[order] + (own[order] << 32), own[order]
+            last = np.maximum.accumulate(first + n[order])
+            new = np.flatnonzero(np.concatenate(([True], first[1:] > last[:-1])))
+            size = last[np.append(new[1:], len(first)) - 1] - first[new]
+            merged = pa.StructArray.from_arrays([pa.array(first[new] - (own[new] << 32)), pa.array(size)], ["start", "n"])
+            offsets = np.searchsorted(own[new], np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), merged)], ["doc_id", "gone"])
+
+    kind = runs.schema["doc_id"].dataType.simpleString()
+    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    return listed.mapInArrow(of_batches, f"doc_id {kind}, gone array<struct<start:long,n:long>>")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from each row of ``docs`` (doc_id, text) what a document with a smaller doc_id has too.
 
@@ -328,10 +364,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     long_texts = texts.where((F.octet_length("text") >= STRING) & F.col("doc_id").isNotNull())
-    # Written first, so that the planner knows its size and moves the texts only if it is large.
-    wanted = materialize(shared_anchors(long_texts).groupBy("doc_id").agg(F.collect_list("anchors").alias("shared")), "anchors")
-    found = materialize(passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared")), "passages")
-    late = repeated_strings(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("gone"))
+    # Small tables are written first, so that the planner knows their size and moves the texts only if they are large.
+    copies = materialize(later_copies(long_texts), "copies")
+    wanted = materialize(shared_anchors(long_texts.join(copies, "doc_id", "left_anti")).groupBy("doc_id").agg(F.collect_list("anchors").alias("shared")), "anchors")
+    found = materialize(passages(long_texts.join(wanted, "doc_id").select("doc_id", "text", "shared")), "passages", "zstd")
+    late = materialize(joined_runs(repeated_strings(found).union(copies)), "repeats")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
