@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.plans import accounts, currencies, landing, margins, notices, prices, refit, refresh, report, validation
+from marginwatch.sources.clustered import by_contract
 from marginwatch.sources.store import TableStore, materialize, work_root
 from marginwatch.sources.tables import RawTables, read_table
 
@@ -328,6 +329,17 @@ def asof_event_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.asof_event_var(_dedup(raw), _margin_var(raw))
 
 
+def event_var_from_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training set of the market model, matched with a margin_var that is stored by contract.
+
+    The stored rows are read where they lie; only the notices are shuffled.  Later runs over
+    new notices can read the same table.
+    """
+    raw = _raw(spark, data_dir)
+    table = by_contract(f"{new_store(spark).root}/margin_var_by_contract", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return margins.asof_event_var(table.gather(_dedup(raw)), table.write(_margin_var(raw)))
+
+
 def fit_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares line per market and model window."""
     raw = _raw(spark, data_dir)
