@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.functions import round_half_away
@@ -53,12 +53,16 @@ def margin_surges(margin_var: DataFrame, spans: Sequence[int] = SURGE_SPANS) ->
     """
     by_date = Window.partitionBy("market", "tier").orderBy("date")
     days = margin_var.where("initial_margin > 0 and var_60 > 0")
-    rises = {f"{c}_{s}": (F.col(c) / F.lag(c, s).over(by_date) - 1) * 100 for s in spans for c in ("initial_margin", "var_60")}
-    by_span = F.array(*[F.struct(F.lit(s).alias("span"), F.col(f"initial_margin_{s}").alias("margin"), F.col(f"var_60_{s}").alias("var")) for s in spans])
-    pairs = days.withColumns(rises).select("market", "tier", "date", F.inline(by_span)).where("margin is not null")
-    greatest = {c: F.max(F.struct(c, (-F.unix_date("date")).alias("day"))).alias(c) for c in ("margin", "var")}
-    found = pairs.groupBy("market", "tier", "span").agg(*greatest.values())
-    columns = [column for c in greatest for column in (F.col(f"{c}.{c}").alias(f"{c}_rise"), F.date_from_unix_date(-F.col(f"{c}.day")).alias(f"{c}_date"))]
+    changes = {f"{c}_{s}": (F.col(c) / F.lag(c, s).over(by_date) - 1) * 100 for s in spans for c in ("initial_margin", "var_60")}
+
+    def greatest(c: str, s: int) -> Column:
+        change = F.struct(F.col(f"{c}_{s}").alias("rise"), (-F.unix_date("date")).alias("day"))
+        return F.max(F.when(F.col(f"initial_margin_{s}").isNotNull(), change))
+
+    # All spans of a contract in one group: its days are in order already, so they are not sorted anew for each span.
+    by_span = F.array(*[F.struct(F.lit(s).alias("span"), greatest("initial_margin", s).alias("margin"), greatest("var_60", s).alias("var")) for s in spans])
+    found = days.withColumns(changes).groupBy("market", "tier").agg(by_span.alias("_spans")).select("market", "tier", F.inline("_spans")).where("margin is not null")
+    columns = [column for c in ("margin", "var") for column in (F.col(f"{c}.rise").alias(f"{c}_rise"), F.date_from_unix_date(-F.col(f"{c}.day")).alias(f"{c}_date"))]
     return found.select("market", "tier", "span", *columns)
 
 

@@ -33,6 +33,12 @@ def test_margin_surges(spark):
     assert got == [("KC", 1, 1, pytest.approx(100), jan(8), pytest.approx(0), jan(5)), ("KC", 1, 2, pytest.approx(50), jan(8), pytest.approx(-20), jan(5))]
 
 
+def test_margin_surges_sort_each_contract_once(spark):
+    table = spark.createDataFrame([("KC", 1, jan(2), 100, 50)], "market string, tier int, date date, initial_margin long, var_60 long")
+    plan = margin_surges(table, (1, 2, 9))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_missed_margins(spark):
     lines = [("a", 1, "02-JAN-24", "100", "90"), ("a", 2, "03-JAN-24", "n/a", "100"), ("a", 3, "04-JAN-24", "130", "120"),
              ("a", 4, "05-JAN-24", "140", "130"), ("a", 5, "08-JAN-24", "150", "145"), ("b", 1, "05-JAN-24", "145.0", "130"), ("b", 2, "09-JAN-24", "150", "n/a")]
