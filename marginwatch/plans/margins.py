@@ -26,10 +26,10 @@ MODEL_WINDOWS = (60, 120)
 def expand_contracts(prices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each price row once per contract tier of its market (inner join on market).
 
-    The contract list is small and derived, so the planner is left to broadcast it
-    once its size is measured at run time.
+    The contract list has a few rows per market and is broadcast; left to the planner,
+    the prices would be shuffled before the list's size is known.
     """
-    return prices.join(contracts.select("market", "tier", "contract"), "market")
+    return prices.join(F.broadcast(contracts.select("market", "tier", "contract")), "market")
 
 
 def asof_margin_in_force(expanded: DataFrame, dedup: DataFrame) -> DataFrame:
@@ -108,11 +108,11 @@ def score_blended_model(margin_var: DataFrame, models: DataFrame) -> DataFrame:
 
     ``raw_model_margin`` is unrounded; ``model_margin`` rounds it half to even.  NULL
     when a model, a coefficient or either VaR is missing; not floored at zero.  The
-    coefficient table has one row per market and is joined where the planner sees it
-    is small.
+    coefficient table has one row per market and is broadcast, so the rows of
+    ``margin_var`` stay where they are.
     """
     coef = _coefficients(models, MODEL_WINDOWS)
-    rows = margin_var.join(coef, "market", "left")
+    rows = margin_var.join(F.broadcast(coef), "market", "left")
     p60 = F.col("a60") + F.col("b60") * (F.col("var_60") / SQRT_TRADING_DAYS)
     p120 = F.col("a120") + F.col("b120") * (F.col("var_120") / SQRT_TRADING_DAYS)
     raw = (p60 + p120) / 2.0
