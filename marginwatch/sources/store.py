@@ -83,7 +83,7 @@ class TableStore:
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(path, compression="zstd")
         rows = int(obs.get.get("rows", 0))
         if require_rows and rows == 0:
             raise ValueError(f"the rebuild of {name!r} produced no rows; the current version is kept")
