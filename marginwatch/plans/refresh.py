@@ -73,8 +73,8 @@ def export_tables(store: TableStore, scanning: DataFrame, prices: DataFrame, mar
     per (table_name, year), read back from the new versions.
     """
     staged = [
-        store.stage(_year_of_file(scanning.select(MARGIN_SCANNING.fieldNames())), "margin_scanning", ["year"]),
-        store.stage(prices.select(PRICES.fieldNames()).withColumn("year", F.year("date")), "prices", ["year"]),
+        store.stage(_year_of_file(scanning.select(MARGIN_SCANNING.fieldNames())), "margin_scanning", ["year"], gather=False),
+        store.stage(prices.select(PRICES.fieldNames()).withColumn("year", F.year("date")), "prices", ["year"], gather=False),
         store.stage(margin_var.select(MARGIN_VAR.fieldNames()).withColumn("year", F.year("date")), "margin_var", ["year"],
                     sort_by=["date", "market", "contract"]),
     ]
@@ -129,7 +129,7 @@ def publish_margin_scanning(store: TableStore, scanning: DataFrame) -> DataFrame
 
 
 def _stage_margin_scanning(store: TableStore, scanning: DataFrame) -> tuple[str, str, str, int]:
-    staged = store.stage(_year_of_file(scanning), "margin_scanning", ["year"], require_rows=True)
+    staged = store.stage(_year_of_file(scanning), "margin_scanning", ["year"], require_rows=True, gather=False)
     log.info("margin_scanning: %d kept lines", staged[3])
     for r in notice_counts(_stage_read(store, staged, MARGIN_SCANNING)).collect():
         log.info("  %s tier %s: %d lines", r["market"], r["tier"], r["n"])
@@ -157,7 +157,7 @@ def _stage_prices(store: TableStore, history: DataFrame, full: bool) -> list[tup
         series = update_prices(before, merged, changed_closes(before, merged))
     else:
         series = with_volatility(align_price_series(merged))
-    return [closes, store.stage(series.withColumn("year", F.year("date")), "prices", ["year"])]
+    return [closes, store.stage(series.withColumn("year", F.year("date")), "prices", ["year"], gather=False)]
 
 
 def _stage_read(store: TableStore, staged: tuple[str, str, str, int], schema) -> DataFrame:

@@ -65,19 +65,20 @@ class TableStore:
         return f"{self.root}/_versions"
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-              require_rows: bool = False) -> StagedTable:
+              require_rows: bool = False, gather: bool = True) -> StagedTable:
         """Write ``df`` as a new, not yet visible version of ``name``.
 
         Returns (name, version, path, rows).  The row count is observed during the
         write, so it costs no extra pass.  With ``require_rows`` an empty result
-        raises before anything becomes visible.
+        raises before anything becomes visible.  Without ``gather`` the rows of a partition are
+        written where they lie: nothing is shuffled, but each task has a file for each of its partitions.
         """
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
         obs = Observation(f"rows_{name}_{version}")
         # Rows of one partition are gathered first, or every task would write a file for each;
         # a large partition is still spread over several tasks.
-        gathered = df.hint("rebalance", *partition_by) if partition_by else df
+        gathered = df.hint("rebalance", *partition_by) if partition_by and gather else df
         # Counted after the sort, whose sampling pass reads its input once more.
         out = df.orderBy(*sort_by) if sort_by else gathered
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")

@@ -69,3 +69,10 @@ def test_partitions_are_written_as_few_files(spark, store):
     path = store.publish(rows, "by_year", ["year"])
     assert len(spark.read.parquet(path).inputFiles()) <= 10
     assert store.read("by_year").count() == 40_000
+
+
+def test_rows_can_be_written_where_they_lie(spark, store):
+    rows = spark.range(0, 40, numPartitions=4).selectExpr("id", "id div 10 as year")
+    _, _, path, n = store.stage(rows, "by_year", ["year"], gather=False)
+    assert n == 40
+    assert len(spark.read.parquet(path).inputFiles()) == 4
