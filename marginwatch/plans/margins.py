@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.functions import SQRT_TRADING_DAYS, round_half_away, round_half_even
@@ -73,13 +73,20 @@ def asof_event_var(dedup: DataFrame, margin_var: DataFrame) -> DataFrame:
     date on or before its effective date.  Only after matching are rows kept that
     matched, have a positive rounded margin and both VaRs; an event never falls back
     to an earlier row.  Daily VaR is rounded half away from zero.
+
+    ``margin_var`` may also be rows per market, without a tier, as VaR is the same for all
+    contracts of a market; then fewer rows are moved.  A contract has no margin before its
+    first notice, so earlier days don't match.
     """
+    by = [k for k in ("market", "tier") if k in margin_var.columns]
     events = dedup.select(
         "market", "tier", F.col("eff_date").alias("event_date"),
         F.round("initial_margin", 0).alias("initial_margin"),
+        F.min("eff_date").over(Window.partitionBy("market", "tier")).alias("_first"),
     )
-    rows = margin_var.select("market", "tier", "date", "var_60", "var_120")
-    m = asof_join(events, rows, ["market", "tier"], "event_date", "date", ["var_60", "var_120"], match_col="matched_date")
+    rows = margin_var.select(*by, "date", "var_60", "var_120")
+    m = asof_join(events, rows, by, "event_date", "date", ["var_60", "var_120"], match_col="matched_date")
+    m = m.where(F.col("matched_date") >= F.col("_first"))
     m = m.where((F.col("initial_margin") > 0) & F.col("var_60").isNotNull() & F.col("var_120").isNotNull())
     return m.select(
         "market", "tier", "event_date", "matched_date", "initial_margin",
@@ -136,3 +143,13 @@ def build_model_margin(margin_var: DataFrame, dedup: DataFrame) -> DataFrame:
     models = fit_market_models(asof_event_var(dedup, margin_var))
     scored = score_blended_model(margin_var, models)
     return scored.drop("raw_model_margin")
+
+
+def margin_var_with_model(prices: DataFrame, dedup: DataFrame, markets: DataFrame) -> DataFrame:
+    """``build_model_margin`` of ``build_margin_var``, for a margin_var that is not stored in between.
+
+    The models are trained on the prices of each market, not on a second computation of margin_var.
+    """
+    per_market = with_lot_values(attach_lot_multiplier(prices, markets), MODEL_WINDOWS)
+    models = fit_market_models(asof_event_var(dedup, per_market))
+    return score_blended_model(build_margin_var(prices, dedup, markets), models).drop("raw_model_margin")

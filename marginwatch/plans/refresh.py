@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from marginwatch.functions import file_name_date, years_before
 from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
-from marginwatch.plans.margins import build_margin_var, build_model_margin
+from marginwatch.plans.margins import build_margin_var, margin_var_with_model
 from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
 from marginwatch.plans.prices import align_price_series, changed_closes, delivered_closes, merge_closes, scan_price_history, update_prices, with_volatility
 from marginwatch.sources.notice_files import list_landed_files, read_notice_files
 from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRICES
-from marginwatch.sources.store import TableStore
+from marginwatch.sources.store import TableStore, materialize
 from marginwatch.sources.tables import RawTables, bounded_broadcast
 
 # Columns whose change makes a stored contract day a revised one.
@@ -195,8 +195,9 @@ def refresh_tables(store: TableStore, raw: RawTables, full: bool = False, years:
         prices = _stage_read(store, staged[-1], PRICES)
     staged.append(scanning_v)
 
-    dedup = dedup_from_digest(notice_digest(scanning), strict=strict)
-    margin_var = build_model_margin(build_margin_var(prices, dedup, raw.markets), dedup)
+    # Stored, as three branches of the plan read it and each would go through all lines.
+    dedup = dedup_from_digest(materialize(notice_digest(scanning), "notice_digest"), strict=strict)
+    margin_var = margin_var_with_model(prices, dedup, raw.markets)
     mv_v = store.stage(margin_var.select(MARGIN_VAR.fieldNames()).withColumn("year", F.year("date")), "margin_var", ["year"],
                        sort_by=["date", "market", "contract"], require_rows=True)
     staged.append(mv_v)
