@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginwatch import jobs
 from marginwatch.plans import refresh
 from marginwatch.sources.schemas import MARGIN_SCANNING, MARGIN_VAR, PRICES
-from marginwatch.sources.store import TableStore
+from marginwatch.sources.store import TableStore, materialize
 from tests.compare import mismatches
 
 
@@ -76,3 +76,11 @@ def test_rows_can_be_written_where_they_lie(spark, store):
     _, _, path, n = store.stage(rows, "by_year", ["year"], gather=False)
     assert n == 40
     assert len(spark.read.parquet(path).inputFiles()) == 4
+
+
+@pytest.mark.parametrize("job", ["export_tables"])
+def test_exported_margins_are_not_stored_twice(spark, store, sf001, monkeypatch, job):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name, **options: stored.append(name) or materialize(df, name, **options))
+    assert getattr(jobs, job)(spark, sf001, store).count() > 0
+    assert not {"margin_var", "model_margin_var"} & set(stored)
