@@ -78,7 +78,7 @@ def test_rows_can_be_written_where_they_lie(spark, store):
     assert len(spark.read.parquet(path).inputFiles()) == 4
 
 
-@pytest.mark.parametrize("job", ["export_tables"])
+@pytest.mark.parametrize("job", ["export_tables", "load_summary"])
 def test_exported_margins_are_not_stored_twice(spark, store, sf001, monkeypatch, job):
     stored = []
     monkeypatch.setattr(jobs, "materialize", lambda df, name, **options: stored.append(name) or materialize(df, name, **options))
