@@ -138,18 +138,26 @@ def latest_notices(typed: DataFrame) -> DataFrame:
     )
 
 
-def notice_digest(scanning: DataFrame) -> DataFrame:
+DIGEST_KEYS = ["market", "tier", "effective_date", "has_rate"]
+
+
+def notice_digest(scanning: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First publication of every distinct notice text, in one pass over the lines.
 
     One row per (market, tier, effective-date text, whether the rate is non-blank):
     the line with the smallest (source_file, line_no), with all its columns.  Both
     the batch notices and the report's first-published events derive from it, so
-    the raw lines are read and shuffled once, already collapsed map-side.
+    the raw lines are read and shuffled once, already collapsed map-side.  With ``by`` there
+    is a digest for each value of these columns; :func:`merge_digests` makes one of them.
     """
     rate = F.col("new_applied_margin_rate")
     rows = scanning.withColumn("has_rate", F.coalesce(rate != "", F.lit(False)))
-    keys = ["market", "tier", "effective_date", "has_rate"]
-    return first_by(rows, keys, ["source_file", "line_no"], DIGEST_COLUMNS)
+    return first_by(rows, [*DIGEST_KEYS, *by], ["source_file", "line_no"], DIGEST_COLUMNS)
+
+
+def merge_digests(digests: DataFrame) -> DataFrame:
+    """The digest of all lines from the digests of parts of them."""
+    return first_by(digests, DIGEST_KEYS, ["source_file", "line_no"], DIGEST_COLUMNS)
 
 
 def first_published_from_digest(digest: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marginwatch.functions import file_name_date, years_before
 from marginwatch.plans.landing import DEFAULT_AS_OF, notice_files
 from marginwatch.plans.margins import build_margin_var, margin_var_with_model
-from marginwatch.plans.notices import dedup_from_digest, normalise_notices, notice_counts, notice_digest
+from marginwatch.plans.notices import dedup_from_digest, merge_digests, normalise_notices, notice_counts, notice_digest
 from marginwatch.plans.prices import align_price_series, changed_closes, delivered_closes, merge_closes, scan_price_history, update_prices, with_volatility
 from marginwatch.sources.notice_files import list_landed_files, read_notice_files
 from marginwatch.sources.schemas import CLOSES, MARGIN_SCANNING, MARGIN_VAR, PRICES
@@ -223,22 +223,24 @@ def refresh_changes(store: TableStore, raw: RawTables, since: str) -> DataFrame:
     upserted into the same closes and margin_var is published again over all notice files.
     Late files and refetched old prices count by their arrival, not by their date; files
     missing from the landing listing count as there from the start.  VaR has to differ by
-    more than 1, since it is rounded.
+    more than 1, since it is rounded.  The notice lines are read once, for both tables.
     """
     moment = F.lit(f"{since}+00:00").cast("timestamp")
     there = F.coalesce(F.col("fetched_at") <= moment, F.lit(False))
     landed = raw.landed_files.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
-    late = landed.where(~F.coalesce(F.col("landed_at") <= moment, F.lit(False)))
-    old = _merge_margin_var(store, raw.vendor_quotes.where(there), raw.notice_lines.join(late, "source_file", "left_anti"), raw.markets)
-    new = _merge_margin_var(store, raw.vendor_quotes.where(~there), raw.notice_lines, raw.markets)
+    late = landed.select("source_file", (~F.coalesce(F.col("landed_at") <= moment, F.lit(False))).alias("late"))
+    lines = build_margin_scanning(raw.notice_lines, raw.markets).join(late, "source_file", "left").withColumn("late", F.coalesce("late", F.lit(False)))
+    digests = materialize(notice_digest(lines, by=["late"]), "notice_digests")
+    old = _merge_margin_var(store, raw.vendor_quotes.where(there), digests.where("not late"), raw.markets)
+    new = _merge_margin_var(store, raw.vendor_quotes.where(~there), merge_digests(digests), raw.markets)
     return changed_days(old, new)
 
 
-def _merge_margin_var(store: TableStore, quotes: DataFrame, lines: DataFrame, markets: DataFrame) -> DataFrame:
+def _merge_margin_var(store: TableStore, quotes: DataFrame, digest: DataFrame, markets: DataFrame) -> DataFrame:
     stored = store.read("closes", CLOSES) if store.exists("closes") else None
     store.publish(merge_closes(stored, delivered_closes(scan_price_history(quotes, markets))), "closes")
     prices = with_volatility(align_price_series(store.read("closes", CLOSES)))
-    dedup = dedup_from_digest(notice_digest(build_margin_scanning(lines, markets)))
+    dedup = dedup_from_digest(digest)
     path = store.publish(build_margin_var(prices, dedup, markets), "margin_var", sort_by=["date", "market", "contract"])
     return store.spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ import pytest
 
 from marginwatch import jobs
 from marginwatch.operators.rolling import add_rolling_vol
+from marginwatch.plans import refresh
 from marginwatch.plans.refresh import export_counts
 from marginwatch.sources.schemas import CLOSES, MARKETS
 from marginwatch.sources.store import TableStore
@@ -67,3 +68,10 @@ def test_streamed_market_without_index_closes_is_cleared(spark):
     withdrawn = [store.stage(spark.createDataFrame([("KC", day, None, 2.0, now, 2), ("SB", day, 1.0, 2.0, now, 1)], CLOSES), "closes")]
     refresh_margin_var(store, withdrawn, markets, table)
     assert [r["market"] for r in read_margin_var(spark, table).collect()] == ["SB"]
+
+
+def test_changes_read_the_notice_lines_once(spark, sf001, monkeypatch):
+    read, build = [], refresh.build_margin_scanning
+    monkeypatch.setattr(refresh, "build_margin_scanning", lambda *args: read.append(1) or build(*args))
+    assert jobs.refresh_changes(spark, sf001).columns[:4] == ["market", "tier", "date", "change"]
+    assert len(read) == 1
