@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.functions import SQRT_TRADING_DAYS, contract_code
@@ -26,6 +26,8 @@ REPORT_WINDOWS = (60, 90, 120)
 MIN_EVENTS = 3
 # Windows the report offers: 5 to 750 rows in steps of 5.
 SWEEP_WINDOWS = tuple(range(5, 751, 5))
+# Markets that one task of the sweep takes, on average.
+MARKETS_A_TASK = 50
 
 
 def _lots(markets: DataFrame) -> DataFrame:
@@ -122,12 +124,16 @@ def refit_window_sweep(prices: DataFrame, markets: DataFrame, first_published: D
     as-of match takes, for each event and window, the last day whose run reaches
     ``w``: one running ``last`` per window over the events and days of a market.
     Only matched (event, window) pairs are then priced, so the work is linear in
-    days times windows for the match and in events times windows for the rest.
+    days times windows for the match and in events times windows for the rest.  They
+    are priced from the days of their market, held as one array, and fitted where they
+    arise: the pairs, by far the most rows, are neither shuffled nor sorted.  The number of
+    tasks grows with the markets, so that the memory of a task does not.
     """
+    tasks = max(int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-markets.count() // MARKETS_A_TASK))
     events = valid_events(first_published).select("market", "tier", "eff_date", "initial_margin")
     order = Window.partitionBy("market").orderBy("date")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = prices.select("market", "date", "gsci_close", "flat_close").join(_lots(markets), "market")
+    base = prices.select("market", "date", "gsci_close", "flat_close").join(_lots(markets), "market").repartition(tasks, "market")
     base = base.withColumn("_r", log_return(F.col("gsci_close"), F.lag("gsci_close").over(order)))
     base = base.withColumn("idx", F.row_number().over(order)).withColumn("_rc", F.col("_r") - F.avg("_r").over(Window.partitionBy("market")))
     base = base.select(
@@ -141,23 +147,24 @@ def refit_window_sweep(prices: DataFrame, markets: DataFrame, first_published: D
                        F.lit(None).cast("int").alias("tier"), F.lit(None).cast("double").alias("initial_margin"))
     evs = events.select("market", F.col("eff_date").alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("int").alias("idx"),
                         F.lit(None).cast("long").alias("_reach"), "tier", "initial_margin")
-    u = days.unionByName(evs)
+    u = days.unionByName(evs).repartition(tasks, "market")
     frame = Window.partitionBy("market").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matches = F.array(*[
         F.struct(F.lit(w).alias("win"), F.last(F.when(F.col("_reach") >= w, F.col("idx")), ignorenulls=True).over(frame).alias("at"))
         for w in windows
     ])
-    pairs = (
-        u.select("market", "_side", "tier", "initial_margin", matches.alias("_m"))
-        .where(F.col("_side") == 1)
-        .select("market", "tier", "initial_margin", F.inline("_m"))
-        .where(F.col("at").isNotNull())
-    )
-    end = base.select("market", F.col("idx").alias("at"), "flat_close", "lot", F.col("s1").alias("e1"), F.col("s2").alias("e2"))
-    start = base.select("market", F.col("idx").alias("_from"), F.col("s1").alias("b1"), F.col("s2").alias("b2"))
-    priced = pairs.join(end, ["market", "at"]).withColumn("_from", F.col("at") - F.col("win")).join(start, ["market", "_from"])
-    d1 = F.col("e1") - F.col("b1")
-    d2 = F.col("e2") - F.col("b2")
+    matched = u.select("market", "_side", "tier", "initial_margin", matches.alias("_m")).where(F.col("_side") == 1)
+    by_market = base.groupBy("market").agg(F.sort_array(F.collect_list(F.struct("idx", "flat_close", "lot", "s1", "s2"))).alias("_days"))
+
+    def ends(match: Column) -> Column:
+        day = match["at"] - 1
+        return F.struct(match["win"].alias("win"), F.col("_days")[day].alias("end"), F.col("_days")[day - match["win"]].alias("start"))
+
+    found = F.filter("_m", lambda match: match["at"] > match["win"])
+    priced = matched.join(by_market, "market").select("market", "tier", "initial_margin", F.inline(F.transform(found, ends)))
+    priced = priced.select("market", "tier", "initial_margin", "win", "end.flat_close", "end.lot", "end.s1", "end.s2", F.col("start.s1").alias("b1"), F.col("start.s2").alias("b2"))
+    d1 = F.col("s1") - F.col("b1")
+    d2 = F.col("s2") - F.col("b2")
     var = F.greatest((d2 - d1 * d1 / F.col("win")) / (F.col("win") - 1), F.lit(0.0))
     rv = F.sqrt(var) * SQRT_TRADING_DAYS * 100.0
     training = priced.select("market", "tier", "win", "initial_margin",

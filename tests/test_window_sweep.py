@@ -4,12 +4,14 @@ as-of join per window) whose default window is checked against SQL elsewhere."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from marginwatch import jobs
+from marginwatch.plans import refit
 from tests.compare import mismatches
 from tests.conftest import data_root
 
@@ -39,3 +41,13 @@ def test_window_matches_single_fit(spark, sweep, w):
     assert got.columns == want.columns
     problems = mismatches([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-6)
     assert not problems, "\n".join(problems)
+
+
+def test_tasks_grow_with_the_markets(spark, monkeypatch):
+    # Markets, a price and a notice made up for the test.
+    monkeypatch.setattr(refit, "MARKETS_A_TASK", 2)
+    markets = spark.range(40).selectExpr("concat('M', id) as market", "10 as lot")
+    prices = spark.createDataFrame([("M1", dt.date(2024, 1, 2), 1.0, 2.0)], "market string, date date, gsci_close double, flat_close double")
+    published = spark.createDataFrame([("M1", 1, "02-JAN-24", "5")], "market string, tier int, effective_date string, new_applied_margin_rate string")
+    plan = refit.refit_window_sweep(prices, markets, published)._jdf.queryExecution().executedPlan().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan
