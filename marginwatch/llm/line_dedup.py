@@ -26,6 +26,9 @@ from marginwatch.sources.store import materialize
 # Cells in which words are counted, by the first bits of their hash, and cells sent together.
 CELL_BITS, GROUP = 24, 1 << 16
 HASH_BITS = 64 - CELL_BITS
+# Lines whose postings are sent together, and about how many lines there are for each cell of
+# words; pairs of postings compared at once.
+BLOCK, CELL, COMPARED = 100_000, 50_000, 1 << 20
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,13 +91,13 @@ def _line_words(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def filed_lines(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
-    """The lines that can be similar to another: id (doc_id, line), n, single, keys, sketches and words.
+    """The lines that can be similar to another: id (doc_id, line), n, single, key, two sketches and words.
 
     ``words`` are the rarest ones, of which a similar line has at least one, after the
     ``single`` words that occur once; a line is left out if it has no others.  Half of a
-    word's number is enough here: words that share it only add pairs to compare.  Lines with equal sets have equal keys.  A bit of the
-    ``sketch`` tells whether an odd number of words fall on it, so two sketches differ in no
-    more bits than the sets do in words.
+    word's number is enough here: words that share it only add pairs to compare.  Lines with equal sets have equal keys
+    and sketches.  A bit of the ``sketch`` tells whether an odd number of words fall on it, so two
+    sketches differ in no more bits than the sets do in words; so do two of ``finer``, made of other bits.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +109,19 @@ def filed_lines(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFram
                 continue
             held, first, n, prefix = words[np.repeat(able, n)], first[able], n[able], prefix[able]
             at, codes = np.cumsum(n) - n, mixed(held.view(np.uint64))
-            bits = np.uint64(1) << (codes & np.uint64(63))
-            upper = (codes & np.uint64(64)) > 0
-            numbers = [np.add.reduceat(codes, at), np.add.reduceat(mixed(codes), at)]
-            numbers += [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), at) for half in (upper, ~upper)]
+            numbers = [np.add.reduceat(codes, at)]
+            numbers += [np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(shift) & np.uint64(63)), at) for shift in (0, 6)]
             rare = (np.arange(len(held)) - np.repeat(at, n) < np.repeat(prefix, n)) & (held >> HASH_BITS > 1)
             size = np.add.reduceat(rare.astype(np.int64), at)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array((codes[rare] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(own[able])), pa.array(number[able], pa.int32()), pa.array(n, pa.int32()), pa.array(prefix - size, pa.int32()), *(pa.array(x.view(np.int64)) for x in numbers), lists],
-                ["doc_id", "line", "n", "single", "key1", "key2", "sketch1", "sketch2", "words"])
+                ["doc_id", "line", "n", "single", "key", "sketch", "finer", "words"])
 
     read = _texts(docs)
     kind = read.schema["doc_id"].dataType.simpleString()
-    found = read.mapInArrow(of_batches, f"doc_id {kind}, line int, n int, single int, key1 long, key2 long, sketch1 long, sketch2 long, words array<int>")
-    return found.select(F.struct("doc_id", "line").alias("id"), "n", "single", "key1", "key2", "sketch1", "sketch2", "words")
+    found = read.mapInArrow(of_batches, f"doc_id {kind}, line int, n int, single int, key long, sketch long, finer long, words array<int>")
+    return found.select(F.struct("doc_id", "line").alias("id"), "n", "single", "key", "sketch", "finer", "words")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -128,14 +129,14 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, lines: DataFrame, levels: Broadcast) -> DataFrame:
-    """``lines`` (id, leads, met) with all their words, six bytes each."""
+    """``lines`` (id) with all their words, six bytes each."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             words, first, n, own, number = _line_words(batch.column(0), levels.value)
             wanted = batch.column(1)
             asked = wanted.flatten()
-            places = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy()) << 32 | asked.field("id").field("line").to_numpy()
+            places = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy()) << 32 | asked.to_numpy()
             has = own << 32 | number
             at = np.minimum(np.searchsorted(has, places), max(len(has) - 1, 0))
             held = has[at] == places if len(has) else np.zeros(len(places), bool)
@@ -144,40 +145,37 @@ def whole_sets(docs: DataFrame, lines: DataFrame, levels: Broadcast) -> DataFram
             taken = words[np.arange(size.sum()) + np.repeat(first[at] - (ends - size), size)]
             packed = np.ascontiguousarray(taken.view(np.uint8).reshape(-1, 8)[:, :6])
             offsets = pa.py_buffer((np.append(0, ends) * 6).astype(np.int32))
-            asked = asked.filter(pa.array(held))
-            yield pa.RecordBatch.from_arrays([*(asked.field(c) for c in ("id", "leads", "met")), pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(packed)])], ["id", "leads", "met", "words"])
+            ids = batch.column(2).take(pa.array(own[at]))
+            yield pa.RecordBatch.from_arrays([ids, asked.filter(pa.array(held)), pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(packed)])], ["doc_id", "line", "words"])
 
-    kind = lines.schema["id"].dataType.simpleString()
     # Written first, so that the planner knows its size and moves the texts only if it is large.
-    by_doc = materialize(lines.groupBy("id.doc_id").agg(F.collect_list(F.struct("id", "leads", "met")).alias("lines")), "asked_lines")
-    return _texts(docs).join(by_doc, "doc_id").select("text", "lines").mapInArrow(of_batches, f"id {kind}, leads boolean, met array<{kind}>, words binary")
+    by_doc = materialize(lines.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "asked_lines")
+    found = _texts(docs).join(by_doc, "doc_id").select("text", "lines", "doc_id")
+    kind = found.schema["doc_id"].dataType.simpleString()
+    return found.mapInArrow(of_batches, f"doc_id {kind}, line int, words binary").select(F.struct("doc_id", "line").alias("id"), "words")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
     """The ``pairs`` (earlier, later) of lines of ``docs`` whose whole sets are similar enough."""
 
-    def numbers(words: pa.Scalar) -> np.ndarray:
-        packed = np.frombuffer(words.as_buffer(), np.uint8).reshape(-1, 6)
-        return np.pad(packed, ((0, 0), (0, 2))).view(np.int64).ravel()
+    def numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All words, each with the number of its set in the highest 16 bits, and the size of each set."""
+        packed, offsets = text_bytes(words)
+        size = np.diff(offsets) // 6
+        return np.pad(packed.reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel() | np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(48), size), size
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                p, q = numbers(x), numbers(y)
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(both * share.denominator >= (len(p) + len(q) - both) * share.numerator)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        for batch in _slices(batches):
+            (x, n), (y, m) = numbers(batch.column(2)), numbers(batch.column(3))
+            merged = np.sort(np.concatenate((x, y)))
+            both = np.bincount((merged[1:][merged[1:] == merged[:-1]] >> np.uint64(48)).astype(np.int64), minlength=len(batch))
+            yield batch.select([0, 1]).filter(pa.array(both * share.denominator >= (n + m - both) * share.numerator))
 
     kind = pairs.schema["later"].dataType.simpleString()
-    sides = pairs.select(F.inline(F.array(
-        F.struct(F.col("later").alias("id"), F.lit(False).alias("leads"), F.col("earlier").alias("met")),
-        F.struct(F.col("earlier").alias("id"), F.lit(True).alias("leads"), F.lit(None).cast(kind).alias("met")))))
-    asked = sides.groupBy("id").agg(F.max("leads").alias("leads"), F.collect_set("met").alias("met"))
+    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id"))
     sets = materialize(whole_sets(docs, asked, levels), "sets")
-    later = sets.select(F.explode("met").alias("earlier"), F.col("id").alias("later"), F.col("words").alias("x"))
-    earlier = sets.where("leads").select(F.col("id").alias("earlier"), F.col("words").alias("y"))
-    return later.join(earlier, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
+    x, y = (sets.select(F.col("id").alias(side), F.col("words").alias(name)) for side, name in (("later", "x"), ("earlier", "y")))
+    return pairs.join(x, "later").join(y, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
 
 
 def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -196,43 +194,123 @@ def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = materialize(filed_lines(docs, levels, share), "lines")
 
     # Lines with equal sets have the same links, so only the first of them is compared with others.
-    kept = F.min(F.struct("id", "n", "single", "sketch1", "sketch2", "words")).alias("first")
-    distinct = lines.groupBy("key1", "key2").agg(kept, F.max("id").alias("last"))
-    distinct = materialize(distinct.select("key1", "key2", "first.*", (F.col("first.id") < F.col("last")).alias("repeated")), "distinct_lines")
-    posted = _postings(distinct)
-    pairs = _candidates(posted, share).distinct()
+    sets = lines.groupBy("key", "sketch").agg(F.min("id").alias("id"), (F.min("id") < F.max("id")).alias("repeated"), F.min("n").alias("n"), F.min("finer").alias("finer"))
+    sets = materialize(sets, "line_sets")
+    pairs = materialize(candidates(lines, share).distinct(), "line_pairs")
+    for i in (1, 2):
+        pairs = pairs.join(sets.drop("repeated").withColumnsRenamed({c: f"{c}{i}" for c in sets.columns}), [f"key{i}", f"sketch{i}"])
+    total = F.col("n1") + F.col("n2")
+    able = (total - F.bit_count(F.col("finer1").bitwiseXOR(F.col("finer2")))) * (share.numerator + share.denominator) >= total * (2 * share.numerator)
+    pairs = materialize(pairs.where(able & (F.col("id1") != F.col("id2"))).select(F.least("id1", "id2").alias("earlier"), F.greatest("id1", "id2").alias("later")), "similar_pairs")
     links = materialize(similar(pairs, docs, levels, share).distinct(), "line_links")
 
     ends = links.select(F.inline(F.array(F.struct(F.col("later").alias("id"), F.col("earlier").alias("match")), F.struct(F.col("earlier").alias("id"), F.lit(None).alias("match")))))
     counted = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("match").alias("match"))
     linked = connected_components(links.select(F.col("later").alias("a"), F.col("earlier").alias("b"))).join(counted, "id")
-    firsts = distinct.select("key1", "key2", "id", "repeated").join(linked, "id", "left").where("repeated or n_links > 0")
-    firsts = firsts.select("key1", "key2", F.col("id").alias("first"), F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "match")
+    firsts = sets.drop("n", "finer").join(linked, "id", "left").where("repeated or n_links > 0")
+    firsts = firsts.select("key", "sketch", F.col("id").alias("first"), F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "match")
     match = F.when(F.col("first") < F.col("id"), F.col("first")).otherwise(F.col("match")).alias("match")
-    return lines.select("key1", "key2", "id").join(firsts, ["key1", "key2"]).select("id", "class_id", "n_links", match)
+    return lines.select("key", "sketch", "id").join(firsts, ["key", "sketch"]).select("id", "class_id", "n_links", match)
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The bytes of all numbers, all lowest ones first, as they compress well so."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    """``lines`` filed under each of their rarest words that occurs more than once."""
-    posted = lines.select("id", "n", "single", "sketch1", "sketch2", F.posexplode("words").alias("place", "word"))
-    return posted.select("id.doc_id", "id.line", "n", (F.col("single") + F.col("place")).alias("at"), "sketch1", "sketch2", "word")
+def _numbers(planes: list[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(width, -1).T for p in planes]).copy().view(kind).ravel()
 
 
-def _candidates(posted: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs (earlier, later) of postings under one word that sizes, places and sketches allow to be similar."""
+def _compared(code: np.ndarray, before: np.ndarray, n: np.ndarray, at: np.ndarray, key: np.ndarray, sketch: np.ndarray, share: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of two postings under one word that sizes, places and sketches allow to be similar."""
     up, down = share.numerator, share.denominator
-    # Both sides are the same rows, each under new names, so that Spark shuffles them once.
-    x, y = ({c: F.col(f"{c}_{side}") for c in posted.columns} for side in ("earlier", "later"))
-    earlier, later = (posted.select(*[F.col(c).alias(f"{c}_{side}") for c in posted.columns]) for side in ("earlier", "later"))
-    total = x["n"] + y["n"]
-    sizes = F.least(x["n"], y["n"]) * down >= F.greatest(x["n"], y["n"]) * up
-    places = F.least(x["n"] - x["at"], y["n"] - y["at"]) * (up + down) >= total * up
-    differing = sum(F.bit_count(x[s].bitwiseXOR(y[s])) for s in ("sketch1", "sketch2"))
-    # Sets of ``total`` words together that differ in d have (total - d) / 2 in common.
-    sketches = (total - differing) * (up + down) >= total * (2 * up)
-    before = (x["doc_id"] < y["doc_id"]) | ((x["doc_id"] == y["doc_id"]) & (x["line"] < y["line"]))
-    met = later.join(earlier, x["word"] == y["word"]).where(before & sizes & places & sketches)
-    return met.select(*[F.struct(side["doc_id"].alias("doc_id"), side["line"].alias("line")).alias(name) for side, name in ((x, "earlier"), (y, "later"))])
+    place = code.astype(np.uint64) << np.uint64(32) | n.astype(np.uint64)
+    largest = np.minimum(n.astype(np.int64) * down // up, (1 << 32) - 1).astype(np.uint64)
+    partners = np.searchsorted(place, code.astype(np.uint64) << np.uint64(32) | largest, "right") - np.arange(len(code)) - 1
+    ends = np.cumsum(partners)
+    a = 0
+    while a < len(code):
+        done = ends[a] - partners[a]
+        b = max(a + 1, int(np.searchsorted(ends, done + COMPARED, "right")))
+        x = np.repeat(np.arange(a, b), partners[a:b])
+        y = x + 1 + np.arange(len(x)) - np.repeat(ends[a:b] - partners[a:b] - done, partners[a:b])
+        total = n[x].astype(np.int64) + n[y]
+        # Sets of ``total`` words together that differ in d have (total - d) / 2 in common.
+        able = (total - np.bitwise_count(sketch[x] ^ sketch[y])) * (up + down) >= total * (2 * up)
+        x, y, total = x[able], y[able], total[able]
+        able = np.minimum(n[x].astype(np.int64) - at[x], n[y].astype(np.int64) - at[y]) * (up + down) >= total * up
+        # Lines that share the word before this one too have met there.
+        able &= ((before[x] != before[y]) | (before[x] == 0)) & (key[x] != key[y])
+        yield x[able], y[able]
+        a = b
+
+
+def candidates(lines: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs of different sets of ``lines`` that may be similar: key1, sketch1, key2 and sketch2, some repeatedly.
+
+    A block of lines sends its postings packed, one row for each cell of words.  Lines with
+    equal sets are posted once, and a cell compares the postings under each of its words.
+    """
+    bits = max(3, int(lines.count() // CELL).bit_length())
+    kinds = [np.uint32, np.uint32, np.uint32, np.uint32, np.uint64, np.uint64]
+    names = ["code", "before", "n", "at", "key", "sketch"]
+
+    def post(held: pa.Table) -> pa.RecordBatch:
+        key = held["key"].to_numpy().view(np.uint64)
+        first = np.unique(key, return_index=True)[1]
+        n, single, sketch = (held[c].to_numpy()[first] for c in ("n", "single", "sketch"))
+        lists = held["words"].combine_chunks().take(pa.array(first))
+        size, code = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().view(np.uint32)
+        row, place = np.repeat(np.arange(len(first)), size), np.arange(len(code)) - np.repeat(np.cumsum(size) - size, size)
+        before = np.where(place > 0, np.roll(code, 1), 0)
+        order = np.argsort(code)
+        row = row[order]
+        columns = [code[order], before[order], n[row], (single[row] + place[order]), key[first][row], sketch[row].view(np.uint64)]
+        columns = [c.astype(k) for c, k in zip(columns, kinds)]
+        cuts = np.searchsorted(columns[0], np.arange((1 << bits) + 1) << (32 - bits))
+        parts = [(cell, a, b) for cell, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        packed = [pa.array([_planes(c[a:b]) for _, a, b in parts], pa.binary()) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), *packed], ["cell", *names])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= BLOCK:
+                yield post(pa.Table.from_batches(held))
+                held, size = [], 0
+        if size:
+            yield post(pa.Table.from_batches(held))
+
+    def meet(rows: list[tuple[bytes, ...]]) -> Iterator[pa.RecordBatch]:
+        columns = [_numbers([r[i] for r in rows], k) for i, k in enumerate(kinds)]
+        order = np.lexsort((columns[4], columns[2], columns[0]))
+        code, key = columns[0][order], columns[4][order]
+        new = np.concatenate(([True], (code[1:] != code[:-1]) | (key[1:] != key[:-1])))
+        columns = [c[order[new]] for c in columns]
+        key, sketch = (c.view(np.int64) for c in columns[4:])
+        for x, y in _compared(*columns, share):
+            x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key[x], sketch[x], key[y], sketch[y])], ["key1", "sketch1", "key2", "sketch2"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, current = [], None
+        for batch in batches:
+            for cell, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if cell != current and rows:
+                    yield from meet(rows)
+                    rows = []
+                current = cell
+                rows.append(row)
+        if rows:
+            yield from meet(rows)
+
+    posted = lines.select("key", "sketch", "n", "single", "words").mapInArrow(file, "cell int, " + ", ".join(f"{c} binary" for c in names))
+    dealt = posted.repartition(1 << min(bits + 2, 15), "cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(compare, "key1 long, sketch1 long, key2 long, sketch2 long")
 
 
 def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

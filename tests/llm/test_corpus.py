@@ -10,6 +10,7 @@ import hashlib
 import os
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -102,6 +103,23 @@ def test_line_classes(spark):
     assert [tuple(x) for x in report[1]["linked"]] == [(0, 0, 0, 1)] and report[1]["n_removed"] == 0
 
 
+def test_links_in_a_family_of_lines(spark):
+    # Made-up lines that differ from each other in one word or two, some of them repeated.
+    words = prose(7, 14).split()
+    texts = [" ".join([*words[: i % 14], f"changed{i % 50}", *words[i % 14 + 1 :]]) for i in range(60)] + [" ".join(words), " ".join(words[:12])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [frozenset(t.split()) for t in texts]
+    linked = {x: {y for y in sets if x != y and 5 * len(x & y) >= 4 * len(x | y)} for x in sets}
+    got = {r["id"]["doc_id"]: r["n_links"] for r in line_dedup.line_classes(docs).collect()}
+    assert got == {i: len(linked[x]) for i, x in enumerate(sets) if linked[x] or sets.count(x) > 1}
+
+    # A pair of lines is not listed again for each word that both have.
+    share = Fraction("0.8")
+    lines = line_dedup.filed_lines(docs, spark.sparkContext.broadcast(line_dedup.rarity(docs)), share)
+    pairs = line_dedup.candidates(lines, share)
+    assert sum(map(len, linked.values())) // 2 <= pairs.distinct().count() <= pairs.count() < 2 * pairs.distinct().count()
+
+
 def test_repeated_passages(docs, rows, none):
     seen, want = set(), {}
     for i, text, *_ in rows:
