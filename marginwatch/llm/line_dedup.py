@@ -3,8 +3,9 @@
 A line is its set of words, ordered from the rarest in the corpus to the most common.  Two
 lines that are similar enough share one of their rarest words, so only those are filed, and
 words that occur once are not filed at all: most lines drop out there.  Sizes, positions and a sketch of
-each set rule out further pairs, and the whole sets of those left are read again and compared.
-All similar pairs are found, and lines that they connect form a class.
+each set rule out most of the others.  The whole sets of those left are filed once more and
+compared where they lie: similar pairs are counted there, never listed, so what is stored and
+sent grows with the lines and not with their pairs.  Lines that are linked form a class.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.llm.components import connected_components
-from marginwatch.llm.words import find_words, mixed, text_bytes, word_hashes
+from marginwatch.llm.words import find_words, mixed, running_hashes, text_bytes
 from marginwatch.sources.store import materialize
 
 # Cells in which words are counted, by the first bits of their hash, and cells sent together.
 CELL_BITS, GROUP = 24, 1 << 16
 HASH_BITS = 64 - CELL_BITS
 # Lines whose postings are sent together, and about how many lines there are for each cell of
-# words; pairs of postings compared at once.
-BLOCK, CELL, COMPARED = 100_000, 50_000, 1 << 20
+# words; pairs of postings compared at once, and pairs of whole sets.
+BLOCK, CELL, COMPARED, VERIFIED = 100_000, 50_000, 1 << 20, 1 << 13
+# Sets under one word from which on several tasks compare them, each this many with as many others.
+CROWD = 1 << 14
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +48,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in _slices(batches):
             data, offsets = text_bytes(batch.column(0))
-            cells, n = np.unique(word_hashes(data, *find_words(data, offsets)) >> np.uint64(HASH_BITS), return_counts=True)
+            cells, n = np.unique((running_hashes(data, *find_words(data, offsets)) >> np.uint64(HASH_BITS)).astype(np.uint32), return_counts=True)
             total[cells.astype(np.int64)] += n.astype(np.uint32)
         for group, part in enumerate(total.reshape(-1, GROUP)):
             cells = np.flatnonzero(part)
@@ -76,28 +79,40 @@ def _line_words(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     data, offsets = text_bytes(texts)
     starts, ends = find_words(data, offsets)
-    hashes, breaks = word_hashes(data, starts, ends), np.flatnonzero(data == 10)
-    doc = np.searchsorted(offsets, starts, "right") - 1
-    line = np.searchsorted(breaks, starts) + doc
-    words = (levels[(hashes >> np.uint64(HASH_BITS)).astype(np.int64)].astype(np.int64) << HASH_BITS) | (hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
-    order = np.lexsort((words, line))
-    words, line, doc = words[order], line[order], doc[order]
+    hashes, breaks = running_hashes(data, starts, ends), np.flatnonzero(data == 10)
+    doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+    line = np.repeat(np.arange(len(breaks) + 1), np.diff(np.searchsorted(starts, breaks), prepend=0, append=len(starts))) + doc
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    own, number = doc[begin], line[begin]
+    words = levels[hashes >> np.uint64(HASH_BITS)].astype(np.uint64) << np.uint64(HASH_BITS) | hashes & np.uint64((1 << HASH_BITS) - 1)
+    # Sorted as one number each, with the place of the line among up to 65,536 above the 48 bits of a word.
+    place = np.repeat(np.arange(len(begin), dtype=np.uint64), np.diff(begin, append=len(line)))
+    words |= place << np.uint64(48)
+    for a in range(0, len(begin), 1 << 16):
+        words[begin[a] : begin[a + (1 << 16)] if a + (1 << 16) < len(begin) else len(words)].sort()
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    words, line, doc = words[new], line[new], doc[new]
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    own = doc[first]
-    return words, first, np.diff(first, append=len(line)), own, line[first] - own - np.searchsorted(breaks, offsets[own])
+    new[1:] = (words[1:] != words[:-1]) | (place[1:] != place[:-1])
+    n = np.add.reduceat(new, begin, dtype=np.int64) if len(begin) else begin
+    words = (words[new] & np.uint64((1 << 48) - 1)).view(np.int64)
+    return words, np.cumsum(n) - n, n, own, number - own - np.searchsorted(breaks, offsets[own])
+
+
+def _sketched(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key and a sketch for each set of words; the sets begin at ``first``.
+
+    A bit of the sketch tells whether an odd number of words fall on it, so two sketches
+    differ in no more bits than the sets do in words.
+    """
+    return np.add.reduceat(codes, first), np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), first)
 
 
 def filed_lines(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
-    """The lines that can be similar to another: id (doc_id, line), n, single, key, two sketches and words.
+    """The lines that can be similar to another: id (doc_id, line), n, single, key, sketch and words.
 
     ``words`` are the rarest ones, of which a similar line has at least one, after the
     ``single`` words that occur once; a line is left out if it has no others.  Half of a
     word's number is enough here: words that share it only add pairs to compare.  Lines with equal sets have equal keys
-    and sketches.  A bit of the ``sketch`` tells whether an odd number of words fall on it, so two
-    sketches differ in no more bits than the sets do in words; so do two of ``finer``, made of other bits.
+    and sketches; see :func:`_sketched`.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,34 +124,32 @@ def filed_lines(docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFram
                 continue
             held, first, n, prefix = words[np.repeat(able, n)], first[able], n[able], prefix[able]
             at, codes = np.cumsum(n) - n, mixed(held.view(np.uint64))
-            numbers = [np.add.reduceat(codes, at)]
-            numbers += [np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(shift) & np.uint64(63)), at) for shift in (0, 6)]
             rare = (np.arange(len(held)) - np.repeat(at, n) < np.repeat(prefix, n)) & (held >> HASH_BITS > 1)
             size = np.add.reduceat(rare.astype(np.int64), at)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array((codes[rare] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(own[able])), pa.array(number[able], pa.int32()), pa.array(n, pa.int32()), pa.array(prefix - size, pa.int32()), *(pa.array(x.view(np.int64)) for x in numbers), lists],
-                ["doc_id", "line", "n", "single", "key", "sketch", "finer", "words"])
+                [batch.column(0).take(pa.array(own[able])), pa.array(number[able], pa.int32()), pa.array(n, pa.int32()), pa.array(prefix - size, pa.int32()), *(pa.array(x.view(np.int64)) for x in _sketched(codes, at)), lists],
+                ["doc_id", "line", "n", "single", "key", "sketch", "words"])
 
     read = _texts(docs)
     kind = read.schema["doc_id"].dataType.simpleString()
-    found = read.mapInArrow(of_batches, f"doc_id {kind}, line int, n int, single int, key long, sketch long, finer long, words array<int>")
-    return found.select(F.struct("doc_id", "line").alias("id"), "n", "single", "key", "sketch", "finer", "words")
+    found = read.mapInArrow(of_batches, f"doc_id {kind}, line int, n int, single int, key long, sketch long, words array<int>")
+    return found.select(F.struct("doc_id", "line").alias("id"), "n", "single", "key", "sketch", "words")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def whole_sets(docs: DataFrame, lines: DataFrame, levels: Broadcast) -> DataFrame:
-    """``lines`` (id) with all their words, six bytes each."""
+def whole_sets(docs: DataFrame, asked: DataFrame, levels: Broadcast) -> DataFrame:
+    """The lines ``asked`` for (id, met) with all their words, six bytes each: id, words and met."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             words, first, n, own, number = _line_words(batch.column(0), levels.value)
             wanted = batch.column(1)
-            asked = wanted.flatten()
-            places = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy()) << 32 | asked.to_numpy()
+            line, met = wanted.flatten().flatten()
+            places = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy()) << 32 | line.to_numpy()
             has = own << 32 | number
             at = np.minimum(np.searchsorted(has, places), max(len(has) - 1, 0))
             held = has[at] == places if len(has) else np.zeros(len(places), bool)
@@ -146,36 +159,117 @@ def whole_sets(docs: DataFrame, lines: DataFrame, levels: Broadcast) -> DataFram
             packed = np.ascontiguousarray(taken.view(np.uint8).reshape(-1, 8)[:, :6])
             offsets = pa.py_buffer((np.append(0, ends) * 6).astype(np.int32))
             ids = batch.column(2).take(pa.array(own[at]))
-            yield pa.RecordBatch.from_arrays([ids, asked.filter(pa.array(held)), pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(packed)])], ["doc_id", "line", "words"])
+            held = pa.array(held)
+            yield pa.RecordBatch.from_arrays([ids, line.filter(held), pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(packed)]), met.filter(held)], ["doc_id", "line", "words", "met"])
 
     # Written first, so that the planner knows its size and moves the texts only if it is large.
-    by_doc = materialize(lines.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "asked_lines")
+    by_doc = materialize(asked.groupBy("id.doc_id").agg(F.collect_list(F.struct("id.line", "met")).alias("lines")), "asked_lines")
     found = _texts(docs).join(by_doc, "doc_id").select("text", "lines", "doc_id")
     kind = found.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(of_batches, f"doc_id {kind}, line int, words binary").select(F.struct("doc_id", "line").alias("id"), "words")
+    return found.mapInArrow(of_batches, f"doc_id {kind}, line int, words binary, met array<int>").select(F.struct("doc_id", "line").alias("id"), "words", "met")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, levels: Broadcast, share: Fraction) -> DataFrame:
-    """The ``pairs`` (earlier, later) of lines of ``docs`` whose whole sets are similar enough."""
+def _similar(x: np.ndarray, y: np.ndarray, words: np.ndarray, first: np.ndarray, n: np.ndarray, share: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of sets are similar enough, and the first word that both sets of those have."""
 
-    def numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All words, each with the number of its set in the highest 16 bits, and the size of each set."""
-        packed, offsets = text_bytes(words)
-        size = np.diff(offsets) // 6
-        return np.pad(packed.reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel() | np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(48), size), size
+    def numbered(at: np.ndarray) -> np.ndarray:
+        ends, size = np.cumsum(n[at]), n[at]
+        return words[np.arange(ends[-1]) + np.repeat(first[at] - (ends - size), size)] | np.repeat(np.arange(len(at), dtype=np.uint64) << np.uint64(48), size)
+
+    merged = np.sort(np.concatenate((numbered(x), numbered(y))))
+    common = merged[1:][merged[1:] == merged[:-1]]
+    begin = np.searchsorted(common, np.arange(len(x) + 1, dtype=np.uint64) << np.uint64(48))
+    both = np.diff(begin)
+    able = both * share.denominator >= (n[x] + n[y] - both) * share.numerator
+    return able, common[begin[:-1][able]] & np.uint64((1 << 48) - 1)
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            (x, n), (y, m) = numbers(batch.column(2)), numbers(batch.column(3))
-            merged = np.sort(np.concatenate((x, y)))
-            both = np.bincount((merged[1:][merged[1:] == merged[:-1]] >> np.uint64(48)).astype(np.int64), minlength=len(batch))
-            yield batch.select([0, 1]).filter(pa.array(both * share.denominator >= (n + m - both) * share.numerator))
 
-    kind = pairs.schema["later"].dataType.simpleString()
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id"))
-    sets = materialize(whole_sets(docs, asked, levels), "sets")
-    x, y = (sets.select(F.col("id").alias(side), F.col("words").alias(name)) for side, name in (("later", "x"), ("earlier", "y")))
-    return pairs.join(x, "later").join(y, "earlier").select("earlier", "later", "x", "y").mapInArrow(of_batches, f"earlier {kind}, later {kind}")
+def _joined(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``root``, the first member of each one's class, after the classes of ``x`` and ``y`` are made one."""
+    while True:
+        a, b = root[x], root[y]
+        apart = a != b
+        if not apart.any():
+            return root
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def counted_links(sets: DataFrame, share: Fraction) -> DataFrame:
+    """How many of ``sets`` (id, words, met) each one is similar to: id, n_links, match and root, in several rows.
+
+    Sets are compared under the words in ``met``, and a pair counts under the first word that
+    both have.  ``match`` is the first similar set before this one and ``root`` the first
+    that similar ones connect it to, both among the sets compared together.
+    """
+
+    def count(table: pa.Table) -> pa.RecordBatch:
+        word, low, high, block, doc_id, line, packed = table.combine_chunks().to_batches()[0].columns
+        word, low, high, block = (c.to_numpy() for c in (word, low, high, block))
+        group = np.cumsum(np.any([np.diff(c, prepend=c[0]) != 0 for c in (word, low, high)], axis=0))
+        own = doc_id.dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | line.to_numpy()
+        data, offsets = text_bytes(packed)
+        words, first, n = np.pad(data.reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel(), offsets[:-1] // 6, np.diff(offsets) // 6
+        codes = mixed(words)
+        key, sketch = _sketched(codes, first)
+        codes = (codes >> np.uint64(32)).astype(np.uint32)
+        hits = np.flatnonzero(codes == np.repeat(word.view(np.uint32), n))
+        row, once = np.unique(np.searchsorted(first, hits, "right") - 1, return_index=True)
+        at = np.zeros(len(word), np.int64)
+        at[row] = hits[once] - first[row]
+        before = np.where(at > 0, codes[first + at - 1], 0)
+        # Rows that repeat an id may bring a set twice.
+        order = row[np.lexsort((row, key[row], n[row], group[row]))]
+        new = np.concatenate(([True], (group[order[1:]] != group[order[:-1]]) | (key[order[1:]] != key[order[:-1]])))[: len(order)]
+        order = order[new]
+        links, match, root = np.zeros(len(word), np.int64), np.full(len(word), len(word)), np.arange(len(word))
+        for x, y in _compared(*(c[order] for c in (group, before, n, at, key, sketch)), share):
+            x, y = np.minimum(order[x], order[y]), np.maximum(order[x], order[y])
+            able = (own[x] != own[y]) & ((low[x] == high[x]) | (block[x] != block[y]))
+            x, y = x[able], y[able]
+            for a in range(0, len(x), VERIFIED):
+                i, j = x[a : a + VERIFIED], y[a : a + VERIFIED]
+                able, shared = _similar(i, j, words, first, n, share)
+                i, j = i[able], j[able]
+                here = (mixed(shared) >> np.uint64(32)).astype(np.uint32) == word[i].view(np.uint32)
+                i, j = i[here], j[here]
+                links += np.bincount(np.concatenate((i, j)), minlength=len(links))
+                np.minimum.at(match, j, i)
+                root = _joined(root, i, j)
+        held = np.flatnonzero(links)
+        found = pa.array(match[held], mask=match[held] == len(word))
+        ids = [c.take(i) for i in (pa.array(held), found, pa.array(root[held])) for c in (doc_id, line)]
+        return pa.RecordBatch.from_arrays([*ids, pa.array(links[held])], ["doc_id", "line", "match_doc", "match_line", "root_doc", "root_line", "n_links"])
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in (whole.slice(a, 4_000) for whole in batches for a in range(0, len(whole), 4_000)):
+            # All up to the last group may be counted, as that one may go on.
+            group = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            cut = int(np.argmax((group == group[:, -1:]).all(axis=0)))
+            if held and (cut or [held[-1].column(i)[-1].as_py() for i in range(3)] != group[:, 0].tolist()):
+                yield count(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            elif cut:
+                yield count(pa.Table.from_batches([batch.slice(0, cut)]))
+            held.append(batch.slice(cut))
+        if held:
+            yield count(pa.Table.from_batches(held))
+
+    kind = sets.schema["id"].dataType["doc_id"].dataType.simpleString()
+    # Sets under a crowded word are dealt into blocks, and each two blocks meet in a task.
+    crowds = materialize(sets.select(F.explode("met").alias("word")).groupBy("word").count().where(F.col("count") > CROWD), "crowds")
+    filed = sets.select("id", "words", F.explode("met").alias("word")).join(F.broadcast(crowds), "word", "left")
+    filed = filed.withColumn("blocks", F.coalesce(F.ceil(F.col("count") / CROWD), F.lit(1)).cast("int"))
+    filed = filed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    filed = filed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    filed = filed.select("word", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id.doc_id", "id.line", "words")
+    dealt = filed.repartition("word", "low", "high").sortWithinPartitions("word", "low", "high", "doc_id", "line")
+    found = dealt.mapInArrow(of_batches, f"doc_id {kind}, line int, match_doc {kind}, match_line int, root_doc {kind}, root_line int, n_links long")
+    match = F.when(F.col("match_line").isNotNull(), F.struct(F.col("match_doc").alias("doc_id"), F.col("match_line").alias("line")))
+    return found.select(F.struct("doc_id", "line").alias("id"), "n_links", match.alias("match"), F.struct(F.col("root_doc").alias("doc_id"), F.col("root_line").alias("line")).alias("root"))
 
 
 def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -194,20 +288,15 @@ def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = materialize(filed_lines(docs, levels, share), "lines")
 
     # Lines with equal sets have the same links, so only the first of them is compared with others.
-    sets = lines.groupBy("key", "sketch").agg(F.min("id").alias("id"), (F.min("id") < F.max("id")).alias("repeated"), F.min("n").alias("n"), F.min("finer").alias("finer"))
-    sets = materialize(sets, "line_sets")
-    pairs = materialize(candidates(lines, share).distinct(), "line_pairs")
-    for i in (1, 2):
-        pairs = pairs.join(sets.drop("repeated").withColumnsRenamed({c: f"{c}{i}" for c in sets.columns}), [f"key{i}", f"sketch{i}"])
-    total = F.col("n1") + F.col("n2")
-    able = (total - F.bit_count(F.col("finer1").bitwiseXOR(F.col("finer2")))) * (share.numerator + share.denominator) >= total * (2 * share.numerator)
-    pairs = materialize(pairs.where(able & (F.col("id1") != F.col("id2"))).select(F.least("id1", "id2").alias("earlier"), F.greatest("id1", "id2").alias("later")), "similar_pairs")
-    links = materialize(similar(pairs, docs, levels, share).distinct(), "line_links")
-
-    ends = links.select(F.inline(F.array(F.struct(F.col("later").alias("id"), F.col("earlier").alias("match")), F.struct(F.col("earlier").alias("id"), F.lit(None).alias("match")))))
-    counted = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("match").alias("match"))
-    linked = connected_components(links.select(F.col("later").alias("a"), F.col("earlier").alias("b"))).join(counted, "id")
-    firsts = sets.drop("n", "finer").join(linked, "id", "left").where("repeated or n_links > 0")
+    sets = lines.groupBy("key", "sketch").agg(F.min("id").alias("id"), (F.min("id") < F.max("id")).alias("repeated"))
+    met = candidates(lines, share).groupBy("key", "sketch").agg(F.collect_set("word").alias("met"))
+    sets = materialize(sets.join(met, ["key", "sketch"], "left").where("repeated or met is not null"), "line_sets")
+    whole = materialize(whole_sets(docs, sets.where("met is not null").select("id", "met"), levels), "whole_sets")
+    links = materialize(counted_links(whole, share), "line_links")
+
+    counted = links.groupBy("id").agg(F.sum("n_links").alias("n_links"), F.min("match").alias("match"))
+    linked = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).join(counted, "id")
+    firsts = sets.drop("met").join(linked, "id", "left").where("repeated or n_links > 0")
     firsts = firsts.select("key", "sketch", F.col("id").alias("first"), F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "match")
     match = F.when(F.col("first") < F.col("id"), F.col("first")).otherwise(F.col("match")).alias("match")
     return lines.select("key", "sketch", "id").join(firsts, ["key", "sketch"]).select("id", "class_id", "n_links", match)
@@ -248,10 +337,11 @@ def _compared(code: np.ndarray, before: np.ndarray, n: np.ndarray, at: np.ndarra
 
 
 def candidates(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs of different sets of ``lines`` that may be similar: key1, sketch1, key2 and sketch2, some repeatedly.
+    """Sets of ``lines`` that may be similar to another, once for each word under which they meet one: word, key, sketch.
 
     A block of lines sends its postings packed, one row for each cell of words.  Lines with
-    equal sets are posted once, and a cell compares the postings under each of its words.
+    equal sets are posted once, and a cell compares the postings under each of its words.  All
+    sets under a crowded word are returned, as :func:`counted_links` compares those in blocks.
     """
     bits = max(3, int(lines.count() // CELL).bit_length())
     kinds = [np.uint32, np.uint32, np.uint32, np.uint32, np.uint64, np.uint64]
@@ -285,32 +375,34 @@ def candidates(lines: DataFrame, share: Fraction) -> DataFrame:
         if size:
             yield post(pa.Table.from_batches(held))
 
-    def meet(rows: list[tuple[bytes, ...]]) -> Iterator[pa.RecordBatch]:
+    def meet(rows: list[tuple[bytes, ...]]) -> pa.RecordBatch:
         columns = [_numbers([r[i] for r in rows], k) for i, k in enumerate(kinds)]
         order = np.lexsort((columns[4], columns[2], columns[0]))
         code, key = columns[0][order], columns[4][order]
         new = np.concatenate(([True], (code[1:] != code[:-1]) | (key[1:] != key[:-1])))
         columns = [c[order[new]] for c in columns]
-        key, sketch = (c.view(np.int64) for c in columns[4:])
-        for x, y in _compared(*columns, share):
-            x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key[x], sketch[x], key[y], sketch[y])], ["key1", "sketch1", "key2", "sketch2"])
+        size = np.diff(np.flatnonzero(np.diff(columns[0].astype(np.int64), prepend=-1)), append=len(columns[0]))
+        met = np.repeat(size > CROWD, size)
+        rest = np.flatnonzero(~met)
+        for x, y in _compared(*(c[rest] for c in columns), share):
+            met[rest[x]] = met[rest[y]] = True
+        return pa.RecordBatch.from_arrays([pa.array(columns[i][met].view(k)) for i, k in ((0, np.int32), (4, np.int64), (5, np.int64))], ["word", "key", "sketch"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, current = [], None
         for batch in batches:
             for cell, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if cell != current and rows:
-                    yield from meet(rows)
+                    yield meet(rows)
                     rows = []
                 current = cell
                 rows.append(row)
         if rows:
-            yield from meet(rows)
+            yield meet(rows)
 
     posted = lines.select("key", "sketch", "n", "single", "words").mapInArrow(file, "cell int, " + ", ".join(f"{c} binary" for c in names))
     dealt = posted.repartition(1 << min(bits + 2, 15), "cell").sortWithinPartitions("cell")
-    return dealt.mapInArrow(compare, "key1 long, sketch1 long, key2 long, sketch2 long")
+    return dealt.mapInArrow(compare, "word int, key long, sketch long")
 
 
 def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -326,7 +418,7 @@ def line_report(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     member = F.struct("id.line", F.col("class_id.doc_id").alias("class_doc"), F.col("class_id.line").alias("class_line"), "n_links")
     removed = F.sort_array(F.collect_set(F.when(F.col("match").isNotNull(), repeat))).alias("removed")
     by_doc = materialize(found.groupBy(F.col("id.doc_id").alias("doc_id")).agg(removed, F.sort_array(F.collect_set(member)).alias("linked")), "removed")
-    counted = docs.select("doc_id", (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).alias("n_lines"))
+    counted = docs.select("doc_id", (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("n_lines"))
     joined = counted.join(by_doc, "doc_id", "left")
     return joined.select("doc_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"), "removed", "linked")
 

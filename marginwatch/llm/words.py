@@ -10,6 +10,9 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Bytes hashed at a time.
 BLOCK = 1 << 20
+# An odd number, and the one whose product with it is 1 in 64 bits.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -63,6 +66,34 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mixed(out + lengths.astype(np.uint64))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
+def running_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each word, like :func:`word_hashes` but other ones, from running sums over all bytes.
+
+    Much faster for many short words, as nothing is looked up by a byte's place in its word.
+    """
+    out = np.empty(len(starts), np.uint64)
+    step, a = min(len(data), BLOCK >> 4), 0
+    up, down = _powers(BASE, step), _powers(INVERSE, step)
+    while a < len(starts):
+        b = int(np.searchsorted(ends, starts[a] + step, "right"))
+        if b <= a:  # a word longer than a step
+            b, size = a + 1, int(ends[a] - starts[a])
+            up, down, step = _powers(BASE, size), _powers(INVERSE, size), size
+        part = data[starts[a] : ends[b - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(CODES[part] * up[: len(part)], out=sums[1:])
+        first, last = starts[a:b] - starts[a], ends[a:b] - starts[a]
+        out[a:b] = (sums[last] - sums[first]) * down[first]
+        a = b
+    return mixed(out + (ends - starts).astype(np.uint64))
+
+
 def hashed_words(column: pa.Array, codes: np.ndarray = CODES) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text as numbers, and the index of each text's first word."""
     data, offsets = text_bytes(column)

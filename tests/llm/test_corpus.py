@@ -113,11 +113,25 @@ def test_links_in_a_family_of_lines(spark):
     got = {r["id"]["doc_id"]: r["n_links"] for r in line_dedup.line_classes(docs).collect()}
     assert got == {i: len(linked[x]) for i, x in enumerate(sets) if linked[x] or sets.count(x) > 1}
 
-    # A pair of lines is not listed again for each word that both have.
+    # What is kept between the steps grows with the lines, not with their pairs, and no link is missed.
     share = Fraction("0.8")
-    lines = line_dedup.filed_lines(docs, spark.sparkContext.broadcast(line_dedup.rarity(docs)), share)
-    pairs = line_dedup.candidates(lines, share)
-    assert sum(map(len, linked.values())) // 2 <= pairs.distinct().count() <= pairs.count() < 2 * pairs.distinct().count()
+    levels = spark.sparkContext.broadcast(line_dedup.rarity(docs))
+    lines = line_dedup.filed_lines(docs, levels, share)
+    met = line_dedup.candidates(lines, share)
+    assert met.count() == met.distinct().count() <= lines.select("key", F.explode("words")).distinct().count()
+    firsts = lines.groupBy("key").agg(F.min("id").alias("id")).join(met.groupBy("key").agg(F.collect_set("word").alias("met")), "key")
+    links = line_dedup.counted_links(line_dedup.whole_sets(docs, firsts.select("id", "met"), levels), share)
+    assert links.count() <= met.count() < sum(map(len, linked.values())) // 2
+    assert links.agg(F.sum("n_links")).first()[0] == sum(map(len, linked.values()))
+
+
+def test_lines_under_a_crowded_word(spark, monkeypatch):
+    # Made-up lines that differ from each other in one word or two; split among tasks, they have the same links.
+    words = prose(7, 14).split()
+    docs = spark.createDataFrame([(i, " ".join([*words[: i % 14], f"changed{i % 50}", *words[i % 14 + 1 :]])) for i in range(60)], "doc_id long, text string")
+    want = sorted(line_dedup.line_classes(docs).collect(), key=lambda r: r["id"])
+    monkeypatch.setattr(line_dedup, "CROWD", 7)
+    assert want and sorted(line_dedup.line_classes(docs).collect(), key=lambda r: r["id"]) == want
 
 
 def test_repeated_passages(docs, rows, none):
